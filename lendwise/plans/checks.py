@@ -18,6 +18,7 @@ from lendwise.operators.validation import (
     validate_table,
     validate_tables,
 )
+from lendwise.plans.cleaning import NULL_TOKENS_SQL, untoken_sql
 from lendwise.plans.common import raw_tables, types_by_dataset
 from lendwise.session import new_folder
 from lendwise.sources.sinks import append_history, read_history, write_parquet
@@ -97,3 +98,42 @@ def write_validation_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, out).select(
         "run_id", "dataset_name", "column_name", "rule", "success", "unexpected_count"
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT count(*) AS element_count,
+  count(*) FILTER (WHERE customer_id IS NULL OR customer_id IN {NULL_TOKENS_SQL}) AS missing_count,
+  count(*) FILTER (WHERE customer_id IS NULL OR customer_id IN {NULL_TOKENS_SQL}) AS unexpected_count,
+  100.0 * count(*) FILTER (WHERE customer_id IS NULL OR customer_id IN {NULL_TOKENS_SQL}) / nullif(count(*), 0)
+    AS unexpected_percent,
+  count(*) FILTER (WHERE customer_id IS NULL OR customer_id IN {NULL_TOKENS_SQL}) = 0 AS success
+FROM customers
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH d AS (SELECT loan_id, count(*) AS c FROM loan_data WHERE loan_id IS NOT NULL GROUP BY 1),
+u AS (SELECT coalesce(sum(c) FILTER (WHERE c > 1), 0) AS dup FROM d),
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE loan_id IS NULL) AS m FROM loan_data)
+SELECT n AS element_count, m AS missing_count, CAST(dup AS BIGINT) AS unexpected_count,
+  100.0 * dup / nullif(n - m, 0) AS unexpected_percent, dup = 0 AS success
+FROM t, u
+"""
+
+CHECK_RANGE_SQL = """
+WITH t AS (SELECT count(*) AS n, count(*) FILTER (WHERE loan_amount IS NULL) AS m,
+  count(*) FILTER (WHERE loan_amount < 1000 OR loan_amount > 40000) AS u FROM loan_data)
+SELECT n AS element_count, m AS missing_count, u AS unexpected_count,
+  100.0 * u / nullif(n - m, 0) AS unexpected_percent, u = 0 AS success FROM t
+"""
+
+CHECK_PATTERN_SQL = f"""
+WITH v AS (SELECT {untoken_sql('loan_status')} AS s FROM loan_data),
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE s IS NULL) AS m,
+  count(*) FILTER (WHERE s IS NOT NULL AND NOT regexp_full_match(s,
+    '[A-Za-z0-9_\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]*'))
+    AS u FROM v)
+SELECT n AS element_count, m AS missing_count, u AS unexpected_count,
+  100.0 * u / nullif(n - m, 0) AS unexpected_percent, u = 0 AS success FROM t
+"""

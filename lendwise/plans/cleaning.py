@@ -87,3 +87,138 @@ def clean_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:
         count = written.groupBy().count().select(F.lit(name).alias("dataset_name"), F.col("count").alias("row_count"))
         counts = count if counts is None else counts.unionByName(count)
     return counts
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+NULL_TOKENS_SQL = (
+    "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null')"
+)
+
+
+_DQ = '"'
+
+
+def untoken_sql(col: str) -> str:
+    return f"CASE WHEN {col} IN {NULL_TOKENS_SQL} THEN NULL ELSE {col} END"
+
+
+def _is_literal(col: str) -> str:
+    body = f"substr({col}, 3, length({col}) - 3)"
+    rest = rf"regexp_replace({body}, '\\(x[0-9A-Fa-f]{{2}}|[\x01-\x77\x79-\x7f])', '', 'g')"
+    return (
+        f"coalesce(length({col}) >= 3 AND ("
+        rf"(starts_with({col}, 'b''') AND ends_with({col}, '''') "
+        rf"AND NOT regexp_matches({rest}, '[^\x01-\x09\x0b\x0c\x0e-\x26\x28-\x5b\x5d-\x7f]')) OR "
+        rf"(starts_with({col}, 'b{_DQ}') AND ends_with({col}, '{_DQ}') "
+        rf"AND NOT regexp_matches({rest}, '[^\x01-\x09\x0b\x0c\x0e-\x21\x23-\x5b\x5d-\x7f]'))), false)"
+    )
+
+
+def _hex_digit(ch: str) -> str:
+    return f"(instr('0123456789abcdef', lower({ch})) - 1)"
+
+
+def _clean_id(col: str) -> str:
+    body = f"substr({col}, 3, length({col}) - 3)"
+    code = (
+        "CASE WHEN t[1:2] = '\\x' AND length(t) = 4 "
+        f"THEN {_hex_digit('t[3:3]')} * 16 + {_hex_digit('t[4:4]')} "
+        "WHEN regexp_full_match(t, '\\\\[0-7]{1,3}') THEN ("
+        "CASE length(t) WHEN 2 THEN CAST(t[2:2] AS INT) "
+        "WHEN 3 THEN CAST(t[2:2] AS INT) * 8 + CAST(t[3:3] AS INT) "
+        "ELSE CAST(t[2:2] AS INT) * 64 + CAST(t[3:3] AS INT) * 8 + CAST(t[4:4] AS INT) END) % 256 "
+        "ELSE -1 END"
+    )
+    piece = (
+        f"CASE WHEN ({code}) BETWEEN 48 AND 57 OR ({code}) BETWEEN 65 AND 90 OR ({code}) BETWEEN 97 AND 122 "
+        f"THEN chr(CAST({code} AS INTEGER)) WHEN ({code}) >= 0 OR length(t) = 2 THEN '' ELSE t END"
+    )
+    tokens = rf"regexp_extract_all({body}, '(?s)\\x[0-9A-Fa-f]{{2}}|\\[0-7]{{1,3}}|\\[\\''{_DQ}abfnrtv\n]|.')"
+    letters = f"regexp_replace(array_to_string(list_transform({tokens}, lambda t: {piece}), ''), '[^A-Za-z0-9]', '', 'g')"
+    return f"CASE WHEN {_is_literal(col)} THEN nullif({letters}, '') END"
+
+
+def usable_id_sql(col: str) -> str:
+    return f"({col} IS NOT NULL AND {col} NOT IN {NULL_TOKENS_SQL} AND {_is_literal(col)})"
+
+
+DECIMAL_TEXT_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _decimal(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '{DECIMAL_TEXT_SQL}') THEN TRY_CAST({col} AS DOUBLE) END"
+
+
+NULL_TOKEN_SCAN_SQL = f"""
+SELECT loan_id, {untoken_sql('customer_id')} AS customer_id, {untoken_sql('loan_status')} AS loan_status,
+  loan_amount, {untoken_sql('term')} AS term, {untoken_sql('int_rate')} AS int_rate,
+  {untoken_sql('pymnt_plan')} AS pymnt_plan, {untoken_sql('purpose')} AS purpose, issue_year,
+  {untoken_sql('issue_d')} AS issue_d, {untoken_sql('notes')} AS notes,
+  {untoken_sql('source_file')} AS source_file, landed_at
+FROM loan_data
+"""
+
+CLEAN_LOANS_SQL = f"""
+SELECT loan_id, {_clean_id('customer_id')} AS customer_id, loan_status, loan_amount,
+  TRY_CAST(nullif(regexp_extract(term, '[0-9]+'), '') AS DOUBLE) AS loan_term,
+  {_decimal('int_rate')} AS interest_rate, pymnt_plan AS payment_plan, purpose, issue_year,
+  source_file, landed_at
+FROM ({NULL_TOKEN_SCAN_SQL}) t
+WHERE loan_id IS NOT NULL AND {usable_id_sql('customer_id')}
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT {_clean_id('customer_id')} AS customer_id,
+  {untoken_sql('emp_title')} AS employee_title,
+  coalesce({untoken_sql('emp_length')}, 'Unknown') AS employment_length,
+  {untoken_sql('home_ownership')} AS home_ownership,
+  {untoken_sql('verification_status')} AS verification_status,
+  {_decimal(untoken_sql('annual_inc'))} AS annual_income,
+  annual_inc_joint AS annual_joint_income,
+  {untoken_sql('addr_state')} AS state,
+  avg_cur_bal AS average_current_balance,
+  tot_cur_bal AS total_current_balance
+FROM customers
+WHERE {usable_id_sql('customer_id')}
+"""
+
+CLEAN_LOAN_WITH_REGION_SQL = f"""
+SELECT loan_id, loan_amount, {untoken_sql('region')} AS region FROM loan_with_region
+"""
+
+CLEAN_STATE_REGION_SQL = f"""
+SELECT {untoken_sql('state')} AS state, {untoken_sql('subregion')} AS sub_region, {untoken_sql('region')} AS region
+FROM state_with_region
+"""
+
+CLEAN_LOAN_PURPOSES_SQL = f"SELECT {untoken_sql('purpose')} AS purpose FROM loan_purposes"
+
+CLEAN_LOAN_COUNT_YEARWISE_SQL = "SELECT issue_year, loan_count FROM loan_count_yearwise"
+
+REPAIR_CUSTOMER_IDS_SQL = f"""
+SELECT raw_customer_id, {_clean_id('raw_customer_id')} AS clean_id, {_is_literal('raw_customer_id')} AS is_literal
+FROM (SELECT customer_id AS raw_customer_id FROM customers UNION SELECT customer_id FROM loan_data) ids
+WHERE raw_customer_id IS NOT NULL
+"""
+
+DEDUPE_LOAN_ROWS_SQL = "SELECT DISTINCT * FROM loan_data"
+
+LATEST_LOANS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY landed_at DESC NULLS LAST,
+    source_file DESC NULLS LAST, customer_id NULLS FIRST, loan_status NULLS FIRST, loan_amount NULLS FIRST,
+    loan_term NULLS FIRST, interest_rate NULLS FIRST, payment_plan NULLS FIRST, purpose NULLS FIRST,
+    issue_year NULLS FIRST) AS rn
+  FROM ({CLEAN_LOANS_SQL}) c) r
+WHERE rn = 1
+"""
+
+LOAN_STATUS_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM ({NULL_TOKEN_SCAN_SQL}) t WHERE loan_id IS NOT NULL),
+p AS (
+  SELECT lag(loan_status) OVER w AS from_status, loan_status AS to_status, row_number() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY loan_id ORDER BY landed_at, source_file, loan_status NULLS FIRST))
+SELECT from_status, to_status, count(*) AS transitions FROM p WHERE rn > 1 GROUP BY ALL
+"""

@@ -10,6 +10,14 @@ from lendwise.operators.cleaning import clean_all
 from lendwise.plans.common import cleaned, raw_tables
 from lendwise.session import new_folder
 from lendwise.sources.sinks import replace_table
+from lendwise.plans.cleaning import (
+    CLEAN_CUSTOMERS_SQL,
+    CLEAN_LOAN_COUNT_YEARWISE_SQL,
+    CLEAN_LOAN_PURPOSES_SQL,
+    CLEAN_LOAN_WITH_REGION_SQL,
+    CLEAN_LOANS_SQL,
+    CLEAN_STATE_REGION_SQL,
+)
 
 
 def classify_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +90,105 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the four reporting marts from the cleaned datasets and publish
     them, replacing earlier versions."""
     return publish_marts_to(spark, clean_all(raw_tables(spark, folder)), new_folder(spark, "marts"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+
+_APPROVED = "('Fully Paid', 'Current')"
+_HIGH = "('Default', 'Charged Off', 'Late (16-30 days)', 'Late (31-120 days)')"
+
+CLASSIFY_LOANS_SQL = f"""
+SELECT loan_id, customer_id, loan_status, loan_amount, interest_rate,
+  CASE WHEN loan_status IN {_APPROVED} THEN 'Approved'
+       WHEN loan_status IN ('Default', 'Charged Off') THEN 'Defaulted'
+       WHEN loan_status IN ('Late (16-30 days)', 'Late (31-120 days)') THEN 'Late'
+       ELSE 'Other' END AS loan_approval,
+  CASE WHEN loan_status IN {_APPROVED} THEN 'Low' WHEN loan_status IN {_HIGH} THEN 'High' END AS risk,
+  loan_amount * (1 + interest_rate) AS loan_return
+FROM ({CLEAN_LOANS_SQL}) l
+"""
+
+LOANS_WITH_CUSTOMERS_SQL = f"""
+SELECT l.*, c.employee_title, c.employment_length, c.home_ownership, c.verification_status,
+  c.annual_income, c.annual_joint_income, c.state, c.average_current_balance, c.total_current_balance
+FROM ({CLEAN_LOANS_SQL}) l LEFT JOIN ({CLEAN_CUSTOMERS_SQL}) c ON l.customer_id = c.customer_id
+"""
+
+APPROVAL_RATE_BY_SEGMENT_SQL = f"""
+SELECT home_ownership, employment_length, verification_status,
+  avg(CASE WHEN loan_status IN {_APPROVED} THEN 1.0 ELSE 0.0 END) AS approval_rate,
+  avg(loan_amount) AS loan_amount
+FROM ({LOANS_WITH_CUSTOMERS_SQL}) j
+WHERE home_ownership IS NOT NULL AND employment_length IS NOT NULL AND verification_status IS NOT NULL
+GROUP BY ALL
+"""
+
+PERFORMANCE_BY_SEGMENT_SQL = f"""
+SELECT c.home_ownership, c.verification_status,
+  avg(l.loan_amount * (1 + l.interest_rate)) AS avg_return,
+  avg(CASE WHEN l.loan_status IN {_HIGH} THEN 1.0 ELSE 0.0 END) AS high_risk_rate
+FROM ({CLEAN_LOANS_SQL}) l JOIN ({CLEAN_CUSTOMERS_SQL}) c ON l.customer_id = c.customer_id
+WHERE c.home_ownership IS NOT NULL AND c.verification_status IS NOT NULL
+GROUP BY ALL
+"""
+
+_REGIONAL_ROWS_SQL = f"""
+SELECT r.region, r.loan_amount, l.interest_rate, l.loan_term
+FROM ({CLEAN_LOAN_WITH_REGION_SQL}) r LEFT JOIN ({CLEAN_LOANS_SQL}) l ON r.loan_id = l.loan_id
+WHERE r.region IS NOT NULL
+"""
+
+REGIONAL_LOAN_TRENDS_SQL = f"""
+SELECT region, coalesce(sum(loan_amount), 0) AS loan_amount, avg(interest_rate) AS interest_rate,
+  avg(loan_term) AS loan_term
+FROM ({_REGIONAL_ROWS_SQL}) x GROUP BY region
+"""
+
+REGIONAL_LOAN_TRENDS_FAN_OUT_SQL = f"""
+SELECT x.region, coalesce(sum(x.loan_amount), 0) AS loan_amount, avg(x.interest_rate) AS interest_rate,
+  avg(x.loan_term) AS loan_term
+FROM ({_REGIONAL_ROWS_SQL}) x LEFT JOIN ({CLEAN_STATE_REGION_SQL}) s ON x.region = s.region
+GROUP BY x.region
+"""
+
+REGIONAL_TRENDS_BY_SUBREGION_SQL = f"""
+WITH t AS ({REGIONAL_LOAN_TRENDS_SQL}),
+s AS (SELECT region, sub_region, count(*) AS n FROM ({CLEAN_STATE_REGION_SQL}) st
+      WHERE region IS NOT NULL AND sub_region IS NOT NULL GROUP BY ALL)
+SELECT t.region, s.sub_region, t.loan_amount * s.n AS loan_amount, t.interest_rate, t.loan_term
+FROM t JOIN s ON t.region = s.region
+"""
+
+
+def _report_sql(trends_sql: str) -> str:
+    return f"""
+SELECT region,
+  CASE WHEN loan_amount IS NULL THEN 'Unknown' ELSE format('{{:,.0f}}', loan_amount) END AS loan_amount,
+  CASE WHEN interest_rate IS NULL THEN 'Unknown' ELSE format('{{:.2f}}%', interest_rate * 100) END AS interest_rate,
+  CASE WHEN loan_term IS NULL THEN 'Unknown' ELSE format('{{:02d}}', CAST(round_even(loan_term, 0) AS BIGINT)) END AS loan_term
+FROM ({trends_sql}) t
+ORDER BY region
+"""
+
+
+REGIONAL_TRENDS_REPORT_SQL = _report_sql(REGIONAL_LOAN_TRENDS_SQL)
+REGIONAL_TRENDS_REPORT_FAN_OUT_SQL = _report_sql(REGIONAL_LOAN_TRENDS_FAN_OUT_SQL)
+
+LOAN_PURPOSE_TRENDS_SQL = f"""
+SELECT l.purpose, l.issue_year, count(*) AS loan_count_by_purpose, y.loan_count
+FROM ({CLEAN_LOANS_SQL}) l
+LEFT JOIN ({CLEAN_LOAN_PURPOSES_SQL}) p ON l.purpose = p.purpose
+LEFT JOIN ({CLEAN_LOAN_COUNT_YEARWISE_SQL}) y ON l.issue_year = y.issue_year
+WHERE l.purpose IS NOT NULL AND l.issue_year IS NOT NULL
+GROUP BY l.purpose, l.issue_year, y.loan_count
+"""
+
+DEFAULT_RATE_BY_PURPOSE_YEAR_SQL = f"""
+SELECT purpose, issue_year, count(*) AS loans,
+  avg(CASE WHEN loan_status IN {_APPROVED} THEN 1.0 ELSE 0.0 END) AS approval_rate,
+  avg(CASE WHEN loan_status IN {_HIGH} THEN 1.0 ELSE 0.0 END) AS high_risk_rate
+FROM ({CLEAN_LOANS_SQL}) l
+WHERE purpose IS NOT NULL AND issue_year IS NOT NULL
+GROUP BY ALL
+"""
