@@ -40,6 +40,7 @@ CATALOG_TYPE_NAMES = {
     "timestamp": "TIMESTAMP",
 }
 NUMERIC_INFERRED = ("bigint", "int", "double", "boolean")
+NUMERIC_STORED = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean")
 
 PROFILE_COLUMNS = [
     "dataset_name",
@@ -102,45 +103,29 @@ def _column_aggregates(i: int, field, distinct: str | None, rsd: float) -> list[
     return aggs
 
 
-def _column_row(i: int, field, dataset_name: str, with_distinct: bool) -> Column:
+def _stat(one_row_cols: set[str], name: str, kind: str) -> Column:
+    return F.col(name) if name in one_row_cols else F.lit(None).cast(kind)
+
+
+def _column_stats(i: int, field, dataset_name: str, cols: set[str]) -> Column:
+    """Raw facts about one column, as a struct of plain references."""
     dt = field.dataType
-    rows = F.col("rows")
-    nulls = F.col(f"n{i}")
-    if isinstance(dt, StringType):
-        inferred = (
-            F.when(rows - nulls == 0, "double")
-            .when(F.col(f"ni{i}") == 0, "bigint")
-            .when(F.col(f"nd{i}") == 0, "double")
-            .when(F.col(f"nb{i}") == 0, "boolean")
-            .otherwise("string")
-        )
-        lo = F.when(inferred.isin("bigint", "double"), F.col(f"lo{i}")).when(
-            inferred == "boolean", F.col(f"blo{i}")
-        )
-        hi = F.when(inferred.isin("bigint", "double"), F.col(f"hi{i}")).when(
-            inferred == "boolean", F.col(f"bhi{i}")
-        )
-    else:
-        inferred = F.lit(dt.simpleString())
-        if isinstance(dt, (NumericType, BooleanType)):
-            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-        else:
-            lo = hi = F.lit(None).cast("double")
-    distinct = F.col(f"d{i}") if with_distinct else F.lit(None).cast("long")
     return F.struct(
         F.lit(dataset_name).alias("dataset_name"),
         F.lit(field.name).alias("column_name"),
         F.lit(i + 1).alias("ordinal"),
         F.lit(dt.simpleString()).alias("stored_type"),
-        inferred.alias("inferred_type"),
-        catalog_type(inferred).alias("catalog_type"),
-        rows.alias("row_count"),
-        nulls.alias("null_count"),
-        distinct.alias("distinct_count"),
-        (nulls > 0).alias("nullable"),
-        (distinct + F.when(nulls > 0, 1).otherwise(0) == rows).alias("uniqueness"),
-        lo.cast("double").alias("min_value"),
-        hi.cast("double").alias("max_value"),
+        F.lit(isinstance(dt, StringType)).alias("is_text"),
+        F.col("rows").alias("row_count"),
+        F.col(f"n{i}").alias("null_count"),
+        _stat(cols, f"ni{i}", "long").alias("not_integer"),
+        _stat(cols, f"nd{i}", "long").alias("not_decimal"),
+        _stat(cols, f"nb{i}", "long").alias("not_boolean"),
+        _stat(cols, f"lo{i}", "double").alias("num_min"),
+        _stat(cols, f"hi{i}", "double").alias("num_max"),
+        _stat(cols, f"blo{i}", "double").alias("bool_min"),
+        _stat(cols, f"bhi{i}", "double").alias("bool_max"),
+        _stat(cols, f"d{i}", "long").alias("distinct_count"),
     )
 
 
@@ -157,8 +142,41 @@ def profile_table(df: DataFrame, dataset_name: str, distinct: str | None = "exac
     for i, field in enumerate(fields):
         aggs.extend(_column_aggregates(i, field, distinct, rsd))
     one_row = df.agg(*aggs)
-    rows = [_column_row(i, field, dataset_name, distinct is not None) for i, field in enumerate(fields)]
-    return one_row.select(F.inline(F.array(*rows)))
+    cols = set(one_row.columns)
+    stats = one_row.select(F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)])))
+    # Types are derived in a second projection over plain columns, which
+    # keeps every expression small however wide the table is.
+    inferred = (
+        F.when(~F.col("is_text"), F.col("stored_type"))
+        .when(F.col("row_count") - F.col("null_count") == 0, "double")
+        .when(F.col("not_integer") == 0, "bigint")
+        .when(F.col("not_decimal") == 0, "double")
+        .when(F.col("not_boolean") == 0, "boolean")
+        .otherwise("string")
+    )
+    typed = stats.withColumn("inferred_type", inferred)
+    t = F.col("inferred_type")
+    numeric_text = F.col("is_text") & t.isin("bigint", "double")
+    bool_text = F.col("is_text") & (t == "boolean")
+    numeric_stored = ~F.col("is_text") & F.col("stored_type").isin(*NUMERIC_STORED)
+    lo = F.when(numeric_text | numeric_stored, F.col("num_min")).when(bool_text, F.col("bool_min"))
+    hi = F.when(numeric_text | numeric_stored, F.col("num_max")).when(bool_text, F.col("bool_max"))
+    nulls = F.col("null_count")
+    return typed.select(
+        "dataset_name",
+        "column_name",
+        "ordinal",
+        "stored_type",
+        "inferred_type",
+        catalog_type(t).alias("catalog_type"),
+        "row_count",
+        "null_count",
+        "distinct_count",
+        (nulls > 0).alias("nullable"),
+        (F.col("distinct_count") + F.when(nulls > 0, 1).otherwise(0) == F.col("row_count")).alias("uniqueness"),
+        lo.alias("min_value"),
+        hi.alias("max_value"),
+    )
 
 
 def profile_tables(tables: dict[str, DataFrame], distinct: str | None = "exact", rsd: float = 0.01) -> DataFrame:
