@@ -76,6 +76,18 @@ def default_rate_by_purpose_year(spark: SparkSession, folder: str) -> DataFrame:
     return marts.default_rate_by_purpose_year(cleaned(spark, folder, "loan_data"))
 
 
+def approval_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The published approval mart: segment, mean amount, approval share as
+    a whole percent and mean amount as currency."""
+    return marts.approval_rate_report(approval_rate_by_segment(spark, folder))
+
+
+def performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The published performance mart: mean return with separators and the
+    high-risk share as a two-decimal percent."""
+    return marts.performance_report(performance_by_segment(spark, folder))
+
+
 def publish_marts_to(spark: SparkSession, cleaned_tables: dict, out: str) -> DataFrame:
     """Replace the four mart tables under ``out``; return their row counts."""
     counts = None
