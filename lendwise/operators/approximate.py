@@ -13,51 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StringType
-
-from lendwise.functions.tokens import without_token
 from lendwise.operators.profiling import profile_tables
 
 
-def approx_distinct_counts(df: DataFrame, dataset_name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column's non-null values.
-
-    The table is unpivoted into (column, value-as-text) and grouped by
-    column, so each group carries one sketch; partial aggregation merges
-    sketches map-side and only (columns x partitions) sketches shuffle.
-    """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (without_token(F.col(f"`{f.name}`")) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`"))
-                .cast("string")
-                .alias("value"),
-            )
-            for f in df.schema.fields
-        ]
-    )
-    return (
-        df.select(F.inline(cells))
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-        .select(F.lit(dataset_name).alias("dataset_name"), "column_name", "approx_distinct")
-    )
-
-
 def approx_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Exact row and null counts with an approximate distinct count."""
-    exact = profile_tables(tables, distinct=None).select("dataset_name", "column_name", "row_count", "null_count")
-    approx = None
-    for name, df in tables.items():
-        part = approx_distinct_counts(df, name, rsd)
-        approx = part if approx is None else approx.unionByName(part)
-    return exact.join(approx, ["dataset_name", "column_name"], "left").select(
+    """Exact row and null counts with a HyperLogLog++ distinct count per
+    column (one sketch per column, merged map-side)."""
+    return profile_tables(tables, distinct="approx", rsd=rsd).select(
         "dataset_name",
         "column_name",
         "row_count",
         "null_count",
-        F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"),
+        F.col("distinct_count").alias("approx_distinct"),
     )
 
 

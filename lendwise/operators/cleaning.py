@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lendwise.functions.ids import is_bytes_literal, repair_id
+from lendwise.functions.ids import is_bytes_literal, literal_letters_and_digits
 from lendwise.functions.numbers import first_number, parse_decimal
 from lendwise.functions.tokens import is_missing, null_token_cells
 
@@ -88,6 +88,12 @@ def usable_customer_id(c) -> "F.Column":
     return ~is_missing(c) & is_bytes_literal(c)
 
 
+def _repaired(c):
+    # Rows reaching this point hold a bytes literal (the filter checked),
+    # so only the letters and digits remain to be taken.
+    return F.nullif(literal_letters_and_digits(c), F.lit(""))
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Repair ids, drop unusable ones, null tokens, fill employment length,
     rename columns and parse income.
@@ -99,7 +105,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     df = normalize_column_names(raw)
     df = df.where(usable_customer_id(F.col("customer_id")))
     df = null_token_cells(df)
-    df = df.withColumn("customer_id", repair_id(F.col("customer_id")))
+    df = df.withColumn("customer_id", _repaired(F.col("customer_id")))
     if "emp_length" in df.columns:
         df = df.withColumn("emp_length", F.coalesce(F.col("emp_length"), F.lit(UNKNOWN)))
     if "annual_inc" in df.columns:
@@ -125,7 +131,7 @@ def clean_loans(raw: DataFrame) -> DataFrame:
     df = normalize_column_names(raw)
     df = df.where(F.col("loan_id").isNotNull() & usable_customer_id(F.col("customer_id")))
     df = null_token_cells(df)
-    df = df.withColumn("customer_id", repair_id(F.col("customer_id")))
+    df = df.withColumn("customer_id", _repaired(F.col("customer_id")))
     if "term" in df.columns:
         term = F.col("term") if isinstance(df.schema["term"].dataType, StringType) else F.col("term").cast("string")
         df = df.withColumn("term", first_number(term))

@@ -96,13 +96,31 @@ def _column_aggregates(i: int, field, distinct: str | None, rsd: float) -> list[
     else:
         v = c
         aggs = [F.count_if(c.isNull()).alias(f"n{i}")]
-    if distinct == "exact":
-        aggs.append(F.count_distinct(v).alias(f"d{i}"))
-    elif distinct == "approx":
-        aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
     return aggs
 
 
+def _cell(field) -> Column:
+    c = _q(field.name)
+    return without_token(c) if isinstance(field.dataType, StringType) else c
+
+
+def distinct_counts(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """ordinal, distinct_count: distinct non-null values of every column.
+
+    The table is unpivoted into (ordinal, value-as-text) cells. Exact counts
+    take one distinct over the cells, whose partial aggregation collapses
+    repeated values (hot values included) before the shuffle; approximate
+    counts keep one HyperLogLog++ sketch per column instead.
+    """
+    cells = F.array(
+        *[F.struct(F.lit(i + 1).alias("ordinal"), _cell(f).cast("string").alias("value")) for i, f in enumerate(df.schema.fields)]
+    )
+    unpivoted = df.select(F.inline(cells)).where(F.col("value").isNotNull())
+    if exact:
+        return unpivoted.distinct().groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return unpivoted.groupBy("ordinal").agg(F.approx_count_distinct("value", rsd).alias("distinct_count"))
+
+
 def _stat(one_row_cols: set[str], name: str, kind: str) -> Column:
     return F.col(name) if name in one_row_cols else F.lit(None).cast(kind)
 
@@ -125,25 +143,34 @@ def _column_stats(i: int, field, dataset_name: str, cols: set[str]) -> Column:
         _stat(cols, f"hi{i}", "double").alias("num_max"),
         _stat(cols, f"blo{i}", "double").alias("bool_min"),
         _stat(cols, f"bhi{i}", "double").alias("bool_max"),
-        _stat(cols, f"d{i}", "long").alias("distinct_count"),
     )
 
 
-def profile_table(df: DataFrame, dataset_name: str, distinct: str | None = "exact", rsd: float = 0.01) -> DataFrame:
+def profile_table(
+    df: DataFrame, dataset_name: str, distinct: str | None = "exact", rsd: float = 0.01, group_col: str | None = None
+) -> DataFrame:
     """One row per column of ``df`` (see ``PROFILE_COLUMNS``).
 
     ``distinct`` is ``"exact"`` (count of distinct non-null values, text
     compared exactly), ``"approx"`` (HyperLogLog++ estimate with relative
     standard deviation ``rsd``, no extra shuffle) or ``None`` (skipped).
-    Null tokens in text columns count as null.
+    Null tokens in text columns count as null. With ``group_col`` (no
+    distinct counts), each group of rows is profiled as a table of its own
+    and the group value leads each row.
     """
-    fields = df.schema.fields
+    fields = [f for f in df.schema.fields if f.name != group_col]
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, field in enumerate(fields):
         aggs.extend(_column_aggregates(i, field, distinct, rsd))
-    one_row = df.agg(*aggs)
+    if group_col is not None:
+        if distinct is not None:
+            raise ValueError("grouped profiles do not count distinct values")
+        one_row = df.groupBy(F.col(f"`{group_col}`").alias("__group")).agg(*aggs)
+    else:
+        one_row = df.agg(*aggs)
     cols = set(one_row.columns)
-    stats = one_row.select(F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)])))
+    lead = [F.col("__group").alias(group_col)] if group_col is not None else []
+    stats = one_row.select(*lead, F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)])))
     # Types are derived in a second projection over plain columns, which
     # keeps every expression small however wide the table is.
     inferred = (
@@ -154,6 +181,14 @@ def profile_table(df: DataFrame, dataset_name: str, distinct: str | None = "exac
         .when(F.col("not_boolean") == 0, "boolean")
         .otherwise("string")
     )
+    if distinct is not None:
+        counts = distinct_counts(df, exact=distinct == "exact", rsd=rsd)
+        # A column whose values are all null has no cell, hence count 0.
+        stats = stats.join(counts, "ordinal", "left").withColumn(
+            "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0))
+        )
+    else:
+        stats = stats.withColumn("distinct_count", F.lit(None).cast("long"))
     typed = stats.withColumn("inferred_type", inferred)
     t = F.col("inferred_type")
     numeric_text = F.col("is_text") & t.isin("bigint", "double")
@@ -163,6 +198,7 @@ def profile_table(df: DataFrame, dataset_name: str, distinct: str | None = "exac
     hi = F.when(numeric_text | numeric_stored, F.col("num_max")).when(bool_text, F.col("bool_max"))
     nulls = F.col("null_count")
     return typed.select(
+        *([group_col] if group_col is not None else []),
         "dataset_name",
         "column_name",
         "ordinal",
@@ -201,6 +237,18 @@ def infer_types_on_driver(df: DataFrame) -> dict[str, str]:
     return {r["column_name"]: r["inferred_type"] for r in rows}
 
 
+def infer_types_by_group(df: DataFrame, group_col: str) -> dict:
+    """Inferred type name per column for each group of rows, each group
+    typed as a table of its own (one small row per group and column)."""
+    rows = profile_table(df, "_", distinct=None, group_col=group_col).select(
+        group_col, "column_name", "inferred_type"
+    ).collect()
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r[group_col], {})[r["column_name"]] = r["inferred_type"]
+    return out
+
+
 def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to their inferred types (null tokens become null).
 

@@ -30,8 +30,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table whose scan yields fewer splits than the cluster has
+    cores (a file of one row group is read by one task) evenly over all of
+    them. Large inputs already have many splits and pass through untouched;
+    filters and column pruning still reach the scan below the spread."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def read_tables(spark: SparkSession, folder: str, names=RAW_DATASETS) -> dict[str, DataFrame]:
