@@ -3,7 +3,9 @@
 Rules store patterns as written for Python's ``re``. The dialects differ in
 what ``\\s`` matches: Python's covers Unicode white space plus the
 separators U+001C..U+001F, Java's covers ASCII only unless the pattern is
-Unicode-aware. :func:`to_java_regex` closes that gap.
+Unicode-aware; and Java's ``$`` and ``.`` treat ``\\r``, U+0085, U+2028 and
+U+2029 as line ends where Python knows only ``\\n`` (the ``d`` flag makes
+Java agree). :func:`to_java_regex` closes both gaps.
 """
 
 from __future__ import annotations
@@ -45,4 +47,4 @@ def to_java_regex(pattern: str) -> str:
             in_class = False
         out.append(ch)
         i += 1
-    return "(?U)" + "".join(out)
+    return "(?Ud)" + "".join(out)

@@ -9,6 +9,7 @@ from lendwise.operators import catalog as cat
 from lendwise.operators.approximate import approx_column_profile as _approx_profile
 from lendwise.operators.profiling import profile_tables
 from lendwise.operators.rules import RULE_COLUMNS, learn_rules, merge_rules, rules_as_json
+from lendwise.plans.cleaning import DECIMAL_TEXT_SQL, untoken_sql
 from lendwise.plans.common import raw_tables
 from lendwise.session import new_folder
 from lendwise.sources.sinks import write_parquet
@@ -138,3 +139,125 @@ def learn_and_store_rules(spark: SparkSession, folder: str) -> DataFrame:
     write_parquet(datasets, table_path(out, "catalog_datasets"))
     write_parquet(cat.store_rules(columns, datasets, rules_as_json(learned), profile), table_path(out, "catalog_columns"))
     return read_table(spark, out, "quality_rules").select(*RULE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests. The raw
+# datasets' stored columns and Spark type names, in table order.
+RAW_SCHEMAS = {
+    "customers": [
+        ("customer_id", "string"), ("emp_title", "string"), ("emp_length", "string"),
+        ("home_ownership", "string"), ("verification_status", "string"), ("annual_inc", "string"),
+        ("annual_inc_joint", "double"), ("addr_state", "string"), ("avg_cur_bal", "double"),
+        ("tot_cur_bal", "double"),
+    ],
+    "loan_data": [
+        ("loan_id", "bigint"), ("customer_id", "string"), ("loan_status", "string"), ("loan_amount", "double"),
+        ("term", "string"), ("int_rate", "string"), ("pymnt_plan", "string"), ("purpose", "string"),
+        ("issue_year", "double"), ("issue_d", "string"), ("notes", "string"), ("source_file", "string"),
+        ("landed_at", "timestamp"),
+    ],
+    "loan_with_region": [("loan_id", "bigint"), ("loan_amount", "double"), ("region", "string")],
+    "state_with_region": [("state", "string"), ("subregion", "string"), ("region", "string")],
+    "loan_purposes": [("purpose", "string")],
+    "loan_count_yearwise": [("issue_year", "double"), ("loan_count", "bigint")],
+}
+
+
+def _profile_column_sql(table: str, ordinal: int, column: str, kind: str) -> str:
+    if kind == "string":
+        v = untoken_sql(column)
+        inferred = (
+            "CASE WHEN count(v) = 0 THEN 'double' "
+            "WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+')) THEN 'bigint' "
+            f"WHEN bool_and(regexp_full_match(v, '{DECIMAL_TEXT_SQL}')) THEN 'double' "
+            "WHEN bool_and(v IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) THEN 'boolean' "
+            "ELSE 'string' END"
+        )
+        lo = (
+            f"CASE WHEN ({inferred}) IN ('bigint', 'double') THEN min(TRY_CAST(v AS DOUBLE)) "
+            f"WHEN ({inferred}) = 'boolean' THEN min(CASE WHEN v IN ('True', 'TRUE', 'true') THEN 1.0 ELSE 0.0 END) END"
+        )
+        hi = lo.replace("min(", "max(")
+    else:
+        v = column
+        inferred = f"'{kind}'"
+        numeric = kind in ("bigint", "double", "boolean")
+        lo = "min(CAST(v AS DOUBLE))" if numeric else "CAST(NULL AS DOUBLE)"
+        hi = "max(CAST(v AS DOUBLE))" if numeric else "CAST(NULL AS DOUBLE)"
+    return f"""
+SELECT '{table}' AS dataset_name, '{column}' AS column_name, {ordinal} AS ordinal, {inferred} AS inferred_type,
+  count(*) AS row_count, count(*) - count(v) AS null_count, count(DISTINCT CAST(v AS VARCHAR)) AS distinct_count,
+  {lo} AS min_value, {hi} AS max_value
+FROM (SELECT {v} AS v FROM {table}) c"""
+
+
+_PROFILE_SQL = " UNION ALL ".join(
+    _profile_column_sql(table, i + 1, column, kind)
+    for table, columns in RAW_SCHEMAS.items()
+    for i, (column, kind) in enumerate(columns)
+)
+
+_CATALOG_TYPE_SQL = (
+    "CASE inferred_type WHEN 'bigint' THEN 'INTEGER' WHEN 'int' THEN 'INTEGER' WHEN 'double' THEN 'FLOAT' "
+    "WHEN 'string' THEN 'VARCHAR' WHEN 'boolean' THEN 'BOOLEAN' WHEN 'timestamp' THEN 'TIMESTAMP' ELSE 'TEXT' END"
+)
+
+PROFILE_SQL = f"""
+SELECT dataset_name, column_name, ordinal, inferred_type, {_CATALOG_TYPE_SQL} AS catalog_type, row_count, null_count,
+  distinct_count, null_count > 0 AS nullable,
+  distinct_count + CASE WHEN null_count > 0 THEN 1 ELSE 0 END = row_count AS uniqueness, min_value, max_value
+FROM ({_PROFILE_SQL}) p
+"""
+
+COLUMN_PROFILE_SQL = f"""
+SELECT dataset_name, column_name, catalog_type AS data_type, row_count, null_count, distinct_count, nullable, uniqueness
+FROM ({PROFILE_SQL}) p
+"""
+
+INFER_COLUMN_TYPES_SQL = f"SELECT dataset_name, column_name, inferred_type, catalog_type FROM ({PROFILE_SQL}) p"
+
+LEARN_VALIDATION_RULES_SQL = f"""
+WITH p AS ({PROFILE_SQL})
+SELECT dataset_name, column_name, 'expect_column_values_to_not_be_null' AS rule, CAST(NULL AS DOUBLE) AS min,
+  CAST(NULL AS DOUBLE) AS max, CAST(NULL AS VARCHAR) AS regex FROM p WHERE null_count = 0
+UNION ALL SELECT dataset_name, column_name, 'expect_column_values_to_be_unique', NULL, NULL, NULL FROM p WHERE uniqueness
+UNION ALL SELECT dataset_name, column_name, 'expect_column_values_to_be_between', min_value, max_value, NULL FROM p
+  WHERE inferred_type IN ('bigint', 'double', 'boolean') AND min_value IS NOT NULL
+UNION ALL SELECT dataset_name, column_name, 'expect_column_values_to_match_regex', NULL, NULL, '^[A-Za-z0-9_\\s]*$'
+  FROM p WHERE inferred_type = 'string'
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH now AS (SELECT dataset_name, column_name, catalog_type AS new_type FROM ({PROFILE_SQL}) p),
+was AS (SELECT d.dataset_name, c.column_name, c.data_type AS old_type FROM catalog_datasets d
+        JOIN catalog_columns c ON c.dataset_id = d.dataset_id
+        WHERE d.dataset_name IN ({", ".join(f"'{t}'" for t in RAW_SCHEMAS)}))
+SELECT coalesce(now.dataset_name, was.dataset_name) AS dataset_name, coalesce(now.column_name, was.column_name) AS column_name,
+  CASE WHEN was.column_name IS NULL THEN 'new' WHEN now.column_name IS NULL THEN 'vanished'
+       WHEN was.old_type IS DISTINCT FROM now.new_type THEN 'retyped' ELSE 'same' END AS change,
+  was.old_type, now.new_type
+FROM now FULL OUTER JOIN was ON now.dataset_name = was.dataset_name AND now.column_name = was.column_name
+"""
+
+DATASET_COLUMNS_LOOKUP_SQL = """
+SELECT d.dataset_name, c.column_name, c.data_type, c.nullable, c.uniqueness, c.validation_rules
+FROM catalog_datasets d JOIN catalog_columns c ON c.dataset_id = d.dataset_id
+"""
+
+CATALOG_RAW_DATASETS_SQL = f"""
+WITH p AS ({PROFILE_SQL}),
+missing AS (SELECT dataset_name FROM (SELECT DISTINCT dataset_name FROM p) n
+            WHERE dataset_name NOT IN (SELECT dataset_name FROM catalog_datasets)),
+ids AS (SELECT dataset_id, dataset_name FROM catalog_datasets
+        UNION ALL
+        SELECT (SELECT coalesce(max(dataset_id), 0) FROM catalog_datasets)
+               + row_number() OVER (ORDER BY dataset_name), dataset_name FROM missing),
+obs AS (SELECT ids.dataset_id, p.column_name, p.catalog_type AS data_type, p.nullable, p.uniqueness
+        FROM p JOIN ids ON p.dataset_name = ids.dataset_name)
+SELECT coalesce(obs.dataset_id, c.dataset_id) AS dataset_id, coalesce(obs.column_name, c.column_name) AS column_name,
+  CASE WHEN obs.dataset_id IS NOT NULL THEN obs.data_type ELSE c.data_type END AS data_type,
+  CASE WHEN obs.dataset_id IS NOT NULL THEN obs.nullable ELSE c.nullable END AS nullable,
+  CASE WHEN obs.dataset_id IS NOT NULL THEN obs.uniqueness ELSE c.uniqueness END AS uniqueness,
+  c.validation_rules
+FROM obs FULL OUTER JOIN catalog_columns c ON obs.dataset_id = c.dataset_id AND obs.column_name = c.column_name
+"""

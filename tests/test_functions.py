@@ -119,3 +119,13 @@ def test_default_pattern_uses_python_white_space(spark):
     got = [r[0] for r in df.select(F.col("v").rlike(to_java_regex(DEFAULT_TEXT_PATTERN))).collect()]
     want = [re.search(DEFAULT_TEXT_PATTERN, v) is not None for v in values]
     assert got == want
+
+
+def test_line_ends_follow_python(spark):
+    import re
+
+    pattern = "^[A-Z]+$"
+    values = ["RENT", "RENT\n", "RENT\r", "RENT ", "RENT\n\n"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(F.col("v").rlike(to_java_regex(pattern))).collect()]
+    assert got == [re.search(pattern, v) is not None for v in values]

@@ -3,7 +3,7 @@ tables, on the small scale factor and on the table copy with odd rows."""
 
 import pytest
 
-from lendwise.plans import audits, checks, cleaning, reports
+from lendwise.plans import audits, catalog, checks, cleaning, reports
 
 from .compare import assert_same_rows, duck
 
@@ -51,3 +51,18 @@ def folder(request, data_dir):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, name, job, sql, ordered):
     assert_same_rows(job(spark, folder), duck(folder), sql, ordered=ordered)
+
+
+CATALOG_CASES = [
+    ("column_profile", catalog.column_profile, catalog.COLUMN_PROFILE_SQL),
+    ("infer_column_types", catalog.infer_column_types, catalog.INFER_COLUMN_TYPES_SQL),
+    ("learn_validation_rules", catalog.learn_validation_rules, catalog.LEARN_VALIDATION_RULES_SQL),
+    ("schema_drift_report", catalog.schema_drift_report, catalog.SCHEMA_DRIFT_REPORT_SQL),
+    ("dataset_columns_lookup", catalog.dataset_columns_lookup, catalog.DATASET_COLUMNS_LOOKUP_SQL),
+    ("catalog_raw_datasets", catalog.catalog_raw_datasets, catalog.CATALOG_RAW_DATASETS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CATALOG_CASES, ids=[c[0] for c in CATALOG_CASES])
+def test_catalog_job_matches_reference_sql(spark, folder, name, job, sql):
+    assert_same_rows(job(spark, folder), duck(folder), sql)
