@@ -18,6 +18,7 @@ from lendwise.operators.validation import (
     validate_table,
     validate_tables,
 )
+from lendwise.plans.catalog import PROFILE_SQL, RAW_SCHEMAS
 from lendwise.plans.cleaning import NULL_TOKENS_SQL, untoken_sql
 from lendwise.plans.common import raw_tables, types_by_dataset
 from lendwise.session import new_folder
@@ -137,3 +138,119 @@ t AS (SELECT count(*) AS n, count(*) FILTER (WHERE s IS NULL) AS m,
 SELECT n AS element_count, m AS missing_count, u AS unexpected_count,
   100.0 * u / nullif(n - m, 0) AS unexpected_percent, u = 0 AS success FROM t
 """
+
+
+def _cells_sql() -> str:
+    """Every raw cell as (dataset, column, row, text, stored-as-text)."""
+    parts = []
+    for table, columns in RAW_SCHEMAS.items():
+        values = ", ".join(
+            (f"{untoken_sql(c)} AS {c}" if kind == "string" else f"CAST({c} AS VARCHAR) AS {c}") for c, kind in columns
+        )
+        names = ", ".join(c for c, _ in columns)
+        parts.append(
+            f"SELECT '{table}' AS dataset_name, column_name, rid, value FROM "
+            f"(SELECT row_number() OVER () AS rid, {values} FROM {table}) t "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({names}))"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_STORED_TEXT_SQL = " OR ".join(
+    f"(c.dataset_name = '{t}' AND c.column_name IN ({', '.join(repr(c) for c, k in cols if k == 'string') or 'NULL'}))"
+    for t, cols in RAW_SCHEMAS.items()
+)
+_PY_SPACE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+VALIDATE_RAW_DATASETS_SQL = f"""
+WITH p AS ({PROFILE_SQL}),
+tables AS (SELECT dataset_name, max(row_count) AS row_count FROM p GROUP BY 1),
+r AS (
+  SELECT q.dataset_name, q.column_name, q.rule, q.min, q.max, q.regex, p.inferred_type, p.null_count,
+    t.row_count,
+    CASE WHEN p.column_name IS NULL THEN 'column ' || q.column_name || ' does not exist in ' || q.dataset_name
+         WHEN q.rule = 'expect_column_values_to_be_between' AND q.min IS NULL AND q.max IS NULL
+              THEN 'range rule has neither a minimum nor a maximum'
+         WHEN q.rule = 'expect_column_values_to_be_between'
+              AND p.inferred_type NOT IN ('bigint', 'int', 'double', 'boolean')
+              THEN 'range rule on column ' || q.column_name || ' of type ' || p.inferred_type || ', which is not numeric'
+         WHEN q.rule = 'expect_column_values_to_match_regex' AND q.regex IS NULL THEN 'pattern rule has no pattern'
+         WHEN q.rule = 'expect_column_values_to_match_regex' AND p.inferred_type <> 'string'
+              THEN 'pattern rule on column ' || q.column_name || ' of type ' || p.inferred_type || ', which is not text'
+         WHEN q.rule NOT IN ('expect_column_values_to_not_be_null', 'expect_column_values_to_be_unique',
+              'expect_column_values_to_be_between', 'expect_column_values_to_match_regex') THEN 'unknown rule ' || q.rule
+    END AS error
+  FROM quality_rules q
+  JOIN tables t ON t.dataset_name = q.dataset_name
+  LEFT JOIN p ON p.dataset_name = q.dataset_name AND p.column_name = q.column_name
+),
+cells AS (
+  SELECT c.dataset_name, c.column_name, c.value,
+    CASE WHEN ({_STORED_TEXT_SQL}) THEN p.inferred_type ELSE 'stored' END AS kind
+  FROM ({_cells_sql()}) c JOIN p ON p.dataset_name = c.dataset_name AND p.column_name = c.column_name
+  WHERE c.value IS NOT NULL
+),
+typed AS (
+  SELECT dataset_name, column_name, value,
+    CASE kind WHEN 'bigint' THEN CAST(TRY_CAST(value AS BIGINT) AS VARCHAR)
+              WHEN 'double' THEN CAST(TRY_CAST(value AS DOUBLE) AS VARCHAR)
+              WHEN 'boolean' THEN CASE WHEN value IN ('True', 'TRUE', 'true') THEN 'true' ELSE 'false' END
+              ELSE value END AS text,
+    CASE WHEN kind = 'boolean' THEN CASE WHEN value IN ('True', 'TRUE', 'true') THEN 1.0 ELSE 0.0 END
+         WHEN kind = 'string' THEN NULL
+         ELSE TRY_CAST(CASE WHEN value = 'true' THEN '1' WHEN value = 'false' THEN '0' ELSE value END AS DOUBLE) END AS num
+  FROM cells
+),
+offending AS (
+  SELECT r.dataset_name, r.column_name, r.rule, t.text,
+    CASE WHEN r.rule = 'expect_column_values_to_match_regex' THEN NULL ELSE t.num END AS num, count(*) AS n
+  FROM r JOIN typed t ON t.dataset_name = r.dataset_name AND t.column_name = r.column_name
+  WHERE r.error IS NULL AND (
+    (r.rule = 'expect_column_values_to_be_between'
+       AND ((r.min IS NOT NULL AND t.num < r.min) OR (r.max IS NOT NULL AND t.num > r.max)))
+    OR (r.rule = 'expect_column_values_to_match_regex' AND NOT regexp_matches(t.text,
+        CASE WHEN ends_with(replace(r.regex, '\\s', '{_PY_SPACE}'), '$')
+             THEN left(replace(r.regex, '\\s', '{_PY_SPACE}'), -1) || '\\n?$'
+             ELSE replace(r.regex, '\\s', '{_PY_SPACE}') END))
+    OR r.rule = 'expect_column_values_to_be_unique')
+  GROUP BY ALL
+),
+bad AS (
+  SELECT * FROM offending WHERE rule <> 'expect_column_values_to_be_unique' OR n > 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_name, column_name, rule ORDER BY num NULLS FIRST, text) AS rn
+  FROM bad
+),
+agg AS (
+  SELECT dataset_name, column_name, rule, sum(n) AS unexpected,
+    list(text ORDER BY rn) FILTER (WHERE rn <= 20) AS sample
+  FROM ranked GROUP BY ALL
+)
+SELECT r.dataset_name, r.column_name, r.rule,
+  r.error IS NULL AND (CASE WHEN r.rule = 'expect_column_values_to_not_be_null' THEN r.null_count
+                            ELSE coalesce(a.unexpected, 0) END) = 0 AS success,
+  CASE WHEN r.error IS NULL THEN r.row_count END AS element_count,
+  CASE WHEN r.error IS NULL THEN r.null_count END AS missing_count,
+  CASE WHEN r.error IS NULL THEN CAST(CASE WHEN r.rule = 'expect_column_values_to_not_be_null' THEN r.null_count
+                                           ELSE coalesce(a.unexpected, 0) END AS BIGINT) END AS unexpected_count,
+  CASE WHEN r.error IS NULL THEN
+    CASE WHEN r.rule = 'expect_column_values_to_not_be_null' THEN 100.0 * r.null_count / nullif(r.row_count, 0)
+         ELSE 100.0 * coalesce(a.unexpected, 0) / nullif(r.row_count - r.null_count, 0) END END AS unexpected_percent,
+  CASE WHEN r.error IS NULL AND r.rule <> 'expect_column_values_to_not_be_null'
+       THEN coalesce(a.sample, []) ELSE CAST([] AS VARCHAR[]) END AS sample,
+  r.error
+FROM r LEFT JOIN agg a ON a.dataset_name = r.dataset_name AND a.column_name = r.column_name AND a.rule = r.rule
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT dataset_name, count(*) = count(*) FILTER (WHERE success) AS success, count(*) AS evaluated,
+  count(*) FILTER (WHERE success) AS successful, count(*) - count(*) FILTER (WHERE success) AS unsuccessful,
+  100.0 * count(*) FILTER (WHERE success) / count(*) AS success_percent
+FROM ({VALIDATE_RAW_DATASETS_SQL}) v GROUP BY dataset_name
+"""
+
+WRITE_VALIDATION_HISTORY_SQL = f"""
+SELECT run_id, dataset_name, column_name, rule, success, unexpected_count
+FROM ({VALIDATE_RAW_DATASETS_SQL}) v, (SELECT 'run_1' AS run_id UNION ALL SELECT 'run_2') runs
+"""

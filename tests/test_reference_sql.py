@@ -60,6 +60,9 @@ CATALOG_CASES = [
     ("schema_drift_report", catalog.schema_drift_report, catalog.SCHEMA_DRIFT_REPORT_SQL),
     ("dataset_columns_lookup", catalog.dataset_columns_lookup, catalog.DATASET_COLUMNS_LOOKUP_SQL),
     ("catalog_raw_datasets", catalog.catalog_raw_datasets, catalog.CATALOG_RAW_DATASETS_SQL),
+    ("validate_raw_datasets", checks.validate_raw_datasets, checks.VALIDATE_RAW_DATASETS_SQL),
+    ("validation_summary", checks.validation_summary, checks.VALIDATION_SUMMARY_SQL),
+    ("write_validation_history", checks.write_validation_history, checks.WRITE_VALIDATION_HISTORY_SQL),
 ]
 
 
