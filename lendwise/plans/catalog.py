@@ -261,3 +261,41 @@ SELECT coalesce(obs.dataset_id, c.dataset_id) AS dataset_id, coalesce(obs.column
   c.validation_rules
 FROM obs FULL OUTER JOIN catalog_columns c ON obs.dataset_id = c.dataset_id AND obs.column_name = c.column_name
 """
+
+LEARN_AND_STORE_RULES_SQL = f"""
+WITH learned AS ({LEARN_VALIDATION_RULES_SQL})
+SELECT * FROM learned
+UNION ALL
+SELECT q.dataset_name, q.column_name, q.rule, q.min, q.max, q.regex FROM quality_rules q
+WHERE NOT EXISTS (SELECT 1 FROM learned l WHERE l.dataset_name = q.dataset_name AND l.column_name = q.column_name
+                  AND l.rule = q.rule)
+"""
+
+STORE_RULES_IN_CATALOG_SQL = f"""
+WITH learned AS ({LEARN_VALIDATION_RULES_SQL}),
+ids AS (
+  SELECT dataset_id, dataset_name FROM catalog_datasets
+  UNION ALL
+  SELECT (SELECT coalesce(max(dataset_id), 0) FROM catalog_datasets) + row_number() OVER (ORDER BY dataset_name),
+    dataset_name
+  FROM (SELECT DISTINCT dataset_name FROM ({PROFILE_SQL}) p
+        WHERE dataset_name NOT IN (SELECT dataset_name FROM catalog_datasets)) m
+),
+as_json AS (
+  SELECT p.dataset_name, p.column_name,
+    coalesce('[' || string_agg(
+      CASE WHEN l.rule = 'expect_column_values_to_be_between'
+             THEN '{{"rule":"' || l.rule || '","min":' || CAST(l.min AS VARCHAR) || ',"max":' || CAST(l.max AS VARCHAR) || '}}'
+           WHEN l.rule = 'expect_column_values_to_match_regex'
+             THEN '{{"rule":"' || l.rule || '","regex":' || to_json(l.regex) || '}}'
+           ELSE '{{"rule":"' || l.rule || '"}}' END, ','
+      ORDER BY CASE l.rule WHEN 'expect_column_values_to_not_be_null' THEN 1 WHEN 'expect_column_values_to_be_unique'
+        THEN 2 WHEN 'expect_column_values_to_be_between' THEN 3 ELSE 4 END) || ']', '[]') AS rules_json
+  FROM ({PROFILE_SQL}) p LEFT JOIN learned l ON l.dataset_name = p.dataset_name AND l.column_name = p.column_name
+  GROUP BY p.dataset_name, p.column_name
+),
+new_rules AS (SELECT ids.dataset_id, j.column_name, j.rules_json FROM as_json j JOIN ids ON ids.dataset_name = j.dataset_name)
+SELECT c.dataset_id, c.column_name, c.data_type, c.nullable, c.uniqueness,
+  coalesce(n.rules_json, c.validation_rules) AS validation_rules
+FROM ({CATALOG_RAW_DATASETS_SQL}) c LEFT JOIN new_rules n ON n.dataset_id = c.dataset_id AND n.column_name = c.column_name
+"""

@@ -222,3 +222,24 @@ p AS (
   FROM v WINDOW w AS (PARTITION BY loan_id ORDER BY landed_at, source_file, loan_status NULLS FIRST))
 SELECT from_status, to_status, count(*) AS transitions FROM p WHERE rn > 1 GROUP BY ALL
 """
+
+REPLACE_TABLE_ROUNDTRIP_SQL = CLEAN_LOANS_SQL
+
+CLEAN_RAW_DATASETS_SQL = f"""
+SELECT 'customer_data' AS dataset_name, (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL}) c) AS row_count
+UNION ALL SELECT 'loan_data', (SELECT count(*) FROM ({CLEAN_LOANS_SQL}) l)
+UNION ALL SELECT 'loan_with_region', (SELECT count(*) FROM loan_with_region)
+UNION ALL SELECT 'state_with_region', (SELECT count(*) FROM state_with_region)
+UNION ALL SELECT 'loan_purposes', (SELECT count(*) FROM loan_purposes)
+UNION ALL SELECT 'loan_count_yearwise', (SELECT count(*) FROM loan_count_yearwise)
+"""
+
+STREAM_QUARANTINE_BAD_LOANS_SQL = f"""
+SELECT *, CASE WHEN loan_id IS NULL THEN 'missing_loan_id' ELSE 'bad_customer_id' END AS reason
+FROM loan_data WHERE loan_id IS NULL OR NOT {usable_id_sql('customer_id')}
+"""
+
+STREAM_ACCUMULATED_UNIQUENESS_SQL = """
+SELECT loan_id, count(*) AS row_count, count(DISTINCT source_file) AS file_count
+FROM loan_data WHERE loan_id IS NOT NULL GROUP BY loan_id HAVING count(*) > 1
+"""

@@ -204,3 +204,10 @@ FROM ({CLEAN_LOANS_SQL}) l
 WHERE purpose IS NOT NULL AND issue_year IS NOT NULL
 GROUP BY ALL
 """
+
+PUBLISH_MARTS_SQL = f"""
+SELECT 'approval_rate' AS mart_name, (SELECT count(*) FROM ({APPROVAL_RATE_BY_SEGMENT_SQL}) a) AS row_count
+UNION ALL SELECT 'regional_loan_trends', (SELECT count(*) FROM ({REGIONAL_LOAN_TRENDS_SQL}) r)
+UNION ALL SELECT 'loan_purpose_trends', (SELECT count(*) FROM ({LOAN_PURPOSE_TRENDS_SQL}) p)
+UNION ALL SELECT 'performance_by_segment', (SELECT count(*) FROM ({PERFORMANCE_BY_SEGMENT_SQL}) s)
+"""

@@ -63,9 +63,24 @@ CATALOG_CASES = [
     ("validate_raw_datasets", checks.validate_raw_datasets, checks.VALIDATE_RAW_DATASETS_SQL),
     ("validation_summary", checks.validation_summary, checks.VALIDATION_SUMMARY_SQL),
     ("write_validation_history", checks.write_validation_history, checks.WRITE_VALIDATION_HISTORY_SQL),
+    ("learn_and_store_rules", catalog.learn_and_store_rules, catalog.LEARN_AND_STORE_RULES_SQL),
+    ("replace_table_roundtrip", cleaning.replace_table_roundtrip, cleaning.REPLACE_TABLE_ROUNDTRIP_SQL),
+    ("clean_raw_datasets", cleaning.clean_raw_datasets, cleaning.CLEAN_RAW_DATASETS_SQL),
+    ("publish_marts", reports.publish_marts, reports.PUBLISH_MARTS_SQL),
 ]
 
 
+def test_stored_rules_match_reference_sql_as_json(spark, folder):
+    import json
+
+    def parsed(rows):
+        return sorted((r[0], r[1], r[2], r[3], r[4], json.dumps(json.loads(r[5])) if r[5] else None) for r in rows)
+
+    got = parsed(catalog.store_rules_in_catalog(spark, folder).collect())
+    want = parsed(duck(folder).execute(catalog.STORE_RULES_IN_CATALOG_SQL).fetchall())
+    assert got == want
+
+
 @pytest.mark.parametrize("name,job,sql", CATALOG_CASES, ids=[c[0] for c in CATALOG_CASES])
 def test_catalog_job_matches_reference_sql(spark, folder, name, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)
