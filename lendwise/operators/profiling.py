@@ -146,33 +146,117 @@ def _column_stats(i: int, field, dataset_name: str, cols: set[str]) -> Column:
     )
 
 
+def _metadata(df: DataFrame, fields, dataset_name: str) -> DataFrame:
+    """One row per column: ordinal, name, stored type, whether it is text."""
+    rows = [
+        F.struct(
+            F.lit(dataset_name).alias("dataset_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(i + 1).alias("ordinal"),
+            F.lit(f.dataType.simpleString()).alias("stored_type"),
+            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
+
+
+def _value_stats(df: DataFrame, fields) -> DataFrame:
+    """Per column, from one pass over the table's cells grouped by value.
+
+    Cells are unpivoted into (ordinal, value-as-text) and counted per
+    distinct value; partial aggregation collapses repeated values (a hot
+    value included) before the shuffle. Each distinct value is then
+    classified once (integer text, decimal text, boolean text, parsed
+    number), not once per row, and the classes roll up per column.
+    """
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("ordinal"),
+                F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
+                _cell(f).cast("string").alias("value"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    per_value = df.select(F.inline(cells)).groupBy("ordinal", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    v = F.col("value")
+    present = v.isNotNull()
+    number = F.when(F.col("is_text"), parse_decimal(v)).otherwise(v.try_cast("double"))
+    truth = parse_boolean(v).cast("double")
+    return per_value.groupBy("ordinal").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count_if(present).alias("distinct_count"),
+        F.count_if(present & ~v.rlike(INTEGER_TEXT)).alias("not_integer"),
+        F.count_if(present & ~v.rlike(DECIMAL_TEXT)).alias("not_decimal"),
+        F.count_if(present & ~v.isin(*(TRUE_TEXTS + FALSE_TEXTS))).alias("not_boolean"),
+        F.min(number).alias("num_min"),
+        F.max(number).alias("num_max"),
+        F.min(truth).alias("bool_min"),
+        F.max(truth).alias("bool_max"),
+    )
+
+
 def profile_table(
     df: DataFrame, dataset_name: str, distinct: str | None = "exact", rsd: float = 0.01, group_col: str | None = None
 ) -> DataFrame:
     """One row per column of ``df`` (see ``PROFILE_COLUMNS``).
 
     ``distinct`` is ``"exact"`` (count of distinct non-null values, text
-    compared exactly), ``"approx"`` (HyperLogLog++ estimate with relative
-    standard deviation ``rsd``, no extra shuffle) or ``None`` (skipped).
+    compared exactly; computed from the table's cells grouped by value),
+    ``"approx"`` (HyperLogLog++ estimate with relative standard deviation
+    ``rsd``) or ``None`` (skipped; one plain aggregate over the rows).
     Null tokens in text columns count as null. With ``group_col`` (no
     distinct counts), each group of rows is profiled as a table of its own
     and the group value leads each row.
     """
     fields = [f for f in df.schema.fields if f.name != group_col]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(fields):
-        aggs.extend(_column_aggregates(i, field, distinct, rsd))
-    if group_col is not None:
-        if distinct is not None:
-            raise ValueError("grouped profiles do not count distinct values")
-        one_row = df.groupBy(F.col(f"`{group_col}`").alias("__group")).agg(*aggs)
+    if distinct == "exact":
+        stats = _metadata(df, fields, dataset_name).join(_value_stats(df, fields), "ordinal", "left")
+        # An empty table has no cells: its counts are 0.
+        stats = stats.select(
+            "dataset_name",
+            "column_name",
+            "ordinal",
+            "stored_type",
+            "is_text",
+            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")],
+            "not_integer",
+            "not_decimal",
+            "not_boolean",
+            F.when(~F.col("is_text") & (F.col("stored_type") == "boolean"), F.col("bool_min"))
+            .otherwise(F.col("num_min"))
+            .alias("num_min"),
+            F.when(~F.col("is_text") & (F.col("stored_type") == "boolean"), F.col("bool_max"))
+            .otherwise(F.col("num_max"))
+            .alias("num_max"),
+            "bool_min",
+            "bool_max",
+        )
     else:
-        one_row = df.agg(*aggs)
-    cols = set(one_row.columns)
-    lead = [F.col("__group").alias(group_col)] if group_col is not None else []
-    stats = one_row.select(*lead, F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)])))
-    # Types are derived in a second projection over plain columns, which
-    # keeps every expression small however wide the table is.
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, field in enumerate(fields):
+            aggs.extend(_column_aggregates(i, field, distinct, rsd))
+        if group_col is not None:
+            if distinct is not None:
+                raise ValueError("grouped profiles do not count distinct values")
+            one_row = df.groupBy(F.col(f"`{group_col}`").alias("__group")).agg(*aggs)
+        else:
+            one_row = df.agg(*aggs)
+        cols = set(one_row.columns)
+        lead = [F.col("__group").alias(group_col)] if group_col is not None else []
+        stats = one_row.select(
+            *lead, F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)]))
+        )
+        if distinct == "approx":
+            counts = distinct_counts(df, exact=False, rsd=rsd)
+            stats = stats.join(counts, "ordinal", "left").withColumn(
+                "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0))
+            )
+        else:
+            stats = stats.withColumn("distinct_count", F.lit(None).cast("long"))
     inferred = (
         F.when(~F.col("is_text"), F.col("stored_type"))
         .when(F.col("row_count") - F.col("null_count") == 0, "double")
@@ -181,14 +265,6 @@ def profile_table(
         .when(F.col("not_boolean") == 0, "boolean")
         .otherwise("string")
     )
-    if distinct is not None:
-        counts = distinct_counts(df, exact=distinct == "exact", rsd=rsd)
-        # A column whose values are all null has no cell, hence count 0.
-        stats = stats.join(counts, "ordinal", "left").withColumn(
-            "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0))
-        )
-    else:
-        stats = stats.withColumn("distinct_count", F.lit(None).cast("long"))
     typed = stats.withColumn("inferred_type", inferred)
     t = F.col("inferred_type")
     numeric_text = F.col("is_text") & t.isin("bigint", "double")

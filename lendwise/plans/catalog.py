@@ -11,7 +11,7 @@ from lendwise.operators.profiling import profile_tables
 from lendwise.operators.rules import RULE_COLUMNS, learn_rules, merge_rules, rules_as_json
 from lendwise.plans.cleaning import DECIMAL_TEXT_SQL, untoken_sql
 from lendwise.plans.common import raw_tables
-from lendwise.session import new_folder
+from lendwise.session import new_folder, shared_root
 from lendwise.sources.sinks import write_parquet
 from lendwise.sources.tables import RAW_DATASETS, read_table, table_path
 
@@ -74,8 +74,13 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_catalog(spark: SparkSession, raw: dict, datasets: DataFrame, columns: DataFrame, paths: dict):
-    """(datasets, columns, profile) after profiling ``raw`` and upserting."""
-    profile = profile_tables(raw)
+    """(datasets, columns, profile) after profiling ``raw`` and upserting.
+
+    The profile feeds several outputs, so it is checkpointed once into the
+    shared checkpoint folder instead of being recomputed for each.
+    """
+    shared_root(spark)
+    profile = profile_tables(raw).checkpoint()
     new_datasets = cat.register_datasets(spark, datasets, paths)
     new_columns = cat.upsert_columns(columns, cat.observed_columns(profile, new_datasets))
     return new_datasets, new_columns, profile

@@ -41,8 +41,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Datasets that grow with the business; the others are small lookups and
+# catalog tables whose single split is right as it is.
+GROWING = ("customers", "loan_data", "loan_with_region")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(folder, name)))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in GROWING else df
 
 
 def read_tables(spark: SparkSession, folder: str, names=RAW_DATASETS) -> dict[str, DataFrame]:
