@@ -17,14 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Character classes of what may stand unescaped inside a bytes literal:
-# ASCII except NUL, line breaks, the backslash and the closing quote.
-_PLAIN_IN_SINGLE = r"[\x01-\x09\x0b\x0c\x0e-\x26\x28-\x5b\x5d-\x7f]"
-_PLAIN_IN_DOUBLE = r"[\x01-\x09\x0b\x0c\x0e-\x21\x23-\x5b\x5d-\x7f]"
-_NOT_PLAIN_IN_SINGLE = r"[^\x01-\x09\x0b\x0c\x0e-\x26\x28-\x5b\x5d-\x7f]"
-_NOT_PLAIN_IN_DOUBLE = r"[^\x01-\x09\x0b\x0c\x0e-\x21\x23-\x5b\x5d-\x7f]"
-# A well-formed escape: \xHH, or a backslash and any ASCII character but x.
-_ESCAPE = r"\\(?:x[0-9A-Fa-f]{2}|[\x01-\x77\x79-\x7f])"
+# A whole single- or double-quoted bytes literal: ASCII other than NUL,
+# line breaks, the backslash and the closing quote, or an escape (\xHH, or
+# a backslash and any ASCII character but x). The possessive loop runs
+# without backtracking, so long values cost linear time and no stack.
+_SINGLE_LITERAL = r"^b'(?:[\x01-\x09\x0b\x0c\x0e-\x26\x28-\x5b\x5d-\x7f]|\\x[0-9A-Fa-f]{2}|\\[\x01-\x77\x79-\x7f])*+'\z"
+_DOUBLE_LITERAL = r'^b"(?:[\x01-\x09\x0b\x0c\x0e-\x21\x23-\x5b\x5d-\x7f]|\\x[0-9A-Fa-f]{2}|\\[\x01-\x77\x79-\x7f])*+"\z'
 # Tokens of a literal's body: hex escape, octal escape, one-byte named
 # escape (including a backslash-newline continuation), or one character.
 _TOKEN = r"(?s)\\x[0-9A-Fa-f]{2}|\\[0-7]{1,3}|\\[\\'\"abfnrtv\n]|."
@@ -43,11 +41,7 @@ def _body(c: Column) -> Column:
 def is_bytes_literal(c: Column) -> Column:
     """True when the text is ``b`` followed by a valid single- or
     double-quoted Python bytes literal; false otherwise (also for null)."""
-    body = _body(c)
-    rest = F.regexp_replace(body, _ESCAPE, "")
-    single = c.startswith("b'") & c.endswith("'") & ~rest.rlike(_NOT_PLAIN_IN_SINGLE)
-    double = c.startswith('b"') & c.endswith('"') & ~rest.rlike(_NOT_PLAIN_IN_DOUBLE)
-    return F.coalesce((F.length(c) >= 3) & (single | double), F.lit(False))
+    return F.coalesce(c.rlike(_SINGLE_LITERAL) | c.rlike(_DOUBLE_LITERAL), F.lit(False))
 
 
 def _decode_token(t: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The six raw datasets the jobs catalogue, validate and clean.
 RAW_DATASETS = (
@@ -30,25 +31,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a table whose scan yields fewer splits than the cluster has
-    cores (a file of one row group is read by one task) evenly over all of
-    them. Large inputs already have many splits and pass through untouched;
-    filters and column pruning still reach the scan below the spread."""
+    cores (a file of one row group is read by one task) over all of them.
+
+    Hashing on ``key`` needs no sort, unlike a round-robin spread, and stays
+    deterministic if a task is retried. Large inputs already have many
+    splits and pass through untouched; filters and column pruning still
+    reach the scan below the spread."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(key)) if key else df.repartition(cores)
 
 
 # Datasets that grow with the business; the others are small lookups and
 # catalog tables whose single split is right as it is.
-GROWING = ("customers", "loan_data", "loan_with_region")
+# Each with the column its rows are spread by.
+GROWING = {"customers": "customer_id", "loan_data": "loan_id", "loan_with_region": "loan_id"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if name in GROWING else df
+    return spread(df, GROWING[name]) if name in GROWING else df
 
 
 def read_tables(spark: SparkSession, folder: str, names=RAW_DATASETS) -> dict[str, DataFrame]:

@@ -51,9 +51,13 @@ def test_segment_mart_prunes_and_pushes_down(spark, data_dir):
     assert plan.index("HashAggregate") < plan.index("Join")
 
 
-def test_latest_version_limits_before_the_shuffle(spark, data_dir):
-    plan = _plan(cleaning.latest_loans(spark, f"{data_dir}/sf0.001"))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+def test_latest_version_shuffles_loans_at_most_once(spark, data_dir):
+    plan = _plan(cleaning.latest_loans(spark, f"{data_dir}/sf0.001"), "simple")
+    assert "WindowGroupLimit" in plan
+    # Either the rows arrive partitioned by loan_id already, or the window
+    # limits them within each partition before its one shuffle.
+    assert plan.count("Exchange hashpartitioning(loan_id") <= 1
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(loan_id")
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
