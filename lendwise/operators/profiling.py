@@ -28,6 +28,8 @@ from lendwise.functions.numbers import (
     parse_decimal,
     parse_integer,
 )
+from lendwise.functions.sqltext import quote_name, quote_text
+from lendwise.functions.sqltext import without_token as sqltext_without_token
 from lendwise.functions.tokens import without_token
 
 # Portable catalog names of Spark type names; anything else is TEXT.
@@ -39,6 +41,8 @@ CATALOG_TYPE_NAMES = {
     "boolean": "BOOLEAN",
     "timestamp": "TIMESTAMP",
 }
+_TRUE_SQL = ", ".join(quote_text(t) for t in TRUE_TEXTS)
+_FALSE_SQL = ", ".join(quote_text(t) for t in FALSE_TEXTS)
 NUMERIC_INFERRED = ("bigint", "int", "double", "boolean")
 NUMERIC_STORED = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean")
 
@@ -70,33 +74,41 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _column_aggregates(i: int, field, distinct: str | None, rsd: float) -> list[Column]:
-    c = _q(field.name)
+def _column_aggregates(i: int, field) -> list[str]:
+    """SQL text of the per-column aggregates over the projected cell ``__v<i>``."""
+    v = f"__v{i}"
     dt = field.dataType
     if isinstance(dt, StringType):
-        v = without_token(c)
-        present = v.isNotNull()
-        aggs = [
-            F.count_if(v.isNull()).alias(f"n{i}"),
-            F.count_if(present & ~v.rlike(INTEGER_TEXT)).alias(f"ni{i}"),
-            F.count_if(present & ~v.rlike(DECIMAL_TEXT)).alias(f"nd{i}"),
-            F.count_if(present & ~v.isin(*(TRUE_TEXTS + FALSE_TEXTS))).alias(f"nb{i}"),
-            F.min(parse_decimal(v)).alias(f"lo{i}"),
-            F.max(parse_decimal(v)).alias(f"hi{i}"),
-            F.min(parse_boolean(v).cast("double")).alias(f"blo{i}"),
-            F.max(parse_boolean(v).cast("double")).alias(f"bhi{i}"),
+        truth = f"CASE WHEN {v} IN ({_TRUE_SQL}) THEN 1.0D WHEN {v} IN ({_FALSE_SQL}) THEN 0.0D END"
+        number = f"CASE WHEN {v} RLIKE {quote_text(DECIMAL_TEXT)} THEN try_cast({v} AS DOUBLE) END"
+        return [
+            f"count_if({v} IS NULL) AS n{i}",
+            f"count_if({v} IS NOT NULL AND NOT {v} RLIKE {quote_text(INTEGER_TEXT)}) AS ni{i}",
+            f"count_if({v} IS NOT NULL AND NOT {v} RLIKE {quote_text(DECIMAL_TEXT)}) AS nd{i}",
+            f"count_if({v} IS NOT NULL AND NOT {v} IN ({_TRUE_SQL}, {_FALSE_SQL})) AS nb{i}",
+            f"min({number}) AS lo{i}",
+            f"max({number}) AS hi{i}",
+            f"min({truth}) AS blo{i}",
+            f"max({truth}) AS bhi{i}",
         ]
-    elif isinstance(dt, (NumericType, BooleanType)):
-        v = c
-        aggs = [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.min(c.cast("double")).alias(f"lo{i}"),
-            F.max(c.cast("double")).alias(f"hi{i}"),
+    if isinstance(dt, (NumericType, BooleanType)):
+        return [
+            f"count_if({v} IS NULL) AS n{i}",
+            f"min(CAST({v} AS DOUBLE)) AS lo{i}",
+            f"max(CAST({v} AS DOUBLE)) AS hi{i}",
         ]
-    else:
-        v = c
-        aggs = [F.count_if(c.isNull()).alias(f"n{i}")]
-    return aggs
+    return [f"count_if({v} IS NULL) AS n{i}"]
+
+
+def _cells_projection(fields) -> list[str]:
+    """SQL text projecting each column to its cell ``__v<i>``: null tokens
+    of text columns become null."""
+    out = []
+    for i, f in enumerate(fields):
+        name = quote_name(f.name)
+        expr = sqltext_without_token(name) if isinstance(f.dataType, StringType) else name
+        out.append(f"{expr} AS __v{i}")
+    return out
 
 
 def _cell(field) -> Column:
@@ -121,44 +133,42 @@ def distinct_counts(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     return unpivoted.groupBy("ordinal").agg(F.approx_count_distinct("value", rsd).alias("distinct_count"))
 
 
-def _stat(one_row_cols: set[str], name: str, kind: str) -> Column:
-    return F.col(name) if name in one_row_cols else F.lit(None).cast(kind)
+def _column_stats(i: int, field, dataset_name: str, cols: set[str]) -> str:
+    """SQL text of a struct of raw facts about one column."""
 
+    def stat(name: str, kind: str) -> str:
+        return name if name in cols else f"CAST(NULL AS {kind})"
 
-def _column_stats(i: int, field, dataset_name: str, cols: set[str]) -> Column:
-    """Raw facts about one column, as a struct of plain references."""
     dt = field.dataType
-    return F.struct(
-        F.lit(dataset_name).alias("dataset_name"),
-        F.lit(field.name).alias("column_name"),
-        F.lit(i + 1).alias("ordinal"),
-        F.lit(dt.simpleString()).alias("stored_type"),
-        F.lit(isinstance(dt, StringType)).alias("is_text"),
-        F.col("rows").alias("row_count"),
-        F.col(f"n{i}").alias("null_count"),
-        _stat(cols, f"ni{i}", "long").alias("not_integer"),
-        _stat(cols, f"nd{i}", "long").alias("not_decimal"),
-        _stat(cols, f"nb{i}", "long").alias("not_boolean"),
-        _stat(cols, f"lo{i}", "double").alias("num_min"),
-        _stat(cols, f"hi{i}", "double").alias("num_max"),
-        _stat(cols, f"blo{i}", "double").alias("bool_min"),
-        _stat(cols, f"bhi{i}", "double").alias("bool_max"),
+    return (
+        "named_struct("
+        f"'dataset_name', {quote_text(dataset_name)}, "
+        f"'column_name', {quote_text(field.name)}, "
+        f"'ordinal', {i + 1}, "
+        f"'stored_type', {quote_text(dt.simpleString())}, "
+        f"'is_text', {'true' if isinstance(dt, StringType) else 'false'}, "
+        "'row_count', rows, "
+        f"'null_count', n{i}, "
+        f"'not_integer', {stat(f'ni{i}', 'BIGINT')}, "
+        f"'not_decimal', {stat(f'nd{i}', 'BIGINT')}, "
+        f"'not_boolean', {stat(f'nb{i}', 'BIGINT')}, "
+        f"'num_min', {stat(f'lo{i}', 'DOUBLE')}, "
+        f"'num_max', {stat(f'hi{i}', 'DOUBLE')}, "
+        f"'bool_min', {stat(f'blo{i}', 'DOUBLE')}, "
+        f"'bool_max', {stat(f'bhi{i}', 'DOUBLE')})"
     )
 
 
 def _metadata(df: DataFrame, fields, dataset_name: str) -> DataFrame:
     """One row per column: ordinal, name, stored type, whether it is text."""
-    rows = [
-        F.struct(
-            F.lit(dataset_name).alias("dataset_name"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("ordinal"),
-            F.lit(f.dataType.simpleString()).alias("stored_type"),
-            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-        )
+    rows = ", ".join(
+        "named_struct("
+        f"'dataset_name', {quote_text(dataset_name)}, 'column_name', {quote_text(f.name)}, 'ordinal', {i + 1}, "
+        f"'stored_type', {quote_text(f.dataType.simpleString())}, "
+        f"'is_text', {'true' if isinstance(f.dataType, StringType) else 'false'})"
         for i, f in enumerate(fields)
-    ]
-    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    )
+    return df.sparkSession.range(1).selectExpr(f"inline(array({rows}))")
 
 
 def _value_stats(df: DataFrame, fields) -> DataFrame:
@@ -236,20 +246,21 @@ def profile_table(
             "bool_max",
         )
     else:
-        aggs = [F.count(F.lit(1)).alias("rows")]
+        aggs = ["count(1) AS rows"]
         for i, field in enumerate(fields):
-            aggs.extend(_column_aggregates(i, field, distinct, rsd))
+            aggs.extend(_column_aggregates(i, field))
+        lead_cols = [quote_name(group_col) + " AS __group"] if group_col is not None else []
+        cells = df.selectExpr(*lead_cols, *_cells_projection(fields))
         if group_col is not None:
             if distinct is not None:
                 raise ValueError("grouped profiles do not count distinct values")
-            one_row = df.groupBy(F.col(f"`{group_col}`").alias("__group")).agg(*aggs)
+            one_row = cells.groupBy("__group").agg(*[F.expr(a) for a in aggs])
         else:
-            one_row = df.agg(*aggs)
+            one_row = cells.selectExpr(*aggs)
         cols = set(one_row.columns)
-        lead = [F.col("__group").alias(group_col)] if group_col is not None else []
-        stats = one_row.select(
-            *lead, F.inline(F.array(*[_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields)]))
-        )
+        lead = [f"__group AS {quote_name(group_col)}"] if group_col is not None else []
+        structs = ", ".join(_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields))
+        stats = one_row.selectExpr(*lead, f"inline(array({structs}))")
         if distinct == "approx":
             counts = distinct_counts(df, exact=False, rsd=rsd)
             stats = stats.join(counts, "ordinal", "left").withColumn(

@@ -115,28 +115,30 @@ def _error(rule: Rule, df: DataFrame, types: dict[str, str]) -> str | None:
     return None
 
 
-def validate_table(
+@dataclass
+class _Parts:
+    """The pieces of one table's validation, keyed by a rule index that is
+    unique across all tables being validated."""
+
+    results: DataFrame
+    unique_cells: DataFrame | None
+    offenders: DataFrame | None
+
+
+def _table_parts(
     df: DataFrame,
     dataset_name: str,
-    rules: list[Rule],
+    indexed: list[tuple[int, Rule]],
     types: dict[str, str],
-    group_cols: tuple[str, ...] = (),
-) -> DataFrame:
-    """Results of ``rules`` on ``df``, one row per rule (per group).
-
-    ``types`` are the inferred column types of ``df`` (see
-    :func:`lendwise.operators.profiling.infer_types_on_driver`); text columns
-    are compared in that type, booleans as 0 and 1.
-    """
-    group_cols = tuple(group_cols)
-    rules = [r for r in rules if r.dataset_name == dataset_name]
+    group_cols: tuple[str, ...],
+) -> _Parts:
     groups = [F.col(f"`{g}`") for g in group_cols]
-    errors = [_error(r, df, types) for r in rules]
+    errors = {i: _error(r, df, types) for i, r in indexed}
 
     values: dict[str, Column] = {}
     nums: dict[str, Column] = {}
-    for r, err in zip(rules, errors):
-        if err is None and r.column_name not in values:
+    for i, r in indexed:
+        if errors[i] is None and r.column_name not in values:
             kind = types.get(r.column_name, "string")
             v = _typed(df, r.column_name, kind)
             values[r.column_name] = v
@@ -145,8 +147,8 @@ def validate_table(
     aggs = [F.count(F.lit(1)).alias("elements")]
     offenders = []
     unique_ix = []
-    for i, (r, err) in enumerate(zip(rules, errors)):
-        if err is not None:
+    for i, r in indexed:
+        if errors[i] is not None:
             continue
         v = values[r.column_name]
         aggs.append(F.count_if(v.isNull()).alias(f"m{i}"))
@@ -173,68 +175,84 @@ def validate_table(
             unique_ix.append(i)
 
     main = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
-
     per_rule = []
-    for i, (r, err) in enumerate(zip(rules, errors)):
-        ok = err is None
+    for i, r in indexed:
+        ok = errors[i] is None
         per_rule.append(
             F.struct(
                 F.lit(i).alias("i"),
+                F.lit(dataset_name).alias("dataset_name"),
                 F.lit(r.column_name).alias("column_name"),
                 F.lit(r.rule).alias("rule"),
                 (F.col("elements") if ok else F.lit(None).cast("long")).alias("element_count"),
                 (F.col(f"m{i}") if ok else F.lit(None).cast("long")).alias("missing_count"),
                 (F.col(f"u{i}") if ok else F.lit(None).cast("long")).alias("unexpected_count"),
-                F.lit(err).cast("string").alias("error"),
+                F.lit(errors[i]).cast("string").alias("error"),
+                F.lit(ok and r.rule == UNIQUE).alias("counts_duplicates"),
             )
         )
-    if not per_rule:
-        return df.sparkSession.createDataFrame([], _result_schema(df, group_cols))
-    result = main.select(*group_cols, F.inline(F.array(*per_rule)))
+    results = main.select(*group_cols, F.inline(F.array(*per_rule)))
 
-    keys = [*group_cols, "i"]
-    dup_values = None
+    unique_cells = None
     if unique_ix:
-        stacked = df.select(
+        unique_cells = df.select(
             *groups,
             F.inline(
                 F.array(
                     *[
                         F.struct(
                             F.lit(i).alias("i"),
-                            values[rules[i].column_name].cast("string").alias("text"),
-                            nums[rules[i].column_name].alias("num"),
+                            values[rule.column_name].cast("string").alias("text"),
+                            nums[rule.column_name].alias("num"),
                         )
-                        for i in unique_ix
+                        for i, rule in indexed
+                        if i in unique_ix
                     ]
                 )
             ),
         ).where(F.col("text").isNotNull())
+    bad_rows = None
+    if offenders:
+        bad_rows = df.select(*groups, F.inline(F.filter(F.array(*offenders), lambda x: x.isNotNull()))).select(
+            *group_cols, "i", "num", "text"
+        )
+    return _Parts(results, unique_cells, bad_rows)
+
+
+def _union(frames):
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _assemble(parts: list[_Parts], group_cols: tuple[str, ...]) -> DataFrame:
+    """Results of all tables, with duplicate counts and samples computed in
+    one shared pipeline for every table's rules."""
+    keys = [*group_cols, "i"]
+    result = _union([p.results for p in parts])
+    unique_cells = _union([p.unique_cells for p in parts])
+    dup_values = None
+    if unique_cells is not None:
         dup_values = (
-            stacked.groupBy(*group_cols, "i", "text", "num").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+            unique_cells.groupBy(*group_cols, "i", "text", "num")
+            .agg(F.count(F.lit(1)).alias("c"))
+            .where(F.col("c") > 1)
         )
         dup_counts = dup_values.groupBy(*keys).agg(F.sum("c").alias("dup_rows"))
         result = result.join(dup_counts, keys, "left").withColumn(
             "unexpected_count",
-            F.when(
-                F.col("i").isin(*unique_ix) & F.col("error").isNull(),
-                F.coalesce(F.col("dup_rows"), F.lit(0)),
-            ).otherwise(F.col("unexpected_count")),
-        ).drop("dup_rows")
-
-    sample_parts = []
-    if offenders:
-        sample_parts.append(
-            df.select(*groups, F.inline(F.filter(F.array(*offenders), lambda x: x.isNotNull()))).select(
-                *group_cols, "i", "num", "text"
-            )
+            F.when(F.col("counts_duplicates"), F.coalesce(F.col("dup_rows"), F.lit(0))).otherwise(
+                F.col("unexpected_count")
+            ),
         )
-    if dup_values is not None:
-        sample_parts.append(dup_values.select(*group_cols, "i", "num", "text"))
-    if sample_parts:
-        offending = sample_parts[0]
-        for p in sample_parts[1:]:
-            offending = offending.unionByName(p)
+    offending = _union(
+        [p.offenders for p in parts] + ([dup_values.select(*group_cols, "i", "num", "text")] if dup_values is not None else [])
+    )
+    if offending is not None:
         window = Window.partitionBy(*keys).orderBy(F.col("num").asc_nulls_first(), F.col("text").asc())
         smallest = (
             offending.distinct()
@@ -253,7 +271,7 @@ def validate_table(
     )
     return result.select(
         *group_cols,
-        F.lit(dataset_name).alias("dataset_name"),
+        "dataset_name",
         "column_name",
         "rule",
         (F.col("error").isNull() & (F.col("unexpected_count") == 0)).alias("success"),
@@ -266,6 +284,25 @@ def validate_table(
     )
 
 
+def validate_table(
+    df: DataFrame,
+    dataset_name: str,
+    rules: list[Rule],
+    types: dict[str, str],
+    group_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Results of ``rules`` on ``df``, one row per rule (per group).
+
+    ``types`` are the inferred column types of ``df`` (see
+    :func:`lendwise.operators.profiling.infer_types_on_driver`); text columns
+    are compared in that type, booleans as 0 and 1.
+    """
+    indexed = [(i, r) for i, r in enumerate(rules) if r.dataset_name == dataset_name]
+    if not indexed:
+        return df.sparkSession.createDataFrame([], _result_schema(df, tuple(group_cols)))
+    return _assemble([_table_parts(df, dataset_name, indexed, types, tuple(group_cols))], tuple(group_cols))
+
+
 def _result_schema(df: DataFrame, group_cols):
     from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
@@ -291,19 +328,18 @@ def validate_tables(
     types: dict[str, dict[str, str]],
     group_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Results for every rule whose dataset is among ``tables``."""
+    """Results for every rule whose dataset is among ``tables``: one scan
+    per table, then one shared pipeline for duplicates and samples."""
+    indexed = list(enumerate(rules))
     parts = [
-        validate_table(df, name, rules, types[name], group_cols)
+        _table_parts(df, name, [(i, r) for i, r in indexed if r.dataset_name == name], types[name], tuple(group_cols))
         for name, df in tables.items()
         if any(r.dataset_name == name for r in rules)
     ]
     if not parts:
         any_df = next(iter(tables.values()))
-        return any_df.sparkSession.createDataFrame([], _result_schema(any_df, group_cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return any_df.sparkSession.createDataFrame([], _result_schema(any_df, tuple(group_cols)))
+    return _assemble(parts, tuple(group_cols))
 
 
 def summarize(results: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
