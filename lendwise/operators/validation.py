@@ -35,9 +35,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql.types import StringType
 
+from lendwise.functions.numbers import DECIMAL_TEXT, FALSE_TEXTS, INTEGER_TEXT, TRUE_TEXTS, ratio
 from lendwise.functions.patterns import to_java_regex
-from lendwise.functions.tokens import without_token
-from lendwise.functions.numbers import parse_boolean, parse_decimal, parse_integer, ratio
+from lendwise.functions.sqltext import quote_name, quote_text
+from lendwise.functions.sqltext import without_token as sql_without_token
 
 RULE_PREFIX = "expect_column_values_to_"
 NOT_NULL = RULE_PREFIX + "not_be_null"
@@ -82,20 +83,6 @@ def collect_rules(rules: DataFrame, dataset_names=None) -> list[Rule]:
     return sorted(out, key=lambda x: (x.dataset_name, x.column_name, RULE_ORDER.get(x.rule, 9), x.rule))
 
 
-def _typed(df: DataFrame, name: str, kind: str) -> Column:
-    c = F.col(f"`{name}`")
-    if not isinstance(df.schema[name].dataType, StringType):
-        return c
-    v = without_token(c)
-    if kind == "bigint":
-        return parse_integer(v)
-    if kind == "double":
-        return parse_decimal(v)
-    if kind == "boolean":
-        return parse_boolean(v)
-    return v
-
-
 def _error(rule: Rule, df: DataFrame, types: dict[str, str]) -> str | None:
     if rule.column_name not in df.columns:
         return f"column {rule.column_name} does not exist in {rule.dataset_name}"
@@ -125,6 +112,27 @@ class _Parts:
     offenders: DataFrame | None
 
 
+def _typed_sql(df: DataFrame, name: str, kind: str) -> str:
+    """SQL text of a column's value in its inferred type."""
+    c = quote_name(name)
+    if not isinstance(df.schema[name].dataType, StringType):
+        return c
+    v = sql_without_token(c)
+    if kind == "bigint":
+        return f"CASE WHEN {v} RLIKE {quote_text(INTEGER_TEXT)} THEN try_cast({v} AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN {v} RLIKE {quote_text(DECIMAL_TEXT)} THEN try_cast({v} AS DOUBLE) END"
+    if kind == "boolean":
+        trues = ", ".join(quote_text(t) for t in TRUE_TEXTS)
+        falses = ", ".join(quote_text(t) for t in FALSE_TEXTS)
+        return f"CASE WHEN {v} IN ({trues}) THEN true WHEN {v} IN ({falses}) THEN false END"
+    return v
+
+
+def _double(x: float) -> str:
+    return f"CAST({quote_text(repr(float(x)))} AS DOUBLE)"
+
+
 def _table_parts(
     df: DataFrame,
     dataset_name: str,
@@ -132,90 +140,84 @@ def _table_parts(
     types: dict[str, str],
     group_cols: tuple[str, ...],
 ) -> _Parts:
-    groups = [F.col(f"`{g}`") for g in group_cols]
     errors = {i: _error(r, df, types) for i, r in indexed}
-
-    values: dict[str, Column] = {}
-    nums: dict[str, Column] = {}
+    # Each checked column is projected once to its typed value __t<k>; the
+    # rules then read those cells. Expressions are SQL text so that wide
+    # suites reach Spark in a few calls.
+    cell: dict[str, str] = {}
+    number: dict[str, str] = {}
+    projection = [f"{quote_name(g)} AS {quote_name(g)}" for g in group_cols]
     for i, r in indexed:
-        if errors[i] is None and r.column_name not in values:
+        if errors[i] is None and r.column_name not in cell:
+            k = len(cell)
             kind = types.get(r.column_name, "string")
-            v = _typed(df, r.column_name, kind)
-            values[r.column_name] = v
-            nums[r.column_name] = v.cast("double") if kind in NUMERIC_TYPES else F.lit(None).cast("double")
+            projection.append(f"{_typed_sql(df, r.column_name, kind)} AS __t{k}")
+            cell[r.column_name] = f"__t{k}"
+            number[r.column_name] = f"CAST(__t{k} AS DOUBLE)" if kind in NUMERIC_TYPES else "CAST(NULL AS DOUBLE)"
+    cells = df.selectExpr(*projection) if cell else df.selectExpr(*projection, "1 AS __one")
 
-    aggs = [F.count(F.lit(1)).alias("elements")]
+    aggs = ["count(1) AS elements"]
     offenders = []
     unique_ix = []
     for i, r in indexed:
         if errors[i] is not None:
             continue
-        v = values[r.column_name]
-        aggs.append(F.count_if(v.isNull()).alias(f"m{i}"))
+        v, num = cell[r.column_name], number[r.column_name]
+        aggs.append(f"count_if({v} IS NULL) AS m{i}")
         if r.rule == NOT_NULL:
-            aggs.append(F.count_if(v.isNull()).alias(f"u{i}"))
+            aggs.append(f"count_if({v} IS NULL) AS u{i}")
         elif r.rule == BETWEEN:
-            num = nums[r.column_name]
-            out = F.lit(False)
+            outside = []
             if r.min is not None:
-                out = out | (num < F.lit(float(r.min)))
+                outside.append(f"{num} < {_double(r.min)}")
             if r.max is not None:
-                out = out | (num > F.lit(float(r.max)))
-            bad = v.isNotNull() & out
-            aggs.append(F.count_if(bad).alias(f"u{i}"))
-            offenders.append(F.when(bad, F.struct(F.lit(i).alias("i"), num.alias("num"), v.cast("string").alias("text"))))
+                outside.append(f"{num} > {_double(r.max)}")
+            bad = f"{v} IS NOT NULL AND ({' OR '.join(outside)})"
+            aggs.append(f"count_if({bad}) AS u{i}")
+            offenders.append(f"CASE WHEN {bad} THEN named_struct('i', {i}, 'num', {num}, 'text', CAST({v} AS STRING)) END")
         elif r.rule == MATCH:
-            bad = v.isNotNull() & ~v.rlike(to_java_regex(r.regex))
-            aggs.append(F.count_if(bad).alias(f"u{i}"))
+            bad = f"{v} IS NOT NULL AND NOT {v} RLIKE {quote_text(to_java_regex(r.regex))}"
+            aggs.append(f"count_if({bad}) AS u{i}")
             offenders.append(
-                F.when(bad, F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("num"), v.alias("text")))
+                f"CASE WHEN {bad} THEN named_struct('i', {i}, 'num', CAST(NULL AS DOUBLE), 'text', {v}) END"
             )
         else:
-            aggs.append(F.lit(None).cast("long").alias(f"u{i}"))
+            aggs.append(f"CAST(NULL AS BIGINT) AS u{i}")
             unique_ix.append(i)
 
-    main = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
+    if group_cols:
+        main = cells.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
+    else:
+        main = cells.selectExpr(*aggs)
     per_rule = []
     for i, r in indexed:
         ok = errors[i] is None
         per_rule.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.lit(dataset_name).alias("dataset_name"),
-                F.lit(r.column_name).alias("column_name"),
-                F.lit(r.rule).alias("rule"),
-                (F.col("elements") if ok else F.lit(None).cast("long")).alias("element_count"),
-                (F.col(f"m{i}") if ok else F.lit(None).cast("long")).alias("missing_count"),
-                (F.col(f"u{i}") if ok else F.lit(None).cast("long")).alias("unexpected_count"),
-                F.lit(errors[i]).cast("string").alias("error"),
-                F.lit(ok and r.rule == UNIQUE).alias("counts_duplicates"),
-            )
+            "named_struct("
+            f"'i', {i}, 'dataset_name', {quote_text(dataset_name)}, 'column_name', {quote_text(r.column_name)}, "
+            f"'rule', {quote_text(r.rule)}, "
+            f"'element_count', {'elements' if ok else 'CAST(NULL AS BIGINT)'}, "
+            f"'missing_count', {f'm{i}' if ok else 'CAST(NULL AS BIGINT)'}, "
+            f"'unexpected_count', {f'u{i}' if ok else 'CAST(NULL AS BIGINT)'}, "
+            f"'error', {quote_text(errors[i]) if errors[i] is not None else 'CAST(NULL AS STRING)'}, "
+            f"'counts_duplicates', {'true' if ok and r.rule == UNIQUE else 'false'})"
         )
-    results = main.select(*group_cols, F.inline(F.array(*per_rule)))
+    lead = [quote_name(g) for g in group_cols]
+    results = main.selectExpr(*lead, f"inline(array({', '.join(per_rule)}))")
 
     unique_cells = None
     if unique_ix:
-        unique_cells = df.select(
-            *groups,
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("i"),
-                            values[rule.column_name].cast("string").alias("text"),
-                            nums[rule.column_name].alias("num"),
-                        )
-                        for i, rule in indexed
-                        if i in unique_ix
-                    ]
-                )
-            ),
-        ).where(F.col("text").isNotNull())
+        structs = ", ".join(
+            f"named_struct('i', {i}, 'text', CAST({cell[r.column_name]} AS STRING), 'num', {number[r.column_name]})"
+            for i, r in indexed
+            if i in unique_ix
+        )
+        unique_cells = cells.selectExpr(*lead, f"inline(array({structs}))").where(F.col("text").isNotNull())
     bad_rows = None
     if offenders:
-        bad_rows = df.select(*groups, F.inline(F.filter(F.array(*offenders), lambda x: x.isNotNull()))).select(
-            *group_cols, "i", "num", "text"
-        )
+        bad_rows = cells.selectExpr(
+            *lead, f"inline(filter(array({', '.join(offenders)}), x -> x IS NOT NULL))"
+        ).select(*group_cols, "i", "num", "text")
     return _Parts(results, unique_cells, bad_rows)
 
 
