@@ -111,6 +111,13 @@ def dataset_columns(datasets: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def dataset_rules(datasets: DataFrame, columns: DataFrame, dataset_name: str) -> DataFrame:
+    """column_name, validation_rules of one registered dataset."""
+    return dataset_columns(datasets, columns).where(F.col("dataset_name") == dataset_name).select(
+        "column_name", "validation_rules"
+    )
+
+
 def schema_drift(current: DataFrame, datasets: DataFrame, columns: DataFrame, names) -> DataFrame:
     """Compare current columns and types with the catalog.
 

@@ -159,6 +159,13 @@ def clean_lookup(raw: DataFrame) -> DataFrame:
     return null_token_cells(normalize_column_names(raw))
 
 
+def label_unknown(df: DataFrame, columns=("interest_rate", "loan_term")) -> DataFrame:
+    """A display projection: the given columns as text, ``Unknown`` where
+    null. The numeric columns themselves stay nullable doubles."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)) for c in present})
+
+
 CLEANERS = {
     "customers": clean_customers,
     "loan_data": clean_loans,

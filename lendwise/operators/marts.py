@@ -47,15 +47,19 @@ def classify_loans(loans: DataFrame) -> DataFrame:
     )
 
 
-def loans_with_customers(loans: DataFrame, customers: DataFrame) -> DataFrame:
+def loans_with_customers(loans: DataFrame, customers: DataFrame, match_null_keys: bool = False) -> DataFrame:
     """Every loan row with its borrower's attributes (left join on the
     cleaned id). A loan matching k borrower rows appears k times; a null id
-    matches nothing. A hot borrower is split by adaptive skew-join handling.
+    matches nothing unless ``match_null_keys``, in which case null ids match
+    each other. A hot borrower is split by adaptive skew-join handling.
     """
-    attrs = customers.where(F.col("customer_id").isNotNull())
-    return loans.join(attrs, on="customer_id", how="left").select(
-        *loans.columns, *[c for c in customers.columns if c != "customer_id"]
-    )
+    others = [c for c in customers.columns if c != "customer_id"]
+    if not match_null_keys:
+        attrs = customers.where(F.col("customer_id").isNotNull())
+        return loans.join(attrs, on="customer_id", how="left").select(*loans.columns, *others)
+    right = customers.withColumnRenamed("customer_id", "__borrower")
+    joined = loans.join(right, F.col("customer_id").eqNullSafe(F.col("__borrower")), "left")
+    return joined.select(*loans.columns, *others)
 
 
 def _borrower_segments(customers: DataFrame, keys: list[str]) -> DataFrame:

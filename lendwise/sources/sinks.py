@@ -16,6 +16,12 @@ def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
 
 
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Publish ``df`` as database table ``table``, replacing it wholly. The
+    write runs in parallel, one connection per partition."""
+    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

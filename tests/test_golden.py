@@ -119,3 +119,19 @@ def test_normalized_names(spark):
     clash = spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int")
     with pytest.raises(ValueError):
         normalize_column_names(clash)
+
+
+def test_unknown_labels_are_display_only(cleaned):
+    from lendwise.operators.cleaning import label_unknown
+
+    shown = {r["loan_id"]: r for r in label_unknown(cleaned["loan_data"]).collect()}
+    assert shown[5]["interest_rate"] == "Unknown" and shown[1]["interest_rate"] == "0.125"
+    assert dict(cleaned["loan_data"].dtypes)["interest_rate"] == "double"
+
+
+def test_null_keys_match_only_when_asked(spark):
+    loans = spark.createDataFrame([(1, None), (2, "A")], "loan_id long, customer_id string")
+    customers = spark.createDataFrame([(None, "x"), ("A", "y")], "customer_id string, home_ownership string")
+    plain = {r["loan_id"]: r["home_ownership"] for r in marts.loans_with_customers(loans, customers).collect()}
+    nulls = {r["loan_id"]: r["home_ownership"] for r in marts.loans_with_customers(loans, customers, True).collect()}
+    assert plain == {1: None, 2: "y"} and nulls == {1: "x", 2: "y"}

@@ -134,3 +134,12 @@ def test_register_and_upsert(spark):
         (3, "gone"): (3, "gone", "TEXT", False, False, "[2]"),
         (9, "y"): (9, "y", "VARCHAR", True, False, None),
     }
+
+
+def test_dataset_rules_lookup(spark):
+    datasets = spark.createDataFrame([(1, "a", "p"), (2, "b", "q")], "dataset_id long, dataset_name string, path string")
+    columns = spark.createDataFrame(
+        [(1, "x", "FLOAT", True, False, "[]"), (2, "y", "TEXT", False, True, "[1]"), (9, "z", "TEXT", False, True, "[2]")],
+        "dataset_id long, column_name string, data_type string, nullable boolean, uniqueness boolean, validation_rules string",
+    )
+    assert [tuple(r) for r in cat.dataset_rules(datasets, columns, "b").collect()] == [("y", "[1]")]
