@@ -70,24 +70,40 @@ def _borrower_segments(customers: DataFrame, keys: list[str]) -> DataFrame:
     return customers.where(cond).groupBy("customer_id", *keys).agg(F.count(F.lit(1)).alias("k"))
 
 
-def approval_rate_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Share of loans in good standing and mean amount per borrower segment.
+def borrower_partials(loans: DataFrame) -> DataFrame:
+    """Per borrower: loan rows, approved rows, high-risk rows, and the sums
+    and counts behind the mean amount and mean return.
 
-    Segments are (home_ownership, employment_length, verification_status);
-    rows without a borrower or with a null key drop out. The share divides by
-    all rows of the segment, whatever their status.
+    These are additive: the partials of two sets of loan rows, summed per
+    borrower, equal the partials of their union, so a stream can keep one
+    set per batch.
     """
-    per_borrower = (
+    ret = one_period_return(F.col("loan_amount"), F.col("interest_rate"))
+    status = F.col("loan_status")
+    return (
         loans.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.count_if(is_approved(F.col("loan_status"))).alias("approved"),
+            F.count_if(is_approved(status)).alias("approved"),
+            F.count_if(is_high_risk(status)).alias("high"),
             F.sum("loan_amount").alias("amount_sum"),
             F.count("loan_amount").alias("amount_n"),
+            F.sum(ret).alias("ret_sum"),
+            F.count(ret).alias("ret_n"),
         )
     )
-    joined = per_borrower.join(_borrower_segments(customers, APPROVAL_KEYS), "customer_id")
+
+
+def merge_borrower_partials(partials: DataFrame) -> DataFrame:
+    """Sum partials kept per batch into one row per borrower."""
+    return partials.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "approved", "high", "amount_sum", "amount_n", "ret_sum", "ret_n")]
+    )
+
+
+def approval_from_partials(partials: DataFrame, customers: DataFrame) -> DataFrame:
+    joined = partials.join(_borrower_segments(customers, APPROVAL_KEYS), "customer_id")
     k = F.col("k")
     return joined.groupBy(*APPROVAL_KEYS).agg(
         ratio(F.sum(F.col("approved") * k), F.sum(F.col("n") * k)).alias("approval_rate"),
@@ -95,21 +111,8 @@ def approval_rate_by_segment(loans: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def performance_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean one-period return and high-risk share per (home_ownership,
-    verification_status), over loans joined to their borrowers."""
-    ret = one_period_return(F.col("loan_amount"), F.col("interest_rate"))
-    per_borrower = (
-        loans.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_high_risk(F.col("loan_status"))).alias("high"),
-            F.sum(ret).alias("ret_sum"),
-            F.count(ret).alias("ret_n"),
-        )
-    )
-    joined = per_borrower.join(_borrower_segments(customers, PERFORMANCE_KEYS), "customer_id")
+def performance_from_partials(partials: DataFrame, customers: DataFrame) -> DataFrame:
+    joined = partials.join(_borrower_segments(customers, PERFORMANCE_KEYS), "customer_id")
     k = F.col("k")
     return joined.groupBy(*PERFORMANCE_KEYS).agg(
         ratio(F.sum(F.col("ret_sum") * k), F.sum(F.col("ret_n") * k)).alias("avg_return"),
@@ -117,20 +120,64 @@ def performance_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def regional_stats(loan_with_region: DataFrame, loans: DataFrame) -> DataFrame:
-    """Per region: total amount and the sums behind the mean rate and term.
+def approval_rate_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of loans in good standing and mean amount per borrower segment.
 
-    Each regional row takes rate and term from every loan row with its
-    loan id (k matches count k times, none counts once with nulls); the
-    amount is the regional row's own.
+    Segments are (home_ownership, employment_length, verification_status);
+    rows without a borrower or with a null key drop out. The share divides by
+    all rows of the segment, whatever their status.
     """
-    per_loan = loans.groupBy("loan_id").agg(
+    return approval_from_partials(borrower_partials(loans), customers)
+
+
+def performance_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean one-period return and high-risk share per (home_ownership,
+    verification_status), over loans joined to their borrowers."""
+    return performance_from_partials(borrower_partials(loans), customers)
+
+
+def loan_partials(loans: DataFrame) -> DataFrame:
+    """Per loan id: its rows and the sums and counts of rate and term
+    (additive, like :func:`borrower_partials`)."""
+    return loans.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("interest_rate").alias("rate_sum"),
         F.count("interest_rate").alias("rate_n"),
         F.sum("loan_term").alias("term_sum"),
         F.count("loan_term").alias("term_n"),
     )
+
+
+def merge_loan_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("loan_id").agg(
+        *[F.sum(c).alias(c) for c in ("k", "rate_sum", "rate_n", "term_sum", "term_n")]
+    )
+
+
+def purpose_year_counts(loans: DataFrame) -> DataFrame:
+    """Loan rows per (purpose, issue_year), both non-null (additive)."""
+    return (
+        loans.where(F.col("purpose").isNotNull() & F.col("issue_year").isNotNull())
+        .groupBy("purpose", "issue_year")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def merge_purpose_year_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("purpose", "issue_year").agg(F.sum("rows").alias("rows"))
+
+
+def regional_stats(loan_with_region: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per region: total amount and the sums behind the mean rate and term.
+
+    Each regional row takes rate and term from every loan row with its
+    loan id (k matches count k times, none counts once with nulls); the
+    amount is the regional row's own.
+    """
+    return regional_stats_from_partials(loan_with_region, loan_partials(loans))
+
+
+def regional_stats_from_partials(loan_with_region: DataFrame, per_loan: DataFrame) -> DataFrame:
     rows = loan_with_region.where(F.col("region").isNotNull()).select("loan_id", "loan_amount", "region")
     joined = rows.join(per_loan, "loan_id", "left")
     return joined.groupBy("region").agg(
@@ -192,11 +239,10 @@ def loan_purpose_trends(loans: DataFrame, purposes: DataFrame, yearly: DataFrame
     none does. Counting happens before the lookups are joined, so the joins
     see one row per group.
     """
-    counts = (
-        loans.where(F.col("purpose").isNotNull() & F.col("issue_year").isNotNull())
-        .groupBy("purpose", "issue_year")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return purpose_trends_from_counts(purpose_year_counts(loans), purposes, yearly)
+
+
+def purpose_trends_from_counts(counts: DataFrame, purposes: DataFrame, yearly: DataFrame) -> DataFrame:
     listed = purposes.where(F.col("purpose").isNotNull()).groupBy("purpose").agg(F.count(F.lit(1)).alias("m"))
     with_mult = counts.join(listed, "purpose", "left")
     totals = yearly.where(F.col("issue_year").isNotNull()).select("issue_year", "loan_count")
@@ -262,6 +308,23 @@ def purpose_trends_report(trends: DataFrame) -> DataFrame:
     return trends.orderBy("purpose", "issue_year")
 
 
+def marts_from_partials(
+    borrowers: DataFrame, per_loan: DataFrame, purpose_counts: DataFrame, lookups: dict[str, DataFrame], customers: DataFrame
+) -> dict[str, DataFrame]:
+    """The four published marts from merged partials (see
+    :func:`borrower_partials`, :func:`loan_partials`,
+    :func:`purpose_year_counts`)."""
+    regional = regional_stats_from_partials(lookups["loan_with_region"], per_loan).select("region", *_trend_columns())
+    return {
+        "approval_rate": approval_rate_report(approval_from_partials(borrowers, customers)),
+        "regional_loan_trends": regional_trends_report(regional),
+        "loan_purpose_trends": purpose_trends_report(
+            purpose_trends_from_counts(purpose_counts, lookups["loan_purposes"], lookups["loan_count_yearwise"])
+        ),
+        "performance_by_segment": performance_report(performance_from_partials(borrowers, customers)),
+    }
+
+
 def build_marts(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four published marts from the cleaned datasets (keyed by raw
     dataset name), in report form."""

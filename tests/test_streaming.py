@@ -88,6 +88,15 @@ def test_clean_and_marts_equal_batch(spark, scratch, landing_rows, customers):
     out, everything = _run(spark, scratch, landing_rows, customers, ("clean", "marts"))
     _same(arrivals.read_cleaned(spark, out), clean_loans(everything))
     _same(arrivals.read_mart(spark, out, "approval_rate_by_segment"), marts.approval_rate_by_segment(clean_loans(everything), customers))
+    lookups = {
+        "loan_with_region": spark.createDataFrame([(1, 1000.0, "West")], "loan_id bigint, loan_amount double, region string"),
+        "state_with_region": spark.createDataFrame([("S", "W1", "West")], "state string, sub_region string, region string"),
+        "loan_purposes": spark.createDataFrame([("car",)], "purpose string"),
+        "loan_count_yearwise": spark.createDataFrame([(2020.0, 10)], "issue_year double, loan_count bigint"),
+    }
+    batch = marts.build_marts({"loan_data": clean_loans(everything), "customers": customers, **lookups})
+    for name, mart in batch.items():
+        _same(arrivals.read_mart(spark, out, name), mart)
 
 
 def test_quarantine_and_kept_rows_cover_input(spark, scratch, landing_rows, customers):
