@@ -75,4 +75,7 @@ def assert_same_rows(spark_df, con, sql: str, ordered: bool = False):
 
         got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     for g, w in zip(got, want):
-        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+        if not all(_close(a, b) for a, b in zip(g, w)):
+            missing = [r for r in want if r not in got][:5]
+            extra = [r for r in got if r not in want][:5]
+            raise AssertionError(f"first difference {g} != {w}; only in Spark {extra}; only in SQL {missing}")
