@@ -59,7 +59,7 @@ def approx_frequent_borrowers(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.frequent_borrowers(cleaned(spark, folder, "loan_data"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB) over the raw tables, for the tests.
 
 
 FILE_ARRIVAL_SUMMARY_SQL = f"""

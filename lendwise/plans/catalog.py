@@ -146,7 +146,7 @@ def learn_and_store_rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, out, "quality_rules").select(*RULE_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests. The raw
+# Expected results stated in SQL (DuckDB) over the raw tables, for the tests. The raw
 # datasets' stored columns and Spark type names, in table order.
 RAW_SCHEMAS = {
     "customers": [

@@ -101,7 +101,7 @@ def write_validation_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB) over the raw tables, for the tests.
 
 CHECK_NOT_NULL_SQL = f"""
 SELECT count(*) AS element_count,

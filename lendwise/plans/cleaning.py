@@ -89,7 +89,7 @@ def clean_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB) over the raw tables, for the tests.
 
 NULL_TOKENS_SQL = (
     "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "

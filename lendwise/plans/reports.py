@@ -104,7 +104,7 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     return publish_marts_to(spark, clean_all(raw_tables(spark, folder)), new_folder(spark, "marts"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB) over the raw tables, for the tests.
 
 
 _APPROVED = "('Fully Paid', 'Current')"

@@ -1,4 +1,4 @@
-"""Each job's result equals its reference SQL run by DuckDB on the same
+"""Each job's result equals the SQL statement of its result, run by DuckDB on the same
 tables, on the small scale factor and on the table copy with odd rows."""
 
 import pytest
@@ -49,7 +49,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, job, sql, ordered):
+def test_job_matches_its_sql(spark, folder, name, job, sql, ordered):
     assert_same_rows(job(spark, folder), duck(folder), sql, ordered=ordered)
 
 
@@ -70,7 +70,7 @@ CATALOG_CASES = [
 ]
 
 
-def test_stored_rules_match_reference_sql_as_json(spark, folder):
+def test_stored_rules_match_their_sql_as_json(spark, folder):
     import json
 
     def parsed(rows):
@@ -82,5 +82,5 @@ def test_stored_rules_match_reference_sql_as_json(spark, folder):
 
 
 @pytest.mark.parametrize("name,job,sql", CATALOG_CASES, ids=[c[0] for c in CATALOG_CASES])
-def test_catalog_job_matches_reference_sql(spark, folder, name, job, sql):
+def test_catalog_job_matches_its_sql(spark, folder, name, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)
