@@ -143,3 +143,24 @@ def test_dataset_rules_lookup(spark):
         "dataset_id long, column_name string, data_type string, nullable boolean, uniqueness boolean, validation_rules string",
     )
     assert [tuple(r) for r in cat.dataset_rules(datasets, columns, "b").collect()] == [("y", "[1]")]
+
+
+def test_status_transitions_across_partitions(spark):
+    import datetime
+
+    from lendwise.operators.versions import status_transitions
+
+    # Made-up deliveries: one loan with many versions, so that it spans
+    # several range partitions, and a few small loans.
+    base = datetime.datetime(2021, 1, 1)
+    rows = [(1, ["A", "B", "C"][i % 3] if i % 7 else None, base + datetime.timedelta(hours=i), f"f{i:03d}") for i in range(60)]
+    rows += [(2, "A", base, "f000"), (2, "A", base, "f000"), (3, "B", base, "f000"), (3, "C", base, "f001")]
+    df = spark.createDataFrame(rows, "loan_id long, loan_status string, landed_at timestamp, source_file string")
+    want = {}
+    for loan in (1, 2, 3):
+        seq = sorted({r for r in rows if r[0] == loan}, key=lambda r: (r[2], r[3], r[1] or ""))
+        for a, b in zip(seq, seq[1:]):
+            want[(a[1], b[1])] = want.get((a[1], b[1]), 0) + 1
+    for parts in (1, 4, 13):
+        got = {(r[0], r[1]): r[2] for r in status_transitions(df, partitions=parts).collect()}
+        assert got == want, parts
