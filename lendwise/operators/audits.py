@@ -39,15 +39,18 @@ def customer_id_collisions(raw_customers: DataFrame, clean_customers_fn) -> Data
     tagged = raw_customers.withColumn("__raw_id", F.col("customer_id"))
     cleaned = clean_customers_fn(tagged).where(F.col("customer_id").isNotNull())
     others = [c for c in CUSTOMER_COLUMNS if c != "customer_id" and c in cleaned.columns]
-    aggs = [F.count(F.lit(1)).alias("row_count"), F.count_distinct("__raw_id").alias("raw_variants")]
-    differs = []
+    # Two steps, first per (id, raw spelling) and then per id, so an id held
+    # by very many rows spreads over many tasks; min, max and counts merge.
+    first = []
     for i, c in enumerate(others):
         col = F.col(c)
-        aggs += [
-            F.min(col).alias(f"lo{i}"),
-            F.max(col).alias(f"hi{i}"),
-            F.count(col).alias(f"n{i}"),
-        ]
+        first += [F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}"), F.count(col).alias(f"n{i}")]
+    per_spelling = cleaned.groupBy("customer_id", "__raw_id").agg(F.count(F.lit(1)).alias("rows"), *first)
+    second = [F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("raw_variants")]
+    for i, _ in enumerate(others):
+        second += [F.min(f"lo{i}").alias(f"lo{i}"), F.max(f"hi{i}").alias(f"hi{i}"), F.sum(f"n{i}").alias(f"n{i}")]
+    differs = []
+    for i, _ in enumerate(others):
         differs.append(
             (~F.col(f"lo{i}").eqNullSafe(F.col(f"hi{i}")))
             | ((F.col(f"n{i}") > 0) & (F.col(f"n{i}") < F.col("row_count")))
@@ -56,8 +59,8 @@ def customer_id_collisions(raw_customers: DataFrame, clean_customers_fn) -> Data
     for d in differs:
         conflicting = conflicting | d
     return (
-        cleaned.groupBy("customer_id")
-        .agg(*aggs)
+        per_spelling.groupBy("customer_id")
+        .agg(*second)
         .where(F.col("row_count") > 1)
         .select("customer_id", "row_count", "raw_variants", conflicting.alias("conflicting"))
     )
@@ -141,10 +144,14 @@ def unparsable_numeric_values(customers: DataFrame, loans: DataFrame) -> DataFra
 
 def yearly_count_reconciliation(loans: DataFrame, yearly: DataFrame) -> DataFrame:
     """Distinct loans per issue year beside the outside yearly totals."""
+    # Distinct loans per year in two steps: (year, loan) first, so a year
+    # holding many loans spreads over many tasks.
     ours = (
-        loans.where(F.col("issue_year").isNotNull())
+        loans.where(F.col("issue_year").isNotNull() & F.col("loan_id").isNotNull())
+        .select("issue_year", "loan_id")
+        .distinct()
         .groupBy("issue_year")
-        .agg(F.count_distinct("loan_id").alias("loans"))
+        .agg(F.count(F.lit(1)).alias("loans"))
     )
     theirs = (
         yearly.where(F.col("issue_year").isNotNull())
@@ -162,15 +169,25 @@ def yearly_count_reconciliation(loans: DataFrame, yearly: DataFrame) -> DataFram
 
 def file_arrival_summary(raw_loans: DataFrame) -> DataFrame:
     """Per landing file: when it landed, its rows and loans, the issue-year
-    span, and the rows cleaning cannot use."""
+    span, and the rows cleaning cannot use.
+
+    Counted in two steps, first per (file, loan) and then per file, so a
+    file holding a large share of all rows spreads its distinct loans over
+    many tasks instead of one.
+    """
     bad = unusable_loan_reason(F.col("loan_id"), F.col("customer_id")).isNotNull()
-    return raw_loans.groupBy("source_file").agg(
+    per_loan = raw_loans.groupBy("source_file", "loan_id").agg(
         F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("loan_id").alias("loans"),
-        F.min("issue_year").alias("min_issue_year"),
-        F.max("issue_year").alias("max_issue_year"),
-        F.count_if(bad).alias("bad_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("issue_year").alias("lo"),
+        F.max("issue_year").alias("hi"),
+        F.count_if(bad).alias("bad"),
+    )
+    return per_loan.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.sum("rows").alias("row_count"),
+        F.count("loan_id").alias("loans"),
+        F.min("lo").alias("min_issue_year"),
+        F.max("hi").alias("max_issue_year"),
+        F.sum("bad").alias("bad_rows"),
     )
-
-
