@@ -59,3 +59,12 @@ def test_validation_history_runs_agree(spark, data_dir):
     for r in rows:
         by_run.setdefault(r["run_id"], set()).add((r["dataset_name"], r["column_name"], r["rule"], r["success"], r["unexpected_count"]))
     assert set(by_run) == {"run_1", "run_2"} and by_run["run_1"] == by_run["run_2"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch):
+    from lendwise.__main__ import jobs, main
+
+    names = jobs()
+    assert {"approval_rate_by_segment", "validate_raw_datasets", "clean_loans", "publish_marts"} <= set(names)
+    main(["state_lookup_integrity", f"{data_dir}/sf0.001", "--out", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() >= 1
