@@ -135,3 +135,22 @@ def test_null_keys_match_only_when_asked(spark):
     plain = {r["loan_id"]: r["home_ownership"] for r in marts.loans_with_customers(loans, customers).collect()}
     nulls = {r["loan_id"]: r["home_ownership"] for r in marts.loans_with_customers(loans, customers, True).collect()}
     assert plain == {1: None, 2: "y"} and nulls == {1: "x", 2: "y"}
+
+
+def test_hot_borrower_join_equals_plain_join(spark):
+    # Made-up loans where one borrower holds most rows and has two borrower
+    # records; a null id and an unknown id are included.
+    loans = spark.createDataFrame(
+        [(i, "HOT" if i % 4 else f"C{i % 7}") for i in range(400)] + [(900, None), (901, "NOBODY")],
+        "loan_id long, customer_id string",
+    )
+    customers = spark.createDataFrame(
+        [("HOT", "RENT"), ("HOT", "OWN")] + [(f"C{i}", "MORTGAGE") for i in range(7)] + [(None, "x")],
+        "customer_id string, home_ownership string",
+    )
+    salted = marts.loans_with_customers(loans, customers, salts=5)
+    plain = loans.join(customers.where(F.col("customer_id").isNotNull()), "customer_id", "left").select(
+        "loan_id", "customer_id", "home_ownership"
+    )
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert salted.count() == 300 * 2 + 100 + 2
