@@ -35,7 +35,8 @@ def minimisers(w: Words, k: int, m: int) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least, np.concatenate([least[step:], np.full(step, _NONE)]))
         width += step
     inside = np.flatnonzero(np.arange(n) + k <= w.first[w.doc + 1])
-    return inside, least[inside]
+    # 48 bits tell minimisers apart and travel in less space than 64.
+    return inside, least[inside] >> np.uint64(16)
 
 
 def shared_minimisers(docs: DataFrame, k: int, m: int) -> DataFrame:

@@ -37,7 +37,7 @@ def _suffixes(w: Words, at: np.ndarray, least: np.ndarray) -> tuple:
         step = min(width, REACH + 1 - width)
         most = np.maximum(most, np.concatenate([np.zeros(min(step, n), np.uint64), most[: n - step]])[:n])
         width += step
-    spot = np.flatnonzero((most == runs_of_words(w, GRAM)) & (most > 0)) if n else np.zeros(0, np.int64)
+    spot = np.flatnonzero((most == runs_of_words(w, GRAM) >> np.uint64(16)) & (most > 0)) if n else np.zeros(0, np.int64)
     begin = np.maximum(w.first[w.doc[spot]], spot - REACH)
     end = np.minimum(w.first[w.doc[spot] + 1], spot + PASSAGE)
     return most[spot], begin, end, spot - begin
