@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.tables import small
+
 WORDS = 5
 CONTAINED = 0.8
 # Smallest hashes that stand for an item of up to so many shingles, and how
 # many of them a candidate holds at least. With 80% of its shingles in a
 # document, an item is missed less than once in 10,000 times.
 SIZE_GROUPS = ((16, 16, 8), (64, 20, 8), (256, 24, 10), (None, 32, 14))
-# Rows of the items' hashes that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def shingled(df: DataFrame, *keep: str) -> DataFrame:
@@ -38,11 +38,6 @@ def shingled(df: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Offer a table for broadcast only if it is known to be small."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINED) -> DataFrame:
     """Pairs of documents and items where the document contains ``containment``
     or more of the item's distinct five-word shingles.

@@ -21,18 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm import darts
-from lendwise.llm.tables import components, stored
+from lendwise.llm.tables import components, small, stored
 from lendwise.llm.text import sequence_hashes, shingles, slices, words
 
 WORDS = 5
 SIMILARITY = 0.8
 # 24 bands of 5 values: at a similarity of 0.8 one pair in 10,000 shares no band.
 BANDS, ROWS = 24, 5
-# Leaders of a bucket are picked by this many different orders of documents.
-ORDERS = 3
-# Of the 120 signature bits, similar documents differ in about 12; more than 32
-# differing bits happen to fewer than one such pair in a million.
-MOST_BITS = 32
+# Of the 120 values, similar documents differ in about 23 as far as sketches
+# show; more than 38 happen to one such pair in 5,000.
+MOST_DIFFERENT = 38
 
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -63,32 +61,37 @@ def _signed(weights: str):
             for row in range(ROWS):
                 bands = darts.mix(bands + values[:, row::ROWS])
             bands += np.arange(BANDS, dtype=np.uint64)
-            bits = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1)
-            bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1]))).copy().view(np.int64)
+            few = (values & np.uint64(15)).astype(np.uint8)
+            few = few[:, ::2] | few[:, 1::2] << 4
+            few = np.pad(few, ((0, 0), (0, -few.shape[1] % 8))).copy().view(np.int64)
             w = words(column)
             one, two = sequence_hashes(w, part.num_rows)
-            offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS)
+
+            def lists(x: np.ndarray) -> pa.Array:
+                offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * x.shape[1])
+                return pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1).view(np.int64)))
+
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(np.diff(w.first)),
                     pa.array(one.view(np.int64)),
                     pa.array(two.view(np.int64)),
-                    pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64))),
-                    pa.array(bits[:, 0]),
-                    pa.array(bits[:, 1]),
+                    lists(bands),
+                    lists(few),
                 ],
-                ["doc_id", "n_words", "content1", "content2", "bands", "bits1", "bits2"],
+                ["doc_id", "n_words", "content1", "content2", "bands", "sketch"],
             )
 
     return sign
 
 
 def signatures(docs: DataFrame, weights: str = "unit") -> DataFrame:
-    """doc_id, n_words, 128 bits of content, band keys and signature bits."""
+    """doc_id, n_words, 128 bits of content, band keys, and a sketch with four
+    bits of each value of the signature."""
     return docs.select("doc_id", "text").mapInArrow(
         _signed(weights),
-        "doc_id long, n_words long, content1 long, content2 long, bands array<long>, bits1 long, bits2 long",
+        "doc_id long, n_words long, content1 long, content2 long, bands array<long>, sketch array<long>",
     )
 
 
@@ -123,7 +126,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = pairs.unionByName(pairs.select("leader", F.col("leader").alias("member")).distinct())
     return (
         docs.select(F.col("doc_id").alias("member"), "text")
-        .join(wanted, "member")
+        .join(small(wanted), "member")
         .repartition("leader")
         .sortWithinPartitions("leader", F.expr("member <> leader"), "member")
         .select("leader", "member", "text")
@@ -152,25 +155,37 @@ def near_duplicates(docs: DataFrame, weights: str = "unit") -> DataFrame:
     banded = (
         worded.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
         .where("n_words >= 5")
-        .select("doc_id", "bits1", "bits2", F.posexplode("bands").alias("band", "bucket"))
-        .withColumn("rank", F.xxhash64("doc_id", F.expr(f"band % {ORDERS}")))
+        .select("doc_id", F.explode("bands").alias("bucket"))
     )
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = banded.join(sizes, "bucket").join(signed.select("doc_id", "sketch"), "doc_id")
+    crowded = stored(crowded, "buckets")
+    # The document that meets most others leads: near copies of one text
+    # resemble that text more than each other.
+    met = crowded.groupBy("doc_id").agg(F.sum("size").alias("met"))
     leaders = (
-        banded.groupBy("bucket")
-        .agg(F.min(F.struct("rank", "doc_id", "bits1", "bits2")).alias("l"), F.count("*").alias("size"))
-        .where("size > 1")
-        .select("bucket", "l")
+        crowded.join(met, "doc_id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("met", F.xxhash64("doc_id").alias("tie"), "doc_id", "sketch")).alias("l"))
+    )
+    # Four-bit fields that differ in any bit, counted over the sketch.
+    differ = "(z | shiftrightunsigned(z, 1) | shiftrightunsigned(z, 2) | shiftrightunsigned(z, 3)) & 1229782938247303441L"
+    apart = f"aggregate(zip_with(sketch, l.sketch, (x, y) -> x ^ y), 0, (n, z) -> n + int(bit_count({differ})))"
+    alike = f"{apart} <= {MOST_DIFFERENT}"
+    pairs = (
+        crowded.join(leaders, "bucket")
+        .where(f"doc_id <> l.doc_id AND {alike}")
+        .select(F.col("l.doc_id").alias("leader"), F.col("doc_id").alias("member"))
+        .distinct()
     )
-    alike = f"bit_count(bits1 ^ l.bits1) + bit_count(bits2 ^ l.bits2) <= {MOST_BITS}"
-    crowded = stored(banded.join(leaders, "bucket").select("bucket", "doc_id", "bits1", "bits2", "l"), "buckets")
-    pairs = crowded.where(f"doc_id <> l.doc_id AND {alike}").select(F.col("l.doc_id").alias("leader"), F.col("doc_id").alias("member"))
-    links = stored(similar_pairs(docs, pairs.distinct()), "links")
+    pairs = stored(pairs, "pairs")
+    links = stored(similar_pairs(docs, pairs), "links")
     groups = components(links)
 
     # Buckets that still hold several groups: documents of their smaller groups
     # meet the documents of the others.
     grouped = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "bits1", "bits2", "coalesce(component, doc_id) AS grp"
+        "bucket", "doc_id", "sketch", "coalesce(component, doc_id) AS grp"
     )
     sizes = grouped.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
     largest = (
@@ -180,14 +195,14 @@ def near_duplicates(docs: DataFrame, weights: str = "unit") -> DataFrame:
         .selectExpr("bucket", "top.grp AS largest")
     )
     open_rows = grouped.join(largest, "bucket")
-    small = open_rows.where("grp <> largest").selectExpr("bucket", "struct(doc_id, bits1, bits2, grp) AS l")
+    small = open_rows.where("grp <> largest").selectExpr("bucket", "struct(doc_id, sketch, grp) AS l")
     rest = (
         open_rows.join(small, "bucket")
         .where(f"grp <> l.grp AND (grp = largest OR doc_id > l.doc_id) AND {alike}")
         .select(F.col("l.doc_id").alias("leader"), F.col("doc_id").alias("member"))
         .distinct()
     )
-    rest = stored(rest.join(pairs.distinct(), ["leader", "member"], "left_anti"), "pairs")
+    rest = stored(rest.join(pairs, ["leader", "member"], "left_anti"), "pairs")
     if not rest.isEmpty():
         found = similar_pairs(docs, rest)
         groups = components(stored(links.unionByName(found), "links"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lendwise.session import new_folder
 
+# Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -21,6 +24,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """Offer a table for broadcast only if it is known to be small."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node.
 
