@@ -68,7 +68,7 @@ def customer_id_collisions(raw_customers: DataFrame, clean_customers_fn) -> Data
 
 def orphan_loans(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleaned loan rows whose non-null borrower id has no borrower row."""
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
     return (
         loans.where(F.col("customer_id").isNotNull())
         .join(known, "customer_id", "left_anti")

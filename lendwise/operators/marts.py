@@ -51,49 +51,21 @@ def loans_with_customers(
     loans: DataFrame,
     customers: DataFrame,
     match_null_keys: bool = False,
-    hot_share: float = 0.01,
-    salts: int | None = None,
 ) -> DataFrame:
     """Every loan row with its borrower's attributes (left join on the
     cleaned id). A loan matching k borrower rows appears k times; a null id
     matches nothing unless ``match_null_keys``, in which case null ids match
     each other.
 
-    A borrower holding a large share of the loans would send all of them to
-    one task. Borrower ids with at least ``hot_share`` of the loan rows are
-    found with a bounded frequent-items summary (at most about
-    ``2 / hot_share`` candidates, so the list is broadcast); their loan rows
-    are salted over ``salts`` buckets and only their borrower rows are
-    replicated once per bucket, which spreads each hot borrower over
-    ``salts`` tasks. Other borrowers join as usual.
+    The loans of a borrower who holds many, and those without an id, are left
+    to Spark's adaptive join, which splits a key that is too large for a task.
     """
     others = [c for c in customers.columns if c != "customer_id"]
     if match_null_keys:
         right = customers.withColumnRenamed("customer_id", "__borrower")
         joined = loans.join(right, F.col("customer_id").eqNullSafe(F.col("__borrower")), "left")
         return joined.select(*loans.columns, *others)
-    n = salts or loans.sparkSession.sparkContext.defaultParallelism
-    hot = (
-        loans.where(F.col("customer_id").isNotNull())
-        .select("customer_id")
-        .stat.freqItems(["customer_id"], hot_share / 2)
-        .select(F.explode("customer_id_freqItems").alias("customer_id"))
-        .withColumn("__hot", F.lit(True))
-    )
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in loans.columns]), F.lit(n))
-    left = (
-        loans.join(F.broadcast(hot), "customer_id", "left")
-        .withColumn("__salt", F.when(F.col("__hot"), salt).otherwise(F.lit(0)))
-        .drop("__hot")
-    )
-    buckets = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
-    right = (
-        customers.where(F.col("customer_id").isNotNull())
-        .join(F.broadcast(hot), "customer_id", "left")
-        .withColumn("__salt", F.explode(buckets))
-        .drop("__hot")
-    )
-    return left.join(right, ["customer_id", "__salt"], "left").select(*loans.columns, *others)
+    return loans.join(customers, "customer_id", "left").select(*loans.columns, *others)
 
 
 def _borrower_segments(customers: DataFrame, keys: list[str]) -> DataFrame:

@@ -221,6 +221,13 @@ def _table_parts(
     return _Parts(results, unique_cells, bad_rows)
 
 
+def _left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys that may be null, as for rows without a source file."""
+    right = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return left.join(right, same, "left").drop(*(f"__{k}" for k in keys))
+
+
 def _union(frames):
     frames = [f for f in frames if f is not None]
     if not frames:
@@ -245,7 +252,7 @@ def _assemble(parts: list[_Parts], group_cols: tuple[str, ...]) -> DataFrame:
             .where(F.col("c") > 1)
         )
         dup_counts = dup_values.groupBy(*keys).agg(F.sum("c").alias("dup_rows"))
-        result = result.join(dup_counts, keys, "left").withColumn(
+        result = _left_join(result, dup_counts, keys).withColumn(
             "unexpected_count",
             F.when(F.col("counts_duplicates"), F.coalesce(F.col("dup_rows"), F.lit(0))).otherwise(
                 F.col("unexpected_count")
@@ -264,7 +271,7 @@ def _assemble(parts: list[_Parts], group_cols: tuple[str, ...]) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("rn", "text"))).alias("s"))
             .select(*keys, F.transform("s", lambda x: x["text"]).alias("sample"))
         )
-        result = result.join(smallest, keys, "left")
+        result = _left_join(result, smallest, keys)
     else:
         result = result.withColumn("sample", F.lit(None).cast("array<string>"))
 

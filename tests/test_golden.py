@@ -148,9 +148,9 @@ def test_hot_borrower_join_equals_plain_join(spark):
         [("HOT", "RENT"), ("HOT", "OWN")] + [(f"C{i}", "MORTGAGE") for i in range(7)] + [(None, "x")],
         "customer_id string, home_ownership string",
     )
-    salted = marts.loans_with_customers(loans, customers, salts=5)
+    joined = marts.loans_with_customers(loans, customers)
     plain = loans.join(customers.where(F.col("customer_id").isNotNull()), "customer_id", "left").select(
         "loan_id", "customer_id", "home_ownership"
     )
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    assert salted.count() == 300 * 2 + 100 + 2
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert joined.count() == 300 * 2 + 100 + 2

@@ -72,18 +72,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert all(abs(a[3] - b[3]) < 1e-12 and abs(a[4] - b[4]) < 1e-6 for a, b in zip(before, after))
 
 
-def test_spread_only_single_split_inputs(spark, scratch):
-    from lendwise.sources.tables import read_table
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).withColumnRenamed("id", "loan_id").coalesce(1).write.parquet(f"{scratch}/one/loan_data.parquet")
-    spark.range(1000).withColumnRenamed("id", "loan_id").repartition(cores * 4).write.parquet(
-        f"{scratch}/many/loan_data.parquet"
-    )
-    one = read_table(spark, f"{scratch}/one", "loan_data")
-    many = read_table(spark, f"{scratch}/many", "loan_data")
-    assert "Exchange hashpartitioning(loan_id" in _plan(one, "simple")
-    assert one.rdd.getNumPartitions() == cores
-    if spark.read.parquet(f"{scratch}/many/loan_data.parquet").rdd.getNumPartitions() >= cores:
-        assert "Exchange" not in _plan(many, "simple")
-    assert sorted(r[0] for r in one.collect()) == list(range(1000))
+def test_cleaning_shuffles_nothing(spark, data_dir):
+    plan = cleaning.clean_loans(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
