@@ -1,50 +1,77 @@
-"""Running the project's Python-dialect regexes on Spark's Java engine.
-
-Rules store patterns as written for Python's ``re``. The dialects differ in
-what ``\\s`` matches: Python's covers Unicode white space plus the
-separators U+001C..U+001F, Java's covers ASCII only unless the pattern is
-Unicode-aware; and Java's ``$`` and ``.`` treat ``\\r``, U+0085, U+2028 and
-U+2029 as line ends where Python knows only ``\\n`` (the ``d`` flag makes
-Java agree). :func:`to_java_regex` closes both gaps.
+"""Running Python-dialect regexes on Spark's Java engine.
+
+Rules store patterns as written for Python's ``re``. :func:`to_java_regex`
+rewrites what Java reads differently:
+
+* ``\\s`` and ``\\S`` also count the separators U+001C..U+001F as space;
+* ``$`` and ``.`` know only ``\\n`` as a line end (Java's ``d`` flag), and
+  ``\\Z`` is the very end of the text;
+* inside ``[...]``, ``[`` and ``&&`` are plain characters;
+* named groups are ``(?P<name>...)``, with underscores allowed;
+* a ``{`` that starts no quantifier is a plain character, ``{,n}`` is ``{0,n}``.
 """
 
 from __future__ import annotations
 
+import re
+
 # The project's default text pattern: letters, digits, underscores, spaces.
 DEFAULT_TEXT_PATTERN = r"^[A-Za-z0-9_\s]*$"
 
-_EXTRA_SPACE = r"\x1c-\x1f"
+_SPACE = r"\s\x1c-\x1f"
+_ESCAPE = re.compile(r"\\(0[0-7]{0,2}|U[0-9A-Fa-f]{8}|.)", re.DOTALL)
+_GROUP = re.compile(r"\(\?P(?:<(\w+)>|=(\w+)\))")
+_REPEAT = re.compile(r"\{(\d*)(,?)(\d*)\}")
+
+
+def _escape(text: str, in_class: bool) -> str:
+    """The Java form of one escape, given without its backslash."""
+    if text == "s":
+        return _SPACE if in_class else f"[{_SPACE}]"
+    if text == "S":
+        return f"[^{_SPACE}]"
+    if text == "Z":
+        return r"\z"
+    if text[0] == "0":
+        return rf"\x{{{int(text, 8):x}}}"
+    if text[0] == "U" and len(text) > 1:
+        return rf"\x{{{text[1:]}}}"
+    return "\\" + text
 
 
 def to_java_regex(pattern: str) -> str:
-    """Translate a Python ``re`` pattern for ``rlike`` (search semantics)."""
+    """Translate a Python ``re`` pattern for ``rlike`` (search semantics).
+
+    Raises ``re.error`` if Python would not accept the pattern.
+    """
+    names = {name: f"g{number}" for name, number in re.compile(pattern).groupindex.items()}
     out = []
     in_class = False
     i = 0
-    n = len(pattern)
-    while i < n:
+    while i < len(pattern):
         ch = pattern[i]
-        if ch == "\\" and i + 1 < n:
-            nxt = pattern[i + 1]
-            if nxt == "s":
-                out.append(r"\s" + _EXTRA_SPACE if in_class else r"[\s" + _EXTRA_SPACE + "]")
-            else:
-                out.append(ch + nxt)
-            i += 2
-            continue
-        if ch == "[" and not in_class:
+        taken = 1
+        if ch == "\\":
+            found = _ESCAPE.match(pattern, i)
+            ch, taken = _escape(found[1], in_class), len(found[0])
+        elif in_class:
+            if ch == "]":
+                in_class = False
+            elif ch in "[&":
+                ch = "\\" + ch
+        elif ch == "[":
             in_class = True
-            out.append(ch)
-            i += 1
-            if i < n and pattern[i] == "^":
-                out.append("^")
-                i += 1
-            if i < n and pattern[i] == "]":
-                out.append(r"\]")
-                i += 1
-            continue
-        if ch == "]" and in_class:
-            in_class = False
+            # A bracket right after the opening is a member of the class.
+            opening = re.compile(r"\[(\^?)(\]?)").match(pattern, i)
+            ch, taken = "[" + opening[1] + (r"\]" if opening[2] else ""), len(opening[0])
+        elif ch == "(" and (found := _GROUP.match(pattern, i)):
+            ch, taken = f"(?<{names[found[1]]}>" if found[1] else rf"\k<{names[found[2]]}>", len(found[0])
+        elif ch == "{":
+            found = _REPEAT.match(pattern, i)
+            if found and (found[1] or found[2]):
+                ch, taken = f"{{{found[1] or 0}{found[2]}{found[3]}}}", len(found[0])
+            else:
+                ch = r"\{"
         out.append(ch)
-        i += 1
+        i += taken
     return "(?Ud)" + "".join(out)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
 
 from lendwise.functions.numbers import (
     DECIMAL_TEXT,
@@ -116,6 +116,13 @@ def _cell(field) -> Column:
     return without_token(c) if isinstance(field.dataType, StringType) else c
 
 
+def _cell_text(field) -> Column:
+    """The cell as text that differs wherever the values do: two instants may
+    share a local text when clocks go back."""
+    c = F.unix_micros(_q(field.name)) if isinstance(field.dataType, TimestampType) else _cell(field)
+    return c.cast("string")
+
+
 def distinct_counts(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """ordinal, distinct_count: distinct non-null values of every column.
 
@@ -125,7 +132,7 @@ def distinct_counts(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     counts keep one HyperLogLog++ sketch per column instead.
     """
     cells = F.array(
-        *[F.struct(F.lit(i + 1).alias("ordinal"), _cell(f).cast("string").alias("value")) for i, f in enumerate(df.schema.fields)]
+        *[F.struct(F.lit(i + 1).alias("ordinal"), _cell_text(f).alias("value")) for i, f in enumerate(df.schema.fields)]
     )
     unpivoted = df.select(F.inline(cells)).where(F.col("value").isNotNull())
     if exact:
@@ -185,7 +192,7 @@ def _value_stats(df: DataFrame, fields) -> DataFrame:
             F.struct(
                 F.lit(i + 1).alias("ordinal"),
                 F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-                _cell(f).cast("string").alias("value"),
+                _cell_text(f).alias("value"),
             )
             for i, f in enumerate(fields)
         ]

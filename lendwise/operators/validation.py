@@ -13,32 +13,37 @@ Four kinds of rule are supported, each named with the prefix
   matches nowhere.
 
 For the last three the percentage is over non-null rows, and a column with
-none passes. A rule that cannot run (missing column, range rule without
-bounds or on a column that is not numeric, pattern rule on a column that
-is not text) reports an error and null counts while the other rules still
-run. Failures are reported, never enforced.
-
-Plan shape per table: the rules are compiled on the driver (they are a few
-per column) into one aggregate over the table for every not-null, range
-and pattern rule; uniqueness rules share one unpivoted ``groupBy`` whose
-partial aggregation absorbs hot values; offending samples come from a
-distinct-then-top-20 window, which Spark limits per partition before the
-shuffle. Results can be grouped, e.g. by landing file.
+none passes. Values are compared as stored, so the texts ``007`` and ``7``
+differ; only range rules read numbers out of text. A rule that cannot run
+(missing column, range rule without bounds or on a column that is not
+numeric, pattern rule on a column that is not text, invalid pattern) reports
+an error and null counts while the other rules still run. Failures are
+reported, never enforced.
+
+Every table is read once: the cells of its checked columns are counted by
+(column, value), whose partial aggregation absorbs hot values, and each
+distinct value is then judged once by the rules of its column. Violation
+counts and samples both come from those counted values. Results can be
+grouped, e.g. by landing file.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
-from lendwise.functions.numbers import DECIMAL_TEXT, FALSE_TEXTS, INTEGER_TEXT, TRUE_TEXTS, ratio
+from lendwise.functions.numbers import DECIMAL_TEXT, TRUE_TEXTS, ratio
 from lendwise.functions.patterns import to_java_regex
 from lendwise.functions.sqltext import quote_name, quote_text
 from lendwise.functions.sqltext import without_token as sql_without_token
+from lendwise.session import shared_root
 
 RULE_PREFIX = "expect_column_values_to_"
 NOT_NULL = RULE_PREFIX + "not_be_null"
@@ -47,20 +52,7 @@ BETWEEN = RULE_PREFIX + "be_between"
 MATCH = RULE_PREFIX + "match_regex"
 RULE_ORDER = {NOT_NULL: 1, UNIQUE: 2, BETWEEN: 3, MATCH: 4}
 SAMPLE_SIZE = 20
-NUMERIC_TYPES = ("bigint", "int", "smallint", "tinyint", "double", "float", "boolean")
-
-RESULT_COLUMNS = [
-    "dataset_name",
-    "column_name",
-    "rule",
-    "success",
-    "element_count",
-    "missing_count",
-    "unexpected_count",
-    "unexpected_percent",
-    "sample",
-    "error",
-]
+NUMERIC_TYPES = ("bigint", "int", "smallint", "tinyint", "double", "float", "decimal", "boolean")
 
 
 @dataclass(frozen=True)
@@ -83,202 +75,159 @@ def collect_rules(rules: DataFrame, dataset_names=None) -> list[Rule]:
     return sorted(out, key=lambda x: (x.dataset_name, x.column_name, RULE_ORDER.get(x.rule, 9), x.rule))
 
 
-def _error(rule: Rule, df: DataFrame, types: dict[str, str]) -> str | None:
+def _java_patterns(spark: SparkSession, rules: list[Rule]) -> tuple[dict[str, str], dict[str, str]]:
+    """Spark's form of each distinct pattern, and an error for each pattern
+    that cannot run, found by trying it on one row."""
+    usable, broken = {}, {}
+    for regex in sorted({r.regex for r in rules if r.rule == MATCH and r.regex is not None}):
+        try:
+            java = to_java_regex(regex)
+            spark.sql("SELECT '' RLIKE :java", {"java": java}).collect()
+            usable[regex] = java
+        except (re.error, PySparkException, Py4JJavaError) as problem:
+            broken[regex] = f"invalid pattern {regex}"
+            if isinstance(problem, re.error):
+                broken[regex] += f": {problem}"
+    return usable, broken
+
+
+def _error(rule: Rule, df: DataFrame, types: dict[str, str], broken: dict[str, str]) -> str | None:
     if rule.column_name not in df.columns:
         return f"column {rule.column_name} does not exist in {rule.dataset_name}"
-    kind = types.get(rule.column_name, "string")
+    stored = df.schema[rule.column_name].dataType
     if rule.rule == BETWEEN:
         if rule.min is None and rule.max is None:
             return "range rule has neither a minimum nor a maximum"
-        if kind not in NUMERIC_TYPES:
+        kind = types.get(rule.column_name, "string") if isinstance(stored, StringType) else stored.simpleString()
+        if kind.split("(")[0] not in NUMERIC_TYPES:
             return f"range rule on column {rule.column_name} of type {kind}, which is not numeric"
     elif rule.rule == MATCH:
         if rule.regex is None:
             return "pattern rule has no pattern"
-        if kind != "string":
-            return f"pattern rule on column {rule.column_name} of type {kind}, which is not text"
+        if not isinstance(stored, StringType):
+            return f"pattern rule on column {rule.column_name} of type {stored.simpleString()}, which is not text"
+        return broken.get(rule.regex)
     elif rule.rule not in (NOT_NULL, UNIQUE):
         return f"unknown rule {rule.rule}"
     return None
 
 
-@dataclass
-class _Parts:
-    """The pieces of one table's validation, keyed by a rule index that is
-    unique across all tables being validated."""
-
-    results: DataFrame
-    unique_cells: DataFrame | None
-    offenders: DataFrame | None
-
-
-def _typed_sql(df: DataFrame, name: str, kind: str) -> str:
-    """SQL text of a column's value in its inferred type."""
-    c = quote_name(name)
-    if not isinstance(df.schema[name].dataType, StringType):
-        return c
-    v = sql_without_token(c)
-    if kind == "bigint":
-        return f"CASE WHEN {v} RLIKE {quote_text(INTEGER_TEXT)} THEN try_cast({v} AS BIGINT) END"
-    if kind == "double":
-        return f"CASE WHEN {v} RLIKE {quote_text(DECIMAL_TEXT)} THEN try_cast({v} AS DOUBLE) END"
-    if kind == "boolean":
-        trues = ", ".join(quote_text(t) for t in TRUE_TEXTS)
-        falses = ", ".join(quote_text(t) for t in FALSE_TEXTS)
-        return f"CASE WHEN {v} IN ({trues}) THEN true WHEN {v} IN ({falses}) THEN false END"
-    return v
-
-
-def _double(x: float) -> str:
-    return f"CAST({quote_text(repr(float(x)))} AS DOUBLE)"
-
-
-def _table_parts(
-    df: DataFrame,
-    dataset_name: str,
-    indexed: list[tuple[int, Rule]],
-    types: dict[str, str],
-    group_cols: tuple[str, ...],
-) -> _Parts:
-    errors = {i: _error(r, df, types) for i, r in indexed}
-    # Each checked column is projected once to its typed value __t<k>; the
-    # rules then read those cells. Expressions are SQL text so that wide
-    # suites reach Spark in a few calls.
-    cell: dict[str, str] = {}
-    number: dict[str, str] = {}
-    projection = [f"{quote_name(g)} AS {quote_name(g)}" for g in group_cols]
-    for i, r in indexed:
-        if errors[i] is None and r.column_name not in cell:
-            k = len(cell)
-            kind = types.get(r.column_name, "string")
-            projection.append(f"{_typed_sql(df, r.column_name, kind)} AS __t{k}")
-            cell[r.column_name] = f"__t{k}"
-            number[r.column_name] = f"CAST(__t{k} AS DOUBLE)" if kind in NUMERIC_TYPES else "CAST(NULL AS DOUBLE)"
-    cells = df.selectExpr(*projection) if cell else df.selectExpr(*projection, "1 AS __one")
-
-    aggs = ["count(1) AS elements"]
-    offenders = []
-    unique_ix = []
-    for i, r in indexed:
-        if errors[i] is not None:
-            continue
-        v, num = cell[r.column_name], number[r.column_name]
-        aggs.append(f"count_if({v} IS NULL) AS m{i}")
-        if r.rule == NOT_NULL:
-            aggs.append(f"count_if({v} IS NULL) AS u{i}")
-        elif r.rule == BETWEEN:
-            outside = []
-            if r.min is not None:
-                outside.append(f"{num} < {_double(r.min)}")
-            if r.max is not None:
-                outside.append(f"{num} > {_double(r.max)}")
-            bad = f"{v} IS NOT NULL AND ({' OR '.join(outside)})"
-            aggs.append(f"count_if({bad}) AS u{i}")
-            offenders.append(f"CASE WHEN {bad} THEN named_struct('i', {i}, 'num', {num}, 'text', CAST({v} AS STRING)) END")
-        elif r.rule == MATCH:
-            bad = f"{v} IS NOT NULL AND NOT {v} RLIKE {quote_text(to_java_regex(r.regex))}"
-            aggs.append(f"count_if({bad}) AS u{i}")
-            offenders.append(
-                f"CASE WHEN {bad} THEN named_struct('i', {i}, 'num', CAST(NULL AS DOUBLE), 'text', {v}) END"
-            )
+def columns_to_type(df: DataFrame, dataset_name: str, rules: list[Rule]) -> list[str]:
+    """Text columns that some rule may have to read as numbers: ranges test
+    them, and samples of repeated values list them in that order."""
+    named = {r.column_name for r in rules if r.dataset_name == dataset_name and r.rule in (BETWEEN, UNIQUE)}
+    return [f.name for f in df.schema.fields if f.name in named and isinstance(f.dataType, StringType)]
+
+
+def _cell(df: DataFrame, name: str, number: int, kind: str) -> str:
+    """SQL text of one cell: its column's number, the stored value as text
+    (null tokens are null), and the number that ranges and order go by."""
+    value = quote_name(name)
+    stored = df.schema[name].dataType
+    if isinstance(stored, StringType):
+        value = sql_without_token(value)
+        if kind == "boolean":
+            trues = ", ".join(quote_text(t) for t in TRUE_TEXTS)
+            num = f"CAST({value} IN ({trues}) AS DOUBLE)"
+        elif kind in NUMERIC_TYPES:
+            num = f"CASE WHEN {value} RLIKE {quote_text(DECIMAL_TEXT)} THEN try_cast({value} AS DOUBLE) END"
         else:
-            aggs.append(f"CAST(NULL AS BIGINT) AS u{i}")
-            unique_ix.append(i)
-
-    if group_cols:
-        main = cells.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
+            num = "CAST(NULL AS DOUBLE)"
+    elif isinstance(stored, TimestampType):
+        # Two instants may share a local text when clocks go back.
+        num = f"CAST(unix_micros({value}) AS DOUBLE)"
+    elif stored.simpleString().split("(")[0] in NUMERIC_TYPES:
+        num = f"CAST({value} AS DOUBLE)"
     else:
-        main = cells.selectExpr(*aggs)
-    per_rule = []
-    for i, r in indexed:
-        ok = errors[i] is None
-        per_rule.append(
-            "named_struct("
-            f"'i', {i}, 'dataset_name', {quote_text(dataset_name)}, 'column_name', {quote_text(r.column_name)}, "
-            f"'rule', {quote_text(r.rule)}, "
-            f"'element_count', {'elements' if ok else 'CAST(NULL AS BIGINT)'}, "
-            f"'missing_count', {f'm{i}' if ok else 'CAST(NULL AS BIGINT)'}, "
-            f"'unexpected_count', {f'u{i}' if ok else 'CAST(NULL AS BIGINT)'}, "
-            f"'error', {quote_text(errors[i]) if errors[i] is not None else 'CAST(NULL AS STRING)'}, "
-            f"'counts_duplicates', {'true' if ok and r.rule == UNIQUE else 'false'})"
-        )
-    lead = [quote_name(g) for g in group_cols]
-    results = main.selectExpr(*lead, f"inline(array({', '.join(per_rule)}))")
-
-    unique_cells = None
-    if unique_ix:
-        structs = ", ".join(
-            f"named_struct('i', {i}, 'text', CAST({cell[r.column_name]} AS STRING), 'num', {number[r.column_name]})"
-            for i, r in indexed
-            if i in unique_ix
-        )
-        unique_cells = cells.selectExpr(*lead, f"inline(array({structs}))").where(F.col("text").isNotNull())
-    bad_rows = None
-    if offenders:
-        bad_rows = cells.selectExpr(
-            *lead, f"inline(filter(array({', '.join(offenders)}), x -> x IS NOT NULL))"
-        ).select(*group_cols, "i", "num", "text")
-    return _Parts(results, unique_cells, bad_rows)
-
-
-def _left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on keys that may be null, as for rows without a source file."""
-    right = right.withColumnsRenamed({k: f"__{k}" for k in keys})
-    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-    return left.join(right, same, "left").drop(*(f"__{k}" for k in keys))
-
+        num = "CAST(NULL AS DOUBLE)"
+    return f"named_struct('cell', {number}, 'text', CAST({value} AS STRING), 'num', {num})"
 
-def _union(frames):
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
+def _results(
+    tables: dict[str, DataFrame], rules: list[Rule], types: dict[str, dict[str, str]], group_cols: tuple[str, ...]
+) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    rules = [r for r in rules if r.dataset_name in tables]
+    patterns, broken = _java_patterns(spark, rules)
+    groups = [quote_name(g) for g in group_cols]
+    suite, values = [], None
+    cells_before = 0
+    for name, df in tables.items():
+        kinds = types.get(name, {})
+        # The first cell of a row only tells that its group has rows.
+        rows_cell = cells_before
+        number: dict[str, int] = {}
+        for r in (r for r in rules if r.dataset_name == name):
+            error = _error(r, df, kinds, broken)
+            cell = None if error else number.setdefault(r.column_name, rows_cell + 1 + len(number))
+            suite.append((len(suite), rows_cell, cell, name, r.column_name, r.rule, r.min, r.max, r.regex, error))
+        cells = [f"named_struct('cell', {rows_cell}, 'text', CAST(NULL AS STRING), 'num', CAST(NULL AS DOUBLE))"]
+        cells += [_cell(df, column, k, kinds.get(column, "string")) for column, k in number.items()]
+        part = df.selectExpr(*groups, f"inline(array({', '.join(cells)}))")
+        values = part if values is None else values.unionByName(part)
+        cells_before += len(cells)
+    suite = F.broadcast(
+        spark.createDataFrame(
+            suite,
+            "i int, rows_cell int, cell int, dataset_name string, column_name string, rule string, "
+            "min double, max double, regex string, error string",
+        )
+    )
 
-def _assemble(parts: list[_Parts], group_cols: tuple[str, ...]) -> DataFrame:
-    """Results of all tables, with duplicate counts and samples computed in
-    one shared pipeline for every table's rules."""
+    # Counts and samples both read the counted values: keep them, so that the
+    # tables are scanned once.
+    shared_root(spark)
+    values = values.groupBy(*group_cols, "cell", "text", "num").agg(F.count("*").alias("n")).checkpoint()
+    matches = " ".join(f"WHEN {quote_text(p)} THEN text RLIKE {quote_text(java)}" for p, java in patterns.items())
+    violation = (
+        f"CASE rule WHEN '{NOT_NULL}' THEN text IS NULL WHEN '{UNIQUE}' THEN text IS NOT NULL AND n > 1 "
+        f"WHEN '{BETWEEN}' THEN text IS NOT NULL AND (coalesce(num < min, false) OR coalesce(num > max, false)) "
+        + (f"WHEN '{MATCH}' THEN text IS NOT NULL AND NOT CASE regex {matches} END " if matches else "")
+        + "END"
+    )
+    judged = values.join(suite, "cell").select(
+        *group_cols, "i", "rule", "text", F.when(F.col("rule") != MATCH, F.col("num")).alias("num"), "n",
+        F.expr(violation).alias("bad"),
+    )
     keys = [*group_cols, "i"]
-    result = _union([p.results for p in parts])
-    unique_cells = _union([p.unique_cells for p in parts])
-    dup_values = None
-    if unique_cells is not None:
-        dup_values = (
-            unique_cells.groupBy(*group_cols, "i", "text", "num")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .where(F.col("c") > 1)
-        )
-        dup_counts = dup_values.groupBy(*keys).agg(F.sum("c").alias("dup_rows"))
-        result = _left_join(result, dup_counts, keys).withColumn(
-            "unexpected_count",
-            F.when(F.col("counts_duplicates"), F.coalesce(F.col("dup_rows"), F.lit(0))).otherwise(
-                F.col("unexpected_count")
-            ),
-        )
-    offending = _union(
-        [p.offenders for p in parts] + ([dup_values.select(*group_cols, "i", "num", "text")] if dup_values is not None else [])
+    counts = judged.groupBy(*keys).agg(
+        F.sum("n").alias("elements"),
+        F.sum(F.when(F.col("text").isNull(), F.col("n"))).alias("missing"),
+        F.sum(F.when(F.col("bad"), F.col("n"))).alias("unexpected"),
     )
-    if offending is not None:
-        window = Window.partitionBy(*keys).orderBy(F.col("num").asc_nulls_first(), F.col("text").asc())
-        smallest = (
-            offending.distinct()
-            .withColumn("rn", F.row_number().over(window))
-            .where(F.col("rn") <= SAMPLE_SIZE)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("rn", "text"))).alias("s"))
-            .select(*keys, F.transform("s", lambda x: x["text"]).alias("sample"))
-        )
-        result = _left_join(result, smallest, keys)
-    else:
-        result = result.withColumn("sample", F.lit(None).cast("array<string>"))
+    smallest = Window.partitionBy(*keys).orderBy(F.col("num").asc_nulls_first(), "text")
+    samples = (
+        judged.where(F.col("bad") & (F.col("rule") != NOT_NULL))
+        .withColumn("rn", F.row_number().over(smallest))
+        .where(F.col("rn") <= SAMPLE_SIZE)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("rn", "text"))).alias("s"))
+        .select(*keys, F.col("s.text").alias("sample"))
+    )
+    expected = suite
+    if group_cols:
+        present = values.select(*group_cols, F.col("cell").alias("rows_cell"))
+        expected = present.join(suite, "rows_cell")
+    joined = _left_join(_left_join(expected, counts, keys), samples, keys)
+
+    def count(name: str):
+        """Rows without a value of that kind count 0; rules with an error have no counts."""
+        return F.when(F.col("error").isNull(), F.coalesce(F.col(name), F.lit(0)))
 
-    percent_base = F.when(F.col("rule") == NOT_NULL, F.col("element_count")).otherwise(
+    base = F.when(F.col("rule") == NOT_NULL, F.col("element_count")).otherwise(
         F.col("element_count") - F.col("missing_count")
     )
-    return result.select(
+    return joined.select(
+        *group_cols,
+        "dataset_name",
+        "column_name",
+        "rule",
+        count("elements").alias("element_count"),
+        count("missing").alias("missing_count"),
+        count("unexpected").alias("unexpected_count"),
+        F.coalesce("sample", F.array().cast("array<string>")).alias("sample"),
+        "error",
+    ).select(
         *group_cols,
         "dataset_name",
         "column_name",
@@ -287,12 +236,19 @@ def _assemble(parts: list[_Parts], group_cols: tuple[str, ...]) -> DataFrame:
         "element_count",
         "missing_count",
         "unexpected_count",
-        ratio(F.col("unexpected_count") * 100.0, percent_base).alias("unexpected_percent"),
-        F.coalesce(F.col("sample"), F.array().cast("array<string>")).alias("sample"),
+        ratio(F.col("unexpected_count") * 100.0, base).alias("unexpected_percent"),
+        "sample",
         "error",
     )
 
 
+def _left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys that may be null, as for rows without a source file."""
+    right = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return left.join(right, same, "left").drop(*(f"__{k}" for k in keys))
+
+
 def validate_table(
     df: DataFrame,
     dataset_name: str,
@@ -302,33 +258,10 @@ def validate_table(
 ) -> DataFrame:
     """Results of ``rules`` on ``df``, one row per rule (per group).
 
-    ``types`` are the inferred column types of ``df`` (see
-    :func:`lendwise.operators.profiling.infer_types_on_driver`); text columns
-    are compared in that type, booleans as 0 and 1.
+    ``types`` are the inferred types of the text columns that
+    :func:`columns_to_type` names; a text column without one is no number.
     """
-    indexed = [(i, r) for i, r in enumerate(rules) if r.dataset_name == dataset_name]
-    if not indexed:
-        return df.sparkSession.createDataFrame([], _result_schema(df, tuple(group_cols)))
-    return _assemble([_table_parts(df, dataset_name, indexed, types, tuple(group_cols))], tuple(group_cols))
-
-
-def _result_schema(df: DataFrame, group_cols):
-    from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
-
-    fields = [StructField(g, df.schema[g].dataType) for g in group_cols]
-    fields += [
-        StructField("dataset_name", StringType()),
-        StructField("column_name", StringType()),
-        StructField("rule", StringType()),
-        StructField("success", BooleanType()),
-        StructField("element_count", LongType()),
-        StructField("missing_count", LongType()),
-        StructField("unexpected_count", LongType()),
-        StructField("unexpected_percent", DoubleType()),
-        StructField("sample", ArrayType(StringType())),
-        StructField("error", StringType()),
-    ]
-    return StructType(fields)
+    return _results({dataset_name: df}, rules, {dataset_name: types}, tuple(group_cols))
 
 
 def validate_tables(
@@ -338,17 +271,9 @@ def validate_tables(
     group_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Results for every rule whose dataset is among ``tables``: one scan
-    per table, then one shared pipeline for duplicates and samples."""
-    indexed = list(enumerate(rules))
-    parts = [
-        _table_parts(df, name, [(i, r) for i, r in indexed if r.dataset_name == name], types[name], tuple(group_cols))
-        for name, df in tables.items()
-        if any(r.dataset_name == name for r in rules)
-    ]
-    if not parts:
-        any_df = next(iter(tables.values()))
-        return any_df.sparkSession.createDataFrame([], _result_schema(any_df, tuple(group_cols)))
-    return _assemble(parts, tuple(group_cols))
+    per table, then one shared pipeline for counts and samples."""
+    checked = {name: df for name, df in tables.items() if any(r.dataset_name == name for r in rules)}
+    return _results(checked or tables, rules, types, tuple(group_cols))
 
 
 def summarize(results: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:

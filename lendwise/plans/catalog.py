@@ -190,7 +190,7 @@ def _profile_column_sql(table: str, ordinal: int, column: str, kind: str) -> str
         lo = "min(CAST(v AS DOUBLE))" if numeric else "CAST(NULL AS DOUBLE)"
         hi = "max(CAST(v AS DOUBLE))" if numeric else "CAST(NULL AS DOUBLE)"
     return f"""
-SELECT '{table}' AS dataset_name, '{column}' AS column_name, {ordinal} AS ordinal, {inferred} AS inferred_type,
+SELECT '{table}' AS dataset_name, '{column}' AS column_name, {ordinal} AS ordinal, '{kind}' AS stored_type, {inferred} AS inferred_type,
   count(*) AS row_count, count(*) - count(v) AS null_count, count(DISTINCT CAST(v AS VARCHAR)) AS distinct_count,
   {lo} AS min_value, {hi} AS max_value
 FROM (SELECT {v} AS v FROM {table}) c"""
@@ -208,7 +208,7 @@ _CATALOG_TYPE_SQL = (
 )
 
 PROFILE_SQL = f"""
-SELECT dataset_name, column_name, ordinal, inferred_type, {_CATALOG_TYPE_SQL} AS catalog_type, row_count, null_count,
+SELECT dataset_name, column_name, ordinal, stored_type, inferred_type, {_CATALOG_TYPE_SQL} AS catalog_type, row_count, null_count,
   distinct_count, null_count > 0 AS nullable,
   distinct_count + CASE WHEN null_count > 0 THEN 1 ELSE 0 END = row_count AS uniqueness, min_value, max_value
 FROM ({_PROFILE_SQL}) p

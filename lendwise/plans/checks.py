@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.patterns import DEFAULT_TEXT_PATTERN
-from lendwise.operators.profiling import infer_types_on_driver
 from lendwise.operators.validation import (
     BETWEEN,
     MATCH,
@@ -15,12 +14,11 @@ from lendwise.operators.validation import (
     Rule,
     collect_rules,
     summarize,
-    validate_table,
     validate_tables,
 )
 from lendwise.plans.catalog import PROFILE_SQL, RAW_SCHEMAS
 from lendwise.plans.cleaning import NULL_TOKENS_SQL, untoken_sql
-from lendwise.plans.common import raw_tables, types_by_dataset
+from lendwise.plans.common import raw_tables, types_for_rules
 from lendwise.session import new_folder
 from lendwise.sources.sinks import append_history, read_history, write_parquet
 from lendwise.sources.tables import RAW_DATASETS, read_table
@@ -29,9 +27,9 @@ CHECK_COLUMNS = ["element_count", "missing_count", "unexpected_count", "unexpect
 
 
 def check_column(df: DataFrame, dataset_name: str, rule: Rule) -> DataFrame:
-    """One rule on one column, typed as the CSV scan would type it."""
-    types = infer_types_on_driver(df.select(f"`{rule.column_name}`"))
-    return validate_table(df, dataset_name, [rule], types).select(*CHECK_COLUMNS)
+    """One rule on one column."""
+    tables = {dataset_name: df}
+    return validate_tables(tables, [rule], types_for_rules(tables, [rule])).select(*CHECK_COLUMNS)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +58,7 @@ def suite_results(spark: SparkSession, folder: str, rules_folder: str | None = N
     """Results of the stored suite on the whole raw datasets."""
     tables = raw_tables(spark, folder)
     rules = collect_rules(read_table(spark, rules_folder or folder, "quality_rules"), RAW_DATASETS)
-    return validate_tables(tables, rules, types_by_dataset(tables))
+    return validate_tables(tables, rules, types_for_rules(tables, rules))
 
 
 def validate_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +164,7 @@ VALIDATE_RAW_DATASETS_SQL = f"""
 WITH p AS ({PROFILE_SQL}),
 tables AS (SELECT dataset_name, max(row_count) AS row_count FROM p GROUP BY 1),
 r AS (
-  SELECT q.dataset_name, q.column_name, q.rule, q.min, q.max, q.regex, p.inferred_type, p.null_count,
+  SELECT q.dataset_name, q.column_name, q.rule, q.min, q.max, q.regex, p.stored_type, p.inferred_type, p.null_count,
     t.row_count,
     CASE WHEN p.column_name IS NULL THEN 'column ' || q.column_name || ' does not exist in ' || q.dataset_name
          WHEN q.rule = 'expect_column_values_to_be_between' AND q.min IS NULL AND q.max IS NULL
@@ -175,8 +173,8 @@ r AS (
               AND p.inferred_type NOT IN ('bigint', 'int', 'double', 'boolean')
               THEN 'range rule on column ' || q.column_name || ' of type ' || p.inferred_type || ', which is not numeric'
          WHEN q.rule = 'expect_column_values_to_match_regex' AND q.regex IS NULL THEN 'pattern rule has no pattern'
-         WHEN q.rule = 'expect_column_values_to_match_regex' AND p.inferred_type <> 'string'
-              THEN 'pattern rule on column ' || q.column_name || ' of type ' || p.inferred_type || ', which is not text'
+         WHEN q.rule = 'expect_column_values_to_match_regex' AND p.stored_type <> 'string'
+              THEN 'pattern rule on column ' || q.column_name || ' of type ' || p.stored_type || ', which is not text'
          WHEN q.rule NOT IN ('expect_column_values_to_not_be_null', 'expect_column_values_to_be_unique',
               'expect_column_values_to_be_between', 'expect_column_values_to_match_regex') THEN 'unknown rule ' || q.rule
     END AS error
@@ -192,10 +190,7 @@ cells AS (
 ),
 typed AS (
   SELECT dataset_name, column_name, value,
-    CASE kind WHEN 'bigint' THEN CAST(TRY_CAST(value AS BIGINT) AS VARCHAR)
-              WHEN 'double' THEN CAST(TRY_CAST(value AS DOUBLE) AS VARCHAR)
-              WHEN 'boolean' THEN CASE WHEN value IN ('True', 'TRUE', 'true') THEN 'true' ELSE 'false' END
-              ELSE value END AS text,
+    value AS text,
     CASE WHEN kind = 'boolean' THEN CASE WHEN value IN ('True', 'TRUE', 'true') THEN 1.0 ELSE 0.0 END
          WHEN kind = 'string' THEN NULL
          ELSE TRY_CAST(CASE WHEN value = 'true' THEN '1' WHEN value = 'false' THEN '0' ELSE value END AS DOUBLE) END AS num

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators.cleaning import CLEANERS
 from lendwise.operators.profiling import inferred_types
+from lendwise.operators.validation import Rule, columns_to_type
 from lendwise.sources.tables import RAW_DATASETS, read_table, read_tables
 
 
@@ -17,9 +18,12 @@ def cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return CLEANERS[name](read_table(spark, folder, name))
 
 
-def types_by_dataset(tables: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
-    """Inferred column types of each table, collected (one row per column)."""
+def types_for_rules(tables: dict[str, DataFrame], rules: list[Rule]) -> dict[str, dict[str, str]]:
+    """Inferred types of the text columns whose rules depend on them,
+    collected (one row per column)."""
+    found = {name: columns_to_type(df, name, rules) for name, df in tables.items()}
+    chosen = {name: tables[name].select(*(f"`{c}`" for c in columns)) for name, columns in found.items() if columns}
     out: dict[str, dict[str, str]] = {name: {} for name in tables}
-    for r in inferred_types(tables).collect():
+    for r in inferred_types(chosen).collect() if chosen else []:
         out[r["dataset_name"]][r["column_name"]] = r["inferred_type"]
     return out

@@ -129,3 +129,24 @@ def test_line_ends_follow_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(F.col("v").rlike(to_java_regex(pattern))).collect()]
     assert got == [re.search(pattern, v) is not None for v in values]
+
+
+def test_python_patterns_match_the_same_texts(spark):
+    import re
+
+    patterns = {
+        r"^[a-z]+\Z": ["abc", "abc\n"],
+        r"^\S+$": ["a\x1cb", "ab"],
+        r"^[^\S]+$": [" \x1d", "a"],
+        r"^[a-z&&b]+$": ["a&b", "a|b"],
+        "^[[a-z]+$": ["[ab", "(ab"],
+        "^[]a]+$": ["]a", "b"],
+        "^(?P<first_part>[a-z]+)-(?P=first_part)$": ["ab-ab", "ab-ba"],
+        "^a{,2}$": ["aa", "aaa"],
+        "^a{x}$": ["a{x}", "ax"],
+        r"^\0?$": ["\x00", "0"],
+    }
+    for pattern, values in patterns.items():
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [r[0] for r in df.select(F.col("v").rlike(to_java_regex(pattern))).collect()]
+        assert got == [re.search(pattern, v) is not None for v in values], pattern

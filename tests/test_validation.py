@@ -59,6 +59,59 @@ def test_errors_do_not_stop_other_rules(spark):
     assert (summary["evaluated"], summary["successful"], summary["unsuccessful"], summary["success"]) == (5, 1, 4, False)
 
 
+def test_learned_rules_pass_on_texts_that_look_like_numbers(spark):
+    """Texts are compared as stored: 007 is not 7, and long numbers are present."""
+    for values in (["007", "7", "1"], ["1.0", "1", "2.5"], ["12345678901234567890", "22345678901234567890", "5"]):
+        df = spark.createDataFrame([(v,) for v in values], "c string")
+        rules = collect_rules(learn_rules(profile_table(df, "t")))
+        failed = [r for r in validate_table(df, "t", rules, infer_types_on_driver(df)).collect() if not r["success"]]
+        assert rules and not failed, (values, failed)
+
+
+def test_invalid_pattern_reports_one_error(spark):
+    df = spark.createDataFrame([("a",), ("b",)], "c string")
+    # Python rejects the first, only Spark the second.
+    for broken in ("(", "(a)?(?(1)b|c)"):
+        rules = [Rule("t", "c", MATCH, regex=broken), Rule("t", "c", MATCH, regex="^a$"), Rule("t", "c", UNIQUE)]
+        rows = validate_table(df, "t", rules, {}).collect()
+        assert sorted((r["unexpected_count"], r["error"] is None) for r in rows if r["error"] is None) == [(0, True), (1, True)]
+        (error,) = [r for r in rows if r["error"]]
+        assert error["success"] is False and error["element_count"] is None and "invalid pattern" in error["error"]
+
+
+def test_pattern_on_text_without_values_passes(spark):
+    r = _check(spark, [None, "n/a"], "c string", Rule("t", "c", MATCH, regex="^x$"))
+    assert (r["error"], r["success"], r["missing_count"]) == (None, True, 2)
+
+
+def test_instants_that_share_a_local_text_are_distinct(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # An hour apart, both 01:30 on the night clocks go back.
+        df = spark.sql("SELECT timestamp_seconds(s) AS c FROM VALUES (1604208600), (1604212200) AS t(s)")
+        assert profile_table(df, "t").first()["uniqueness"] is True
+        assert validate_table(df, "t", [Rule("t", "c", UNIQUE)], {}).first()["success"] is True
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_each_table_is_read_once(spark, tmp_path):
+    """Later steps read the counted values, not the table."""
+    df = spark.range(50).selectExpr("id % 7 AS c", "cast(id AS string) AS s")
+    df.write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    rules = [Rule("t", "c", UNIQUE), Rule("t", "c", BETWEEN, min=1.0), Rule("t", "s", MATCH, regex="^1")]
+    result = validate_table(df, "t", rules, {})
+    assert "FileScan" not in result._jdf.queryExecution().executedPlan().toString()
+    assert [r["unexpected_count"] for r in result.orderBy("column_name", "rule").collect()] == [8, 50, 39]
+
+
+def test_empty_table(spark):
+    r = _check(spark, [], "c long", Rule("t", "c", UNIQUE))
+    assert (r["element_count"], r["unexpected_count"], r["unexpected_percent"], r["success"]) == (0, 0, None, True)
+
+
 def test_sample_keeps_twenty_smallest(spark):
     df = spark.range(100).select(F.col("id").alias("c"))
     r = validate_table(df, "t", [Rule("t", "c", BETWEEN, min=50.0)], {"c": "bigint"}).collect()[0]
