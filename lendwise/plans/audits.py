@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import approximate, audits
+from lendwise.operators import approximate, audits, portfolio
 from lendwise.operators.cleaning import clean_customers
 from lendwise.plans.common import cleaned
 from lendwise.sources.tables import read_table
@@ -35,6 +35,16 @@ def orphan_loans(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_loans(cleaned(spark, folder, "loan_data"), cleaned(spark, folder, "customers"))
 
 
+def portfolio_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per status as known at the end of each month."""
+    return portfolio.status_history(read_table(spark, folder, "loan_data"))
+
+
+def reconcile_regional_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that the regional extract lacks, adds or gives other amounts."""
+    return portfolio.differing_amounts(read_table(spark, folder, "loan_data"), read_table(spark, folder, "loan_with_region"))
+
+
 def hot_borrower_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return audits.hot_borrowers(cleaned(spark, folder, "loan_data"), top=10)
 

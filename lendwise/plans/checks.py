@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from lendwise.operators.validation import (
 from lendwise.plans.catalog import PROFILE_SQL, RAW_SCHEMAS
 from lendwise.plans.cleaning import NULL_TOKENS_SQL, untoken_sql
 from lendwise.plans.common import raw_tables, types_for_rules
-from lendwise.session import new_folder
+from lendwise.session import new_folder, shared_root
 from lendwise.sources.sinks import append_history, read_history, write_parquet
 from lendwise.sources.tables import RAW_DATASETS, read_table
 
@@ -62,14 +64,15 @@ def suite_results(spark: SparkSession, folder: str, rules_folder: str | None = N
 
 
 def validate_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the six raw datasets against the stored suite; keep the
-    results under dataset name and run id, and the per-dataset summary."""
-    out = new_folder(spark, "validation")
+    """Check the six raw datasets against the stored suite and add the results
+    to the history that all runs share, under dataset name and run id, with
+    the per-dataset summary beside them. Returns this run's results."""
+    out = f"{shared_root(spark)}/lendwise/validation"
     results = suite_results(spark, folder)
-    run_id = "run_" + out.rsplit("-", 1)[-1]
+    run_id = f"run_{uuid.uuid4().hex[:12]}"
     append_history(results, f"{out}/results", run_id)
     history = read_history(spark, f"{out}/results").where(F.col("run_id") == run_id)
-    write_parquet(summarize(history), f"{out}/summary")
+    write_parquet(summarize(history), f"{out}/summary/run_id={run_id}")
     return history.select(
         "dataset_name",
         "column_name",

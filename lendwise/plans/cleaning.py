@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.tokens import null_token_cells
 from lendwise.operators import audits
-from lendwise.operators.cleaning import CLEANERS
+from lendwise.operators.cleaning import CLEANERS, label_unknown
 from lendwise.operators.versions import dedupe_rows, latest_versions, status_transitions
 from lendwise.plans.common import cleaned, raw_tables
 from lendwise.session import new_folder
 from lendwise.sources.csv import read_csv_text, write_csv
+from lendwise.sources.deliveries import delivered_loans
 from lendwise.sources.sinks import replace_table
 from lendwise.sources.tables import CLEANED_NAMES, read_table
 
@@ -52,6 +53,19 @@ def latest_loans(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(cleaned(spark, folder, "loan_data"))
 
 
+def loans_with_unknown_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned loans for display: missing rates and terms read Unknown."""
+    return label_unknown(cleaned(spark, folder, "loan_data"))
+
+
+def load_delivered_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the delivered loan files in one typed table, written
+    and read back."""
+    out = new_folder(spark, "delivered-loans")
+    delivered_loans(read_table(spark, folder, "delivered_files")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def loan_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How statuses change between consecutive deliveries of a loan."""
     return status_transitions(read_table(spark, folder, "loan_data"))
@@ -74,14 +88,14 @@ def replace_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean all six raw datasets, publish each as a Parquet table and a CSV
-    export (replacing earlier versions), and count the published rows."""
+    """Clean all six raw datasets, publish each as table ``cleaned_NAME`` and as
+    a CSV export, and count the published rows. The tables' names lead to the
+    newest version; files of earlier ones stay for whoever still reads them."""
     out = new_folder(spark, "cleaned")
     counts = None
     for raw_name, df in raw_tables(spark, folder).items():
         name = CLEANED_NAMES[raw_name]
-        table = CLEANERS[raw_name](df)
-        table.write.mode("overwrite").parquet(f"{out}/tables/{name}")
+        replace_table(CLEANERS[raw_name](df), f"cleaned_{name}", f"{out}/tables/{name}")
         written = spark.read.parquet(f"{out}/tables/{name}")
         write_csv(written, f"{out}/csv/{name}")
         count = written.groupBy().count().select(F.lit(name).alias("dataset_name"), F.col("count").alias("row_count"))

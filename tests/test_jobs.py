@@ -68,3 +68,16 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch):
     assert {"approval_rate_by_segment", "validate_raw_datasets", "clean_loans", "publish_marts"} <= set(names)
     main(["state_lookup_integrity", f"{data_dir}/sf0.001", "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() >= 1
+
+
+def test_validation_runs_add_to_one_history(spark, data_dir):
+    from lendwise.session import shared_root
+    from lendwise.sources.sinks import read_history
+
+    def runs():
+        return read_history(spark, f"{shared_root(spark)}/lendwise/validation/results").select("run_id").distinct().count()
+
+    results = checks.validate_raw_datasets(spark, f"{data_dir}/sf0.001").count()
+    before = runs()
+    assert checks.validate_raw_datasets(spark, f"{data_dir}/sf0.001").count() == results
+    assert runs() == before + 1
