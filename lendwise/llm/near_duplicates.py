@@ -7,8 +7,8 @@ band are candidates. Exact Jaccard similarity of their whole texts decides.
 Copies with the same words are folded into one representative first, and the
 members of a band's bucket are compared with a leader, not with each other, so
 work follows the number of documents however large a group of copies is. Where
-that leaves a bucket in several groups, a second search compares documents of
-different groups, so no link between groups is lost.
+that leaves a bucket in several groups, a second search finds further pairs by
+the shingles in which members differ from their leader, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm import darts
@@ -95,34 +95,51 @@ def signatures(docs: DataFrame, weights: str = "unit") -> DataFrame:
     )
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by leader, the leader's own text first."""
+def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """(leader, member, shingles of each) for each member of a slice. Rows
+    come by leader, the leader's own text first."""
     leader, own = None, np.zeros(0, np.uint64)
     for part in slices(batches, "text"):
         owner, element, _ = shingle_sets(part.column("text"), WORDS)
         first = np.searchsorted(owner, np.arange(part.num_rows + 1))
-        a, b = [], []
+        found = []
         leaders, members = part.column("leader").to_pylist(), part.column("member").to_pylist()
         for i, (of, doc) in enumerate(zip(leaders, members, strict=True)):
             mine = element[first[i] : first[i + 1]]
             if of == doc:
                 leader, own = of, mine.copy()
             elif of == leader and len(own):
-                place = np.minimum(np.searchsorted(own, mine), len(own) - 1)
-                common = int((own[place] == mine).sum())
-                if common >= SIMILARITY * (len(own) + len(mine) - common):
-                    a.append(of)
-                    b.append(doc)
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                found.append((of, doc, own, mine))
+        if found:
+            yield found
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the distinct pairs (leader, member) whose whole texts have a
-    Jaccard similarity of SIMILARITY or more, as (a, b).
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found in _led(batches):
+        a, b = [], []
+        for of, doc, own, mine in found:
+            place = np.minimum(np.searchsorted(own, mine), len(own) - 1)
+            common = int((own[place] == mine).sum())
+            if common >= SIMILARITY * (len(own) + len(mine) - common):
+                a.append(of)
+                b.append(doc)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    Texts go to their leaders and are sorted there, so a task holds one
-    leader's shingles and one slice of members at a time."""
+
+def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["leader", "member", "leader_size", "size", "differences"]
+    for found in _led(batches):
+        apart = [np.setxor1d(own, mine, assume_unique=True).view(np.int64) for _, _, own, mine in found]
+        ends = np.cumsum([0] + [len(x) for x in apart])
+        columns = [[of for of, *_ in found], [doc for _, doc, *_ in found]]
+        columns += [[len(own) for _, _, own, _ in found], [len(mine) for *_, mine in found]]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(apart)))
+        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns), lists], names)
+
+
+def _with_leaders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of distinct pairs (leader, member), sorted by leader, so a
+    task holds one leader's shingles and one slice of members at a time."""
     wanted = pairs.unionByName(pairs.select("leader", F.col("leader").alias("member")).distinct())
     return (
         docs.select(F.col("doc_id").alias("member"), "text")
@@ -130,7 +147,58 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         .repartition("leader")
         .sortWithinPartitions("leader", F.expr("member <> leader"), "member")
         .select("leader", "member", "text")
-        .mapInArrow(_compared, "a long, b long")
+    )
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct pairs (leader, member) whose whole texts have a
+    Jaccard similarity of SIMILARITY or more, as (a, b)."""
+    return _with_leaders(docs, pairs).mapInArrow(_compared, "a long, b long")
+
+
+def pairs_by_differences(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """Pairs of members of one leader that may be similar though not both are
+    similar to the leader, as (leader, member) without repeats.
+
+    Shingle sets x and y are similar if at most (|x| + |y|) / 9 shingles are in
+    one of them only. Write D for the shingles in which a member differs from
+    the leader L, and s for |D| - |x| / 9: then x and y must share at least
+    (s(x) + s(y)) / 2 of their differences, and x is similar to L exactly if
+    s(x) <= |L| / 9. With differences ordered from rare to frequent, the first
+    one that x and y share leaves room for the others behind it, so few members
+    meet: variants of one text that differ in places of their own never do.
+    """
+    share = (1 - SIMILARITY) / (1 + SIMILARITY)
+    apart = stored(
+        _with_leaders(docs, families).mapInArrow(
+            _differing, "leader long, member long, leader_size long, size long, differences array<long>"
+        ),
+        "differences",
+    )
+    each = apart.selectExpr(
+        "leader",
+        "member",
+        "size",
+        f"leader_size * {share} AS near",
+        "size(differences) AS d",
+        f"size(differences) - size * {share} AS s",
+        "explode(differences) AS shingle",
+    )
+    holders = each.groupBy("leader", "shingle").agg(F.count("*").alias("holders"))
+    rare_first = Window.partitionBy("leader", "member").orderBy("holders", "shingle")
+    placed = each.join(holders, ["leader", "shingle"]).withColumn("place", F.row_number().over(rare_first))
+    placed = placed.where("holders > 1").withColumn("left", F.expr("d - place + 1.001"))
+    placed = stored(placed.drop("holders", "d", "place"), "differences")
+    # One of the two is not similar to the leader; the other's size is at most
+    # size / SIMILARITY, which bounds its s from below.
+    far = placed.where(f"s > near AND left >= (s - size * {share / SIMILARITY}) / 2").alias("x")
+    any_ = placed.where("left >= (s + near) / 2").alias("y")
+    return (
+        far.join(any_, ["leader", "shingle"])
+        .where("x.member <> y.member AND least(x.left, y.left) >= (x.s + y.s) / 2")
+        .where(f"least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)")
+        .selectExpr("least(x.member, y.member) AS leader", "greatest(x.member, y.member) AS member")
+        .distinct()
     )
 
 
@@ -182,27 +250,19 @@ def near_duplicates(docs: DataFrame, weights: str = "unit") -> DataFrame:
     links = stored(similar_pairs(docs, pairs), "links")
     groups = components(links)
 
-    # Buckets that still hold several groups: documents of their smaller groups
-    # meet the documents of the others.
+    # Buckets that still hold several groups may hide links between members.
     grouped = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "sketch", "coalesce(component, doc_id) AS grp"
-    )
-    sizes = grouped.groupBy("bucket", "grp").agg(F.count("*").alias("n"))
-    largest = (
-        sizes.groupBy("bucket")
-        .agg(F.max(F.struct("n", "grp")).alias("top"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .selectExpr("bucket", "top.grp AS largest")
+        "bucket", "doc_id", "size", "coalesce(component, doc_id) AS grp"
     )
-    open_rows = grouped.join(largest, "bucket")
-    small = open_rows.where("grp <> largest").selectExpr("bucket", "struct(doc_id, sketch, grp) AS l")
-    rest = (
-        open_rows.join(small, "bucket")
-        .where(f"grp <> l.grp AND (grp = largest OR doc_id > l.doc_id) AND {alike}")
-        .select(F.col("l.doc_id").alias("leader"), F.col("doc_id").alias("member"))
+    several = grouped.where("size > 2").groupBy("bucket").agg(F.min("grp").alias("one"), F.max("grp").alias("other"))
+    families = (
+        grouped.join(several.where("one <> other"), "bucket")
+        .join(leaders.selectExpr("bucket", "l.doc_id AS leader"), "bucket")
+        .where("doc_id <> leader")
+        .selectExpr("leader", "doc_id AS member")
         .distinct()
     )
-    rest = stored(rest.join(pairs, ["leader", "member"], "left_anti"), "pairs")
+    rest = stored(pairs_by_differences(docs, stored(families, "families")), "pairs")
     if not rest.isEmpty():
         found = similar_pairs(docs, rest)
         groups = components(stored(links.unionByName(found), "links"))
