@@ -16,7 +16,7 @@ from lendwise.sources.sinks import write_parquet
 from lendwise.sources.tables import RAW_DATASETS, read_table, table_path
 
 
-def _paths(folder: str) -> dict[str, str]:
+def raw_paths(folder: str) -> dict[str, str]:
     return {name: table_path(folder, name) for name in RAW_DATASETS}
 
 
@@ -51,7 +51,7 @@ def register_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six raw datasets, keeping existing ids and paths, and
     write the updated dataset table."""
     out = new_folder(spark, "catalog-datasets")
-    updated = cat.register_datasets(spark, read_table(spark, folder, "catalog_datasets"), _paths(folder))
+    updated = cat.register_datasets(spark, read_table(spark, folder, "catalog_datasets"), raw_paths(folder))
     write_parquet(updated, out)
     return spark.read.parquet(out)
 
@@ -95,7 +95,7 @@ def catalog_into(spark: SparkSession, folder: str, catalog_folder: str, out: str
         raw_tables(spark, folder),
         read_table(spark, catalog_folder, "catalog_datasets"),
         read_table(spark, catalog_folder, "catalog_columns"),
-        _paths(folder),
+        raw_paths(folder),
     )
     write_parquet(datasets, table_path(out, "catalog_datasets"))
     write_parquet(columns, table_path(out, "catalog_columns"))
@@ -122,7 +122,7 @@ def store_rules_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
         raw_tables(spark, folder),
         read_table(spark, folder, "catalog_datasets"),
         read_table(spark, folder, "catalog_columns"),
-        _paths(folder),
+        raw_paths(folder),
     )
     return cat.store_rules(columns, datasets, rules_as_json(learn_rules(profile)), profile)
 
@@ -136,7 +136,7 @@ def learn_and_store_rules(spark: SparkSession, folder: str) -> DataFrame:
         raw_tables(spark, folder),
         read_table(spark, folder, "catalog_datasets"),
         read_table(spark, folder, "catalog_columns"),
-        _paths(folder),
+        raw_paths(folder),
     )
     learned = learn_rules(profile)
     suite = merge_rules(read_table(spark, folder, "quality_rules"), learned)

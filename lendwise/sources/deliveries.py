@@ -59,6 +59,40 @@ def file_records(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return files.select("path", "delivered_at", "content").mapInArrow(read, f"path string, delivered_at timestamp, {fields}")
 
 
+def file_cells(files: DataFrame) -> DataFrame:
+    """Every cell of every file as (path, column_name, value, n) with n = 1,
+    and a row with n = 0 and no value for each header column, so that files
+    without records keep their columns.
+
+    Column names stay as written; of columns with one name the first counts.
+    Blank lines are no records, and cells that a short record lacks are null.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                rows = csv.reader(io.StringIO(content.as_py() or "", newline=""))
+                places: dict[str, int] = {}
+                for place, name in enumerate(next(rows, [])):
+                    places.setdefault(name, place)
+                records = (row for row in rows if row)
+                some: list[list[str]] = []
+                n = 0
+                while places and (n == 0 or some):
+                    for name, place in places.items():
+                        values = [row[place] if place < len(row) else None for row in some] if n else [None]
+                        columns = [[path] * len(values), [name] * len(values), values]
+                        yield pa.RecordBatch.from_arrays(
+                            [*(pa.array(x, pa.string()) for x in columns), pa.array([n] * len(values), pa.int64())],
+                            ["path", "column_name", "value", "n"],
+                        )
+                    n = 1
+                    some = list(itertools.islice(records, _RECORDS_A_BATCH))
+
+    return files.select("path", "content").mapInArrow(read, "path string, column_name string, value string, n long")
+
+
 def delivered_loans(files: DataFrame) -> DataFrame:
     """One typed row per record of the delivered loan files, with null tokens
     as null; ids and all other texts stay as delivered."""
