@@ -28,6 +28,7 @@ from lendwise.functions.classify import (
     risk_class,
 )
 from lendwise.functions.numbers import ratio
+from lendwise.session import shared_root
 
 APPROVAL_KEYS = ["home_ownership", "employment_length", "verification_status"]
 PERFORMANCE_KEYS = ["home_ownership", "verification_status"]
@@ -184,14 +185,17 @@ def regional_stats(loan_with_region: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def regional_stats_from_partials(loan_with_region: DataFrame, per_loan: DataFrame) -> DataFrame:
-    rows = loan_with_region.where(F.col("region").isNotNull()).select("loan_id", "loan_amount", "region")
+    # Rows of one loan and region add up before the join, null ids included, so
+    # no id brings more rows to it than there are regions.
+    rows = (
+        loan_with_region.where(F.col("region").isNotNull())
+        .groupBy("loan_id", "region")
+        .agg(F.sum("loan_amount").alias("amount"), F.count(F.lit(1)).alias("times"))
+    )
     joined = rows.join(per_loan, "loan_id", "left")
     return joined.groupBy("region").agg(
-        F.sum(F.col("loan_amount") * F.coalesce(F.col("k"), F.lit(1))).alias("total"),
-        F.sum("rate_sum").alias("rate_sum"),
-        F.sum("rate_n").alias("rate_n"),
-        F.sum("term_sum").alias("term_sum"),
-        F.sum("term_n").alias("term_n"),
+        F.sum(F.col("amount") * F.coalesce(F.col("k"), F.lit(1))).alias("total"),
+        *[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("rate_sum", "rate_n", "term_sum", "term_n")],
     )
 
 
@@ -333,16 +337,9 @@ def marts_from_partials(
 
 def build_marts(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four published marts from the cleaned datasets (keyed by raw
-    dataset name), in report form."""
+    dataset name), in report form. Both segment marts read the same sums per
+    borrower, which are stored once."""
     loans = cleaned["loan_data"]
-    customers = cleaned["customers"]
-    return {
-        "approval_rate": approval_rate_report(approval_rate_by_segment(loans, customers)),
-        "regional_loan_trends": regional_trends_report(
-            regional_loan_trends(cleaned["loan_with_region"], loans)
-        ),
-        "loan_purpose_trends": purpose_trends_report(
-            loan_purpose_trends(loans, cleaned["loan_purposes"], cleaned["loan_count_yearwise"])
-        ),
-        "performance_by_segment": performance_report(performance_by_segment(loans, customers)),
-    }
+    shared_root(loans.sparkSession)
+    borrowers = borrower_partials(loans).checkpoint()
+    return marts_from_partials(borrowers, loan_partials(loans), purpose_year_counts(loans), cleaned, cleaned["customers"])
