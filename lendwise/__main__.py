@@ -16,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("catalog", "checks", "cleaning", "reports", "audits")
+PLAN_MODULES = ("catalog", "checks", "cleaning", "reports", "audits", "deliveries", "stages")
 
 
 def jobs() -> dict:
@@ -28,7 +28,8 @@ def jobs() -> dict:
                 callable(fn)
                 and not attr.startswith("_")
                 and getattr(fn, "__module__", "") == module.__name__
-                and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+                and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+                and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
             ):
                 found[attr] = fn
     return found
