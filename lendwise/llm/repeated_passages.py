@@ -3,9 +3,10 @@
 Of each text only the suffixes that start at a minimiser are kept: every
 passage of 50 words has one, and equal passages have the same. Each travels
 with the words around it to the task of its minimiser, where suffixes are
-sorted. Neighbours in that order share the most words to the right; the match
-is then extended to the left. A second order, by the words to the left, finds
-partners that share more on that side.
+sorted by the words to the right, and again by those to the left. Suffixes that
+share some number of words on a side are a range of that order, so a passage of
+50 words is known by a range on each side. All documents that have it are in
+both: it is shared if their smallest and largest doc_id differ.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from lendwise.llm.text import Words, runs_of_words
 PASSAGE = 50
 GRAM = 8
 REACH = PASSAGE - GRAM
-# Neighbours compared on each side, and bytes of tokens sorted at once.
-NEIGHBOURS, SORTED = 3, 8 << 20
+# Bytes of tokens sorted at once.
+SORTED = 8 << 20
 
 
 def _suffixes(w: Words, at: np.ndarray, least: np.ndarray) -> tuple:
@@ -43,10 +44,21 @@ def _suffixes(w: Words, at: np.ndarray, least: np.ndarray) -> tuple:
     return most[spot], begin, end, spot - begin
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Leading words that rows have in common (0 is no word)."""
+def _sorted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of rows by their words, and the leading words that each has in
+    common with the one before it (0 is no word)."""
+    rows = np.ascontiguousarray(rows)
+    order = np.argsort(rows.view(f"S{rows.shape[1] * 4}").ravel(), kind="stable")
+    a, b = rows[order[:-1]], rows[order[1:]]
     same = (a == b) & (a > 0)
-    return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
+    return order, np.append(0, np.where(same.all(axis=1), rows.shape[1], same.argmin(axis=1)))
+
+
+def _ranges(order: np.ndarray, common: np.ndarray, words: int) -> np.ndarray:
+    """For each row, the range of rows with the same leading words."""
+    found = np.empty(len(order), np.int64)
+    found[order] = np.cumsum(common < words)
+    return found
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,31 +68,34 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = unpack_tokens(b"".join(raw))
         token = (np.unique(tokens, return_inverse=True)[1] + 1).astype(">u4")
         start = np.cumsum(size) - size
-        padded = np.append(token, np.zeros(1, ">u4"))
 
-        def row(offset: np.ndarray) -> np.ndarray:
-            inside = (offset >= 0) & (offset < size[:, None])
-            return padded[np.where(inside, start[:, None] + offset, len(token))]
+        def row(places: range) -> np.ndarray:
+            """The words at these places from the mark."""
+            found = np.zeros((len(places), len(size)), ">u4")
+            for words, place in zip(found, places, strict=True):
+                inside = np.flatnonzero((mark + place >= 0) & (mark + place < size))
+                words[inside] = token[(start + mark)[inside] + place]
+            return found.T
 
-        right = row(mark[:, None] + np.arange(PASSAGE))
-        left = row(mark[:, None] - 1 - np.arange(REACH))
+        right, left = _sorted(row(range(PASSAGE))), _sorted(row(range(-1, -REACH - 1, -1)))
         low, high = np.array(held.low), np.array(held.high)
-        several = low < high
-        # A passage that several documents have whole needs no partner.
-        whole = several & (size >= PASSAGE)
-        first, last, earliest = np.where(whole, 0, mark), np.where(whole, size, mark), low.copy()
-        for sides in ((right, left), (left, right)):
-            key = np.ascontiguousarray(np.concatenate(sides, axis=1))
-            order = np.argsort(key.view(f"S{key.shape[1] * 4}").ravel(), kind="stable")
-            for by in range(1, NEIGHBOURS + 1):
-                a, b = order[:-by], order[by:]
-                after, before = _common(right[a], right[b]), _common(left[a], left[b])
-                apart = several[a] | several[b] | (low[a] != low[b])
-                match = apart & (after + before >= PASSAGE) & (after >= GRAM)
-                for x, y in ((a[match], b[match]), (b[match], a[match])):
-                    np.minimum.at(first, x, mark[x] - before[match])
-                    np.maximum.at(last, x, mark[x] + after[match])
-                    np.minimum.at(earliest, x, low[y])
+        first, last, earliest = mark.copy(), mark.copy(), low.copy()
+        for before in range(REACH + 1):
+            after = PASSAGE - before
+            some = np.flatnonzero((mark >= before) & (size - mark >= after))
+            if not len(some):
+                continue
+            window = (_ranges(*right, after) * (len(mark) + 1) + _ranges(*left, before))[some]
+            order = np.argsort(window, kind="stable")
+            some, window = some[order], window[order]
+            one = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+            count = np.diff(np.append(one, len(some)))
+            least = np.minimum.reduceat(low[some], one)
+            shared = np.repeat(least < np.maximum.reduceat(high[some], one), count)
+            which = some[shared]
+            first[which] = np.minimum(first[which], mark[which] - before)
+            last[which] = np.maximum(last[which], mark[which] + after)
+            earliest[which] = np.minimum(earliest[which], np.repeat(least, count)[shared])
         found = (last > first)[number]
         which = number[found]
         if len(which):
@@ -95,8 +110,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id (unique; rows with a null id are left out) and text;
     other columns are ignored. Returns doc_id, begin and end (words, from 0,
-    end exclusive), n_words, earliest_doc_id (the smallest doc_id seen with
-    part of the passage, which may be the document itself) and repeated:
+    end exclusive), n_words, earliest_doc_id (the smallest doc_id that has 50
+    words or more of the passage, which may be the document itself) and repeated:
     whether that is another, earlier document. Matches that touch are one
     passage. Null and short texts have none."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
