@@ -132,11 +132,13 @@ class Passages:
         return number
 
 
-def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[Passages, np.ndarray, np.ndarray, np.ndarray]]:
+def chunks(batches: Iterator[pa.RecordBatch], most: int, later: bool = False) -> Iterator[tuple[Passages, np.ndarray, np.ndarray, np.ndarray]]:
     """Cut a task's passages into chunks of about ``most`` bytes: the distinct
     passages, and number, doc_id and begin of each row. Equal windows meet in
     one chunk: it ends where the minimiser changes, and if one minimiser fills
-    more than a chunk, its distinct passages stay for the next."""
+    more than a chunk, its distinct passages stay for the next. With ``later``,
+    so do the rows of passages that only one document has so far: each row
+    comes out once, when it has met the documents after it as well."""
     held, rows, last, first_of_last = Passages(), [], None, 0
     read = 0
 
@@ -151,14 +153,23 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[Passa
                     yield out()
                     held, rows, read = Passages(), [], 0
                 last, first_of_last = key, len(held.low)
-            elif read > 2 * most:
-                yield out()
-                kept = Passages()
+            # Passages that wait are compared again only once half as many are
+            # new, so that the work does not grow with their square.
+            elif read > 2 * most and not (later and held.size > 3 * read):
+                waiting = []
+                if later:
+                    single = [number >= first_of_last and held.low[number] == held.high[number] for number, _, _ in rows]
+                    waiting = [row for row, waits in zip(rows, single, strict=True) if waits]
+                    rows = [row for row, waits in zip(rows, single, strict=True) if not waits]
+                if rows:
+                    yield out()
+                kept, moved = Passages(), {}
                 for (words_, mark_), number in held.number.items():
                     if number >= first_of_last:
-                        kept.add(words_, mark_, held.low[number])
+                        moved[number] = kept.add(words_, mark_, held.low[number])
                         kept.add(words_, mark_, held.high[number])
-                held, rows, read, first_of_last = kept, [], 0, 0
+                held, read, first_of_last = kept, 0, 0
+                rows = [(moved[number], doc, at) for number, doc, at in waiting]
             rows.append((held.add(tokens, mark, doc_id), doc_id, begin))
             read += len(tokens)
     if rows:

@@ -62,7 +62,7 @@ def _ranges(order: np.ndarray, common: np.ndarray, words: int) -> np.ndarray:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held, number, doc, begin in chunks(batches, SORTED):
+    for held, number, doc, begin in chunks(batches, SORTED, later=True):
         raw, mark = [x for x, _ in held.number], np.array([m for _, m in held.number])
         size = np.array([len(x) for x in raw]) // TOKEN_BYTES
         tokens = unpack_tokens(b"".join(raw))
