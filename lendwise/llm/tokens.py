@@ -2,13 +2,15 @@
 
 A byte-level tokenizer never joins text across the start of a run of white
 space, so texts are cut there and each distinct unit (a word with the space
-before it) is tokenized once and remembered. Ids equal those of the tokenizer
-on the whole text.
+before it) is tokenized once and remembered. Tokens that the file adds to its
+vocabulary, such as <|endoftext|>, are units of their own. Ids equal those of
+the tokenizer on the whole text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,10 @@ from lendwise.llm.text import mix, powers, utf8
 REMEMBERED, HELD_IDS = 1 << 20, 1 << 24
 
 
-def units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def units(column: pa.Array, added: re.Pattern[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the texts, begin, end and hash of their units, and the index of
-    each text's first unit (with one more entry)."""
+    each text's first unit (with one more entry). Texts are also cut around
+    what ``added`` matches."""
     data, at = utf8(column)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -34,6 +37,13 @@ def units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     opens[2:] &= data[:-2] != 0xC2
     opens[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     opens[at[:-1][np.diff(at) > 0]] = True
+    raw = data.tobytes() if added else b""
+    if added and added.search(raw):
+        for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+            for match in added.finditer(raw, a, b):
+                opens[match.start()] = True
+                opens[match.start() + 1 : match.end()] = False
+                opens[match.end() : match.end() + 1] = True
     begin = np.flatnonzero(opens)
     end = np.append(begin[1:], len(data))
     power, inverse = powers(len(data) + 1)
@@ -65,16 +75,30 @@ def byte_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in word): model["vocab"][word] for word in words}
 
 
+def added_tokens(path: str) -> dict[bytes, int]:
+    """Ids of the tokens that a tokenizer file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens") or []
+    for token in added:
+        spaced = token["content"][:1].isspace() and not token["content"].isspace()
+        if spaced or token.get("single_word") or token.get("lstrip") or token.get("rstrip"):
+            raise ValueError(f"{path}: the added token {token['content']!r} takes part in splitting words")
+    return {token["content"].encode(): token["id"] for token in added}
+
+
 class Tokens:
     """Tokenizes batches with a byte-level tokenizer file; holds a bounded
-    memory of units seen before. Control tokens spelled out in a text are
-    ordinary text."""
+    memory of units seen before. Added tokens spelled out in a text have
+    their own ids, as in the tokenizer."""
 
     def __init__(self, path: str):
         import tiktoken
 
         ranks = byte_ranks(path)
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = added_tokens(path)
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.pattern = re.compile(b"|".join(map(re.escape, longest_first))) if self.added else None
         self.size = np.zeros(max(ranks.values()) + 1, np.int64)
         for word, i in ranks.items():
             self.size[i] = len(word)
@@ -101,7 +125,11 @@ class Tokens:
         length = np.zeros(len(begin), np.int64)
         found = []
         for i in np.flatnonzero(apart).tolist():
-            found.append(self.encoding.encode_to_numpy(raw[begin[i] : end[i]].decode(), disallowed_special=()))
+            unit = raw[begin[i] : end[i]]
+            if unit in self.added:
+                found.append(np.array([self.added[unit]], np.uint32))
+            else:
+                found.append(self.encoding.encode_to_numpy(unit.decode(), disallowed_special=()))
             length[i] = len(found[-1])
         joined = np.flatnonzero(~apart)
         text = b"".join([raw[a:b] for a, b in zip(begin[joined].tolist(), end[joined].tolist(), strict=True)])
@@ -123,7 +151,7 @@ class Tokens:
         offset of each text's ids (with one more entry)."""
         if self.held > HELD_IDS:
             self.forget()
-        data, begin, end, hashed, first = units(column)
+        data, begin, end, hashed, first = units(column, self.pattern)
         slot = (hashed & np.uint64(REMEMBERED - 1)).astype(np.int64)
         start, length = self.start[slot], self.length[slot]
         new = np.flatnonzero(self.key[slot] != hashed)
