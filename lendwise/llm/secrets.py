@@ -1,9 +1,10 @@
 """Find credentials: known forms, and strings that look random.
 
-Long strings of mixed characters are tested against the alphabet of the
-encoding they seem to use (hexadecimal, base 32, letters and digits, base 64):
-are all characters equally frequent (chi-squared), do runs above and below the
-middle have the right number, and do neighbours correlate? Ordinary names and
+Long strings are tested against the narrowest alphabet that they fit
+(hexadecimal, letters, base 32, letters and digits, base 64): are all
+characters equally frequent (chi-squared), is their mean place in the middle,
+do runs above and below it have the right number, and do neighbours correlate?
+Letters are ordered by how frequent they are in words. Ordinary names and
 numbers fail one of these. Failing is a discovery, and how many discoveries
 may be false is controlled apart for each encoding and length, because short
 strings say less. Strings that pass are reported as random.
@@ -21,17 +22,24 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-# 20 characters or more with a letter and a digit.
-MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
+# 20 characters or more with a letter.
+LONG = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
 
-DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+DIGITS, LOWER = "0123456789", "etaoinsrhldcumfpgwybvkxjqz"
+UPPER = LOWER.upper()
 # Narrowest first: pattern of the whole string, and its alphabet in order.
 ENCODINGS = (
-    ("^[0-9a-f]+$", DIGITS + "abcdef"),
-    ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("^[0-9a-f]+(-[0-9a-f]+)*$", DIGITS + "abcdef"),
+    ("^[0-9A-F]+(-[0-9A-F]+)*$", DIGITS + "ABCDEF"),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z]+$", UPPER),
+    ("^[a-z2-7]+=*$", LOWER + "234567"),
     ("^[A-Z2-7]+=*$", UPPER + "234567"),
-    ("^[0-9A-Za-z]+$", DIGITS + UPPER + UPPER.lower()),
-    ("", UPPER + UPPER.lower() + DIGITS + "+/"),
+    ("^[0-9a-z]+$", LOWER + DIGITS),
+    ("^[0-9A-Z]+$", UPPER + DIGITS),
+    ("^[A-Za-z]+$", LOWER + UPPER),
+    ("^[0-9A-Za-z]+$", LOWER + UPPER + DIGITS),
+    ("", LOWER + UPPER + DIGITS + "+/"),
 )
 # Share of discoveries that may be false.
 FALSE_DISCOVERIES = 0.05
@@ -60,8 +68,11 @@ def _randomness(text: Column, alphabet: str) -> Column:
         changes = total(F.zip_with(pairs, following, lambda a, b: F.when((a > middle) != (b > middle), 1.0).otherwise(0.0)))
         runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = total(F.zip_with(pairs, following, lambda a, b: (a - middle) * (b - middle))) / spread / F.sqrt(n - 1)
-        return F.least(F.lit(1.0), 3 * F.least(_tail(chi), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial))))
+        level = total(F.transform(x, lambda a: a - middle)) / F.sqrt(n * spread)
+        return F.least(F.lit(1.0), 4 * F.least(_tail(chi), *(2 * _tail(F.abs(z)) for z in (level, runs, serial))))
 
+    # Base 64 has a second form, with - and _ for the last two characters.
+    text = F.translate(text, "-_", "+/")
     places = F.transform(F.split(F.regexp_replace(text, "=+$", ""), ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
     return let(F.filter(places, lambda i: i >= 0), tests)
 
@@ -87,7 +98,7 @@ def candidates(docs: DataFrame, *keep: str) -> DataFrame:
         length = F.least(F.floor(F.log2(F.length(s["found"]) / 10.0) * 2), F.lit(12)).cast("int")
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), encoding.alias("encoding"), length.alias("length"), p.alias("p"))
 
-    return docs.select(*keep, F.array_sort(known).alias("base"), F.transform(matches(text, MIXED), tested).alias("mixed"))
+    return docs.select(*keep, F.array_sort(known).alias("base"), F.transform(matches(text, LONG), tested).alias("mixed"))
 
 
 def discovery_limits(found: DataFrame, share: float = FALSE_DISCOVERIES) -> dict[tuple[int, int], float]:
