@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendwise.llm import (
     decontamination,
     embeddings,
+    merged_tokens,
     near_duplicates,
     packing,
     personal,
@@ -97,3 +98,16 @@ def passages_shared(spark: SparkSession, folder: str) -> DataFrame:
 def near_embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of close embeddings: vec_id, n_links, component_id, kept."""
     return embeddings.near_embeddings(read(spark, folder, "embeddings"))
+
+
+def tokens_and_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by words and decoded again: number of tokens,
+    digests of the ids and of the decoded text."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = merged_tokens.encoded(read(spark, folder, "documents"), tokenizer)
+    return merged_tokens.decoded(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(merged_tokens.ids_as_text(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

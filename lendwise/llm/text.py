@@ -19,6 +19,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+# Weighs a string's length in its hash: NUL characters add nothing else.
+LENGTH = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
@@ -110,7 +112,7 @@ def words(column: pa.Array) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.multiply(data, power[:-1], out=total[1:])
     np.cumsum(total[1:], out=total[1:])
-    hashed = mix((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+    hashed = mix((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64) * LENGTH)
     first = np.searchsorted(begin, at)
     doc = np.repeat(np.arange(len(column)), np.diff(first))
     return Words(data, doc, begin, end, hashed, first)

@@ -15,7 +15,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from lendwise.llm.text import mix, powers, utf8
+from lendwise.llm.text import LENGTH, mix, powers, utf8
 
 # Units remembered by a task, and ids they may hold together.
 REMEMBERED, HELD_IDS = 1 << 20, 1 << 24
@@ -50,7 +50,7 @@ def units(column: pa.Array, added: re.Pattern[bytes] | None = None) -> tuple[np.
     total = np.zeros(len(data) + 1, np.uint64)
     np.multiply(data, power[:-1], out=total[1:])
     np.cumsum(total[1:], out=total[1:])
-    hashed = mix((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+    hashed = mix((total[end] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64) * LENGTH)
     return data, begin, end, hashed, np.searchsorted(begin, at)
 
 
