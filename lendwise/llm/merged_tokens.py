@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,7 @@ class Units:
     """Encodes batches of texts unit by unit and remembers units."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _load(_tokenizer, path)
         self.forget()
 
     def forget(self) -> None:
@@ -84,12 +80,12 @@ class Merges:
     """The tokenizer's merges alone, for words already split and normalised."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, models
+        from tokenizers import models
 
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         model = described["model"]
-        self.whole = Tokenizer.from_file(path)
+        self.whole = _load(_tokenizer, path)
         self.added = {x["content"]: x["id"] for x in described.get("added_tokens") or []}
         self.suffix = model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -132,10 +128,19 @@ class Merges:
                 yield from (word for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(part))
 
 
-_loaded: dict[tuple[type, str], Units | Merges] = {}
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+_loaded: dict[tuple[Callable, str], object] = {}
 
 
-def _load(kind: type, path: str):
+def _load(kind: Callable, path: str):
     """One per worker: later tasks profit from units that it remembers."""
     if (kind, path) not in _loaded:
         _loaded[kind, path] = kind(path)
@@ -248,7 +253,7 @@ def decoded(encoded: DataFrame, tokenizer: str) -> DataFrame:
     decoder has its tokens joined by single spaces, word ends marked."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = _load(Merges, tokenizer).whole
+        whole = _load(_tokenizer, tokenizer)
         vocabulary = None
         if whole.decoder is None:
             vocabulary = pa.array([whole.id_to_token(i) for i in range(1 + max(whole.get_vocab().values()))])
