@@ -24,10 +24,13 @@ COLUMN = ["path", "column_name"]
 def counted_values(files: DataFrame) -> DataFrame:
     """path, column_name, inferred_type, value, num, n: how often each distinct
     value occurs in each column of each file (null tokens are null)."""
+    return counted_cells(file_cells(files))
+
+
+def counted_cells(cells: DataFrame) -> DataFrame:
+    """The same from cells: path, column_name, value and n, how many there are."""
     text = F.col("text")
-    counted = (
-        file_cells(files).groupBy(*COLUMN, without_token(F.col("value")).alias("text")).agg(F.sum("n").alias("n"))
-    )
+    counted = cells.groupBy(*COLUMN, without_token(F.col("value")).alias("text")).agg(F.sum("n").alias("n"))
     types = counted.groupBy(*COLUMN).agg(
         F.when(F.count("text") == 0, "double")
         .when(F.bool_and(text.rlike(INTEGER_TEXT)), "bigint")
@@ -163,3 +166,18 @@ def check_deliveries(files: DataFrame, values: DataFrame, profiles: DataFrame, l
             "unexpected_count",
         )
     )
+
+
+def dataset_profiles(rows: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """Profile the records of each dataset's files together, as in
+    :func:`file_profiles`, with ``dataset_name`` for path.
+
+    ``rows`` has dataset_name, names (columns of the record's file) and cells;
+    ``columns`` all columns of each dataset."""
+    pairs = [(dataset, name) for dataset, names in columns.items() for name in names]
+    every = rows.sparkSession.createDataFrame(pairs, "path string, column_name string")
+    cells = rows.join(F.broadcast(every), F.col("path") == F.col("dataset_name")).select(
+        "path", "column_name", F.expr("try_element_at(cells, nullif(int(array_position(names, column_name)), 0))").alias("value"), F.lit(1).cast("long").alias("n")
+    )
+    none = every.select("*", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    return file_profiles(counted_cells(cells.unionByName(none))).withColumnRenamed("path", "dataset_name")

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.operators import deliveries
-from lendwise.session import new_folder
+from lendwise.session import new_folder, shared_root
+from lendwise.functions.tokens import null_token_cells
+from lendwise.operators.profiling import apply_inferred_types
+from lendwise.sources.csv_records import csv_records, named_cells, text_table
+from lendwise.sources.deliveries import store_files
 from lendwise.sources.sinks import write_parquet
 from lendwise.sources.tables import read_table, table_path
 
@@ -51,3 +56,28 @@ def validate_deliveries_with_learned_rules(
     learned = deliveries.learned_by_file(files, profiles, suite)
     write_parquet(deliveries.latest_suite(learned), table_path(out, "quality_rules"))
     return _kept(deliveries.check_deliveries(files, values, profiles, learned), f"{out}/results")
+
+
+def load_delivered_datasets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scan the delivered CSV files of every dataset from storage and load each
+    dataset into one typed table under ``out``; profile the columns loaded.
+
+    Types follow from all files of a dataset together. A column that a file
+    lacks is null in its records."""
+    out = out or f"{shared_root(spark)}/lendwise/delivered-datasets"
+    store_files(read_table(spark, folder, "delivered_files"), f"{out}/files")
+    dataset = F.regexp_extract("file", "/dataset_name=([^/]*)/", 1).alias("dataset_name")
+    records = _kept(csv_records(spark, f"{out}/files").select("*", dataset), f"{out}/records")
+    datasets = [row[0] for row in records.select("dataset_name").distinct().orderBy("dataset_name").collect()]
+    parts, columns = {}, {}
+    for name in datasets:
+        parts[name], columns[name] = named_cells(records.where(F.col("dataset_name") == name))
+    rows, _ = named_cells(records)
+    profiles = _kept(deliveries.dataset_profiles(rows.select(dataset, "names", "cells"), columns), f"{out}/profiles")
+    types: dict[str, dict[str, str]] = {name: {} for name in datasets}
+    for row in profiles.select("dataset_name", "column_name", "inferred_type").collect():
+        types[row["dataset_name"]][row["column_name"]] = row["inferred_type"]
+    for name in datasets:
+        typed = apply_inferred_types(null_token_cells(text_table(parts[name], columns[name])), types[name])
+        write_parquet(typed, table_path(f"{out}/tables", name))
+    return profiles.select("dataset_name", "column_name", "inferred_type", "row_count", "null_count", "distinct_count")

@@ -1,10 +1,7 @@
-"""CSV scan and CSV export.
+"""CSV export, and reading exports back as text.
 
-The scan reads every cell as text, turns null tokens into nulls and then
-decides each column's type the way the project's catalog does (see
-:mod:`lendwise.operators.profiling`): bigint, double, boolean or string.
-Spark's own ``inferSchema`` is not used, because it treats a numeric column
-holding ``n/a`` as text and parses dates.
+Delivered files are scanned by :mod:`lendwise.sources.csv_records`, which
+splits large files and infers types as the catalog does.
 
 Quotes are escaped by doubling them, so backslashes are ordinary
 characters, and the writer keeps the spaces around values.
@@ -30,15 +27,6 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a CSV file with null tokens nulled and column types inferred."""
-    from lendwise.operators.profiling import apply_inferred_types, infer_types_on_driver
-    from lendwise.functions.tokens import null_token_cells
-
-    text = null_token_cells(read_csv_text(spark, path))
-    return apply_inferred_types(text, infer_types_on_driver(text))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header row, replacing the folder; no row index.
 

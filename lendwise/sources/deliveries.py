@@ -32,6 +32,13 @@ LOAN_FILE_COLUMNS = (
 _RECORDS_A_BATCH = 10_000
 
 
+def store_files(files: DataFrame, folder: str) -> None:
+    """Put the files (dataset_name, path, content) into storage as CSV, in one
+    folder per dataset and file, replacing those of an earlier run."""
+    content = F.coalesce("content", F.lit("")).alias("value")
+    files.select("dataset_name", F.col("path").alias("delivery"), content).write.mode("overwrite").partitionBy("dataset_name", "delivery").text(folder)
+
+
 def file_records(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Every record of every file (path, delivered_at, content) as text.
 
@@ -51,7 +58,7 @@ def file_records(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
                 while some := list(itertools.islice(records, _RECORDS_A_BATCH)):
                     file = batch.select(["path", "delivered_at"]).take(pa.array([i] * len(some)))
                     cells = [
-                        pa.array([None if p is None else row[p] for row in some], pa.string()) for p in places
+                        pa.array([row[p] if p is not None and p < len(row) else None for row in some], pa.string()) for p in places
                     ]
                     yield pa.RecordBatch.from_arrays([*file.columns, *cells], ["path", "delivered_at", *columns])
 

@@ -1,7 +1,8 @@
 """Jobs that write: catalog upserts, exports, replaced tables, history."""
 
 from lendwise.plans import catalog, checks
-from lendwise.sources.csv import read_csv_text, read_csv_typed, write_csv
+from lendwise.sources.csv import read_csv_text, write_csv
+from lendwise.sources.csv_records import scan_csv
 from lendwise.sources.sinks import append_history, read_history, replace_table
 from lendwise.sources.tables import table_path
 
@@ -33,7 +34,7 @@ def test_csv_scan_types(spark, scratch):
     spark.createDataFrame([("1", "1"), ("n/a", "2f"), ("3", "x")], "a string, b string").coalesce(1).write.mode(
         "overwrite"
     ).option("header", "true").csv(f"{scratch}/typed")
-    df = read_csv_typed(spark, f"{scratch}/typed")
+    df = scan_csv(spark, f"{scratch}/typed")
     assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
     assert sorted(r["a"] for r in df.collect() if r["a"] is not None) == [1, 3]
 
