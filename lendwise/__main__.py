@@ -16,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("catalog", "checks", "cleaning", "reports", "audits", "deliveries", "stages")
+PLAN_MODULES = ("catalog", "checks", "cleaning", "reports", "audits", "deliveries", "discovery", "stages")
 
 
 def jobs() -> dict:

@@ -318,6 +318,15 @@ def purpose_trends_report(trends: DataFrame) -> DataFrame:
     return trends.orderBy("purpose", "issue_year")
 
 
+# What orders the rows of each published mart.
+MART_ORDER = {
+    "approval_rate": APPROVAL_KEYS,
+    "regional_loan_trends": ["region"],
+    "loan_purpose_trends": ["purpose", "issue_year", "loan_count"],
+    "performance_by_segment": PERFORMANCE_KEYS,
+}
+
+
 def marts_from_partials(
     borrowers: DataFrame, per_loan: DataFrame, purpose_counts: DataFrame, lookups: dict[str, DataFrame], customers: DataFrame
 ) -> dict[str, DataFrame]:

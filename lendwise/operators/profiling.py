@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, TimestampType
 
 from lendwise.functions.numbers import (
     DECIMAL_TEXT,
@@ -120,6 +120,8 @@ def _cell_text(field) -> Column:
     """The cell as text that differs wherever the values do: two instants may
     share a local text when clocks go back."""
     c = F.unix_micros(_q(field.name)) if isinstance(field.dataType, TimestampType) else _cell(field)
+    if isinstance(field.dataType, (FloatType, DoubleType)):
+        c = c + F.lit(0).cast(field.dataType)  # 0.0 and -0.0 are one value
     return c.cast("string")
 
 

@@ -37,7 +37,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 
 from lendwise.functions.numbers import DECIMAL_TEXT, TRUE_TEXTS, ratio
 from lendwise.functions.patterns import to_java_regex
@@ -137,6 +137,8 @@ def _cell(df: DataFrame, name: str, number: int, kind: str) -> str:
         # Two instants may share a local text when clocks go back.
         num = f"CAST(unix_micros({value}) AS DOUBLE)"
     elif stored.simpleString().split("(")[0] in NUMERIC_TYPES:
+        if isinstance(stored, (FloatType, DoubleType)):
+            value = f"({value} + CAST(0 AS {stored.simpleString()}))"  # 0.0 and -0.0 are one value
         num = f"CAST({value} AS DOUBLE)"
     else:
         num = "CAST(NULL AS DOUBLE)"

@@ -10,7 +10,7 @@ from lendwise.operators import audits
 from lendwise.operators.cleaning import CLEANERS, label_unknown
 from lendwise.operators.versions import dedupe_rows, latest_versions, status_transitions
 from lendwise.plans.common import cleaned, raw_tables
-from lendwise.session import new_folder
+from lendwise.session import new_folder, shared_root
 from lendwise.sources.csv import read_csv_text, write_csv
 from lendwise.sources.deliveries import delivered_loans
 from lendwise.sources.sinks import replace_table
@@ -72,8 +72,9 @@ def loan_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned borrowers exported as CSV with a header and read back as text."""
-    out = new_folder(spark, "csv-export")
+    """Cleaned borrowers exported as CSV with a header, replacing the export of
+    the run before, and read back as text."""
+    out = f"{shared_root(spark)}/lendwise/exports/borrowers"
     write_csv(cleaned(spark, folder, "customers"), out)
     return read_csv_text(spark, out)
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import deliveries
+from lendwise.operators import deliveries, drift, running_profiles
 from lendwise.session import new_folder, shared_root
 from lendwise.functions.tokens import null_token_cells
 from lendwise.operators.profiling import apply_inferred_types
 from lendwise.sources.csv_records import csv_records, named_cells, text_table
-from lendwise.sources.deliveries import store_files
+from lendwise.sources.deliveries import file_cells, store_files
 from lendwise.sources.sinks import write_parquet
-from lendwise.sources.tables import read_table, table_path
+from lendwise.sources.tables import exists, read_table, table_path
 
 
 def _kept(df: DataFrame, path: str) -> DataFrame:
@@ -81,3 +81,27 @@ def load_delivered_datasets(spark: SparkSession, folder: str, out: str | None =
         typed = apply_inferred_types(null_token_cells(text_table(parts[name], columns[name])), types[name])
         write_parquet(typed, table_path(f"{out}/tables", name))
     return profiles.select("dataset_name", "column_name", "inferred_type", "row_count", "null_count", "distinct_count")
+
+
+def monitor_delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the delivered files' number columns with how far they moved since
+    the delivery before, and whether that is more than chance."""
+    files = read_table(spark, folder, "delivered_files")
+    numbers = _kept(drift.delivered_numbers(file_cells(files)), f"{new_folder(spark, 'delivery-drift')}/numbers")
+    return drift.delivery_drift(files, numbers)
+
+
+def cumulative_delivery_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The running profile of everything delivered so far, month by month.
+
+    Each delivery's own profile is kept under ``store`` (a new folder unless
+    given). Only deliveries that it lacks are read; the running profile comes
+    from the stored ones."""
+    files = read_table(spark, folder, "delivered_files")
+    store = store or new_folder(spark, "delivery-profiles")
+    new = files
+    if exists(spark, store):
+        new = files.join(spark.read.parquet(store).select("path").distinct(), "path", "left_anti")
+    profiles = running_profiles.delivery_profiles(new, file_cells(new))
+    profiles.write.mode("append").parquet(store)
+    return running_profiles.running_profile(spark.read.schema(profiles.schema).parquet(store))

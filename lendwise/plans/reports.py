@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lendwise.operators import marts
 from lendwise.operators.cleaning import clean_all
+from lendwise.operators.survival import default_timing
 from lendwise.plans.common import cleaned, raw_tables
-from lendwise.session import new_folder
+from lendwise.session import new_folder, shared_root
+from lendwise.sources.csv import read_csv_text, write_csv_file
 from lendwise.sources.sinks import replace_table
+from lendwise.sources.tables import read_table
 from lendwise.plans.cleaning import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_LOAN_COUNT_YEARWISE_SQL,
@@ -104,8 +107,49 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     return publish_marts_to(spark, clean_all(raw_tables(spark, folder)), new_folder(spark, "marts"))
 
 
+def export_marts_for_dashboards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the four marts as one CSV file each, replacing those of the run
+    before, and return the files' cells: mart_name, row_no, column_name and the
+    value as text or, in number columns, as a number."""
+    out = out or f"{shared_root(spark)}/lendwise/exports/marts"
+    cells = None
+    for name, mart in marts.build_marts(clean_all(raw_tables(spark, folder))).items():
+        write_csv_file(mart, f"{out}/{name}", marts.MART_ORDER[name])
+        # One file with quoted line breaks is one partition, read in order.
+        records = read_csv_text(spark, f"{out}/{name}").withColumn("row_no", F.monotonically_increasing_id() + 1)
+        values = []
+        for column, kind in mart.dtypes:
+            text, number = F.col(f"`{column}`"), F.lit(None)
+            if kind != "string":
+                text, number = F.lit(None), text
+            values.append(F.struct(F.lit(column).alias("column_name"), text.cast("string").alias("text_value"), number.cast("double").alias("number_value")))
+        some = records.select(F.lit(name).alias("mart_name"), "row_no", F.inline(F.array(*values)))
+        cells = some if cells is None else cells.unionByName(some)
+    return cells
+
+
+def default_timing_by_issue_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon loans in good standing default, per issue year."""
+    return default_timing(read_table(spark, folder, "loan_data"))
+
+
 # Expected results stated in SQL (DuckDB) over the raw tables, for the tests.
 
+DEFAULT_TIMING_BY_ISSUE_YEAR_SQL = """
+WITH l AS (SELECT loan_id, issue_year, landed_at, date_part('year', landed_at) * 12 + date_part('month', landed_at) AS m,
+    coalesce(loan_status IN ('Default', 'Charged Off'), false) AS bad FROM loan_data),
+e AS (SELECT loan_id, min(issue_year) AS issue_year, min(m) AS first, min(m) FILTER (bad) AS until,
+    min(landed_at) FILTER (bad) = min(landed_at) AS at_once FROM l WHERE loan_id IS NOT NULL GROUP BY loan_id),
+w AS (SELECT issue_year, coalesce(until, (SELECT max(m) FROM l)) - first AS months, until IS NOT NULL AS bad
+    FROM e WHERE issue_year IS NOT NULL AND at_once IS NOT TRUE),
+d AS (SELECT issue_year, months, count(*) AS defaults FROM w WHERE bad GROUP BY ALL),
+r AS (SELECT d.*, (SELECT count(*) FROM w WHERE w.issue_year = d.issue_year AND w.months >= d.months) AS at_risk FROM d)
+SELECT issue_year, CAST(months AS BIGINT) AS months, at_risk, defaults,
+  product(1 - defaults / at_risk) OVER (PARTITION BY issue_year ORDER BY months) AS share_good
+FROM r
+"""
+
+
 
 _APPROVED = "('Fully Paid', 'Current')"
 _HIGH = "('Default', 'Charged Off', 'Late (16-30 days)', 'Late (31-120 days)')"

@@ -41,6 +41,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def write_csv_file(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write a small table as one CSV file with its rows in order, replacing
+    the folder; a table without rows leaves a header."""
+    write_csv(df.repartition(1).sortWithinPartitions(*order), path)
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to text (the shape a CSV read gives back)."""
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
