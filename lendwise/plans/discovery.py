@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import join_keys, value_patterns
+from lendwise.operators import join_keys, linkage, value_patterns
 from lendwise.operators.cleaning import clean_all
-from lendwise.plans.common import raw_tables
+from lendwise.plans.common import cleaned, raw_tables
 from lendwise.session import new_folder
 from lendwise.sources.sinks import write_parquet
 from lendwise.sources.tables import CLEANED_NAMES
@@ -27,5 +27,10 @@ def learn_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that join the cleaned tables, and how completely."""
-    cleaned = {CLEANED_NAMES[name]: df for name, df in clean_all(raw_tables(spark, folder)).items()}
-    return join_keys.join_keys(_stored(join_keys.column_values(cleaned), "column-values"))
+    tables = {CLEANED_NAMES[name]: df for name, df in clean_all(raw_tables(spark, folder)).items()}
+    return join_keys.join_keys(_stored(join_keys.column_values(tables), "column-values"))
+
+
+def link_borrower_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of borrower ids whose records are one person's by all else."""
+    return linkage.linked_borrowers(cleaned(spark, folder, "customers"))
