@@ -8,7 +8,8 @@ Copies with the same words are folded into one representative first, and the
 members of a band's bucket are compared with a leader, not with each other, so
 work follows the number of documents however large a group of copies is. Where
 that leaves a bucket in several groups, a second search finds further pairs by
-the shingles in which members differ from their leader, so no link is lost.
+the shingles in which members differ from their leader, which also shows those
+similar to the leader that a first look at their sketches had passed over.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SIMILARITY = 0.8
 # 24 bands of 5 values: at a similarity of 0.8 one pair in 10,000 shares no band.
 BANDS, ROWS = 24, 5
 # Of the 120 values, similar documents differ in about 23 as far as sketches
-# show; more than 38 happen to one such pair in 5,000.
-MOST_DIFFERENT = 38
+# show; more than 50 happen to one such pair in a billion.
+MOST_DIFFERENT = 50
 
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -158,7 +159,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def pairs_by_differences(docs: DataFrame, families: DataFrame) -> DataFrame:
     """Pairs of members of one leader that may be similar though not both are
-    similar to the leader, as (leader, member) without repeats.
+    similar to the leader, and members similar to it, as (leader, member) without
+    repeats.
 
     Shingle sets x and y are similar if at most (|x| + |y|) / 9 shingles are in
     one of them only. Write D for the shingles in which a member differs from
@@ -189,17 +191,18 @@ def pairs_by_differences(docs: DataFrame, families: DataFrame) -> DataFrame:
     placed = each.join(holders, ["leader", "shingle"]).withColumn("place", F.row_number().over(rare_first))
     placed = placed.where("holders > 1").withColumn("left", F.expr("d - place + 1.001"))
     placed = stored(placed.drop("holders", "d", "place"), "differences")
+    led = apart.where(f"size(differences) - size * {share} <= leader_size * {share}")
     # One of the two is not similar to the leader; the other's size is at most
     # size / SIMILARITY, which bounds its s from below.
     far = placed.where(f"s > near AND left >= (s - size * {share / SIMILARITY}) / 2").alias("x")
     any_ = placed.where("left >= (s + near) / 2").alias("y")
-    return (
+    between = (
         far.join(any_, ["leader", "shingle"])
         .where("x.member <> y.member AND least(x.left, y.left) >= (x.s + y.s) / 2")
         .where(f"least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)")
         .selectExpr("least(x.member, y.member) AS leader", "greatest(x.member, y.member) AS member")
-        .distinct()
     )
+    return between.unionByName(led.select("leader", "member")).distinct()
 
 
 def near_duplicates(docs: DataFrame, weights: str = "unit") -> DataFrame:
@@ -262,7 +265,9 @@ def near_duplicates(docs: DataFrame, weights: str = "unit") -> DataFrame:
         .selectExpr("leader", "doc_id AS member")
         .distinct()
     )
-    rest = stored(pairs_by_differences(docs, stored(families, "families")), "pairs")
+    rest = pairs_by_differences(docs, stored(families, "families"))
+    known = links.selectExpr("a AS leader", "b AS member")
+    rest = stored(rest.join(known, ["leader", "member"], "left_anti"), "pairs")
     if not rest.isEmpty():
         found = similar_pairs(docs, rest)
         groups = components(stored(links.unionByName(found), "links"))

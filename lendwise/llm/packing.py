@@ -187,8 +187,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenize, cut and pack documents (doc_id and text; other columns are
-    ignored). Returns doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset: one row per piece, every document included."""
-    return pack(stored(token_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+    ignored). Returns doc_id, piece, start, length, ids_crc32, the ids if asked
+    for, sequence_id, offset: one row per piece, every document included."""
+    return pack(stored(token_pieces(docs, tokenizer_path, capacity, with_ids), "pieces"), capacity)

@@ -3,9 +3,11 @@
 Addresses, internet addresses, card and phone numbers with a valid format are
 always found. Generators with high recall propose more spans: anything with an
 @, any long number however it is written. Boosted trees judge those by format
-and by the words before them. They learn from the corpus itself: proposals
-that are, or are not, part of a span with a valid format. A threshold
-calibrated on the same counts selects the rest of the redactions.
+and by the words before them. They learn from the corpus itself: proposals that
+are part of a span with a valid format are known to be personal, all others are
+unlabelled, since people write the same data in other ways too. How many of
+them do is estimated for each length of number, and thresholds calibrated by it
+select the rest of the redactions.
 """
 
 from __future__ import annotations
@@ -38,12 +40,16 @@ FEATURES = {
     "hyphens": "least(length(m.found) - length(replace(m.found, '-', '')), 4)",
     "spaces": "least(length(m.found) - length(replace(m.found, ' ', '')), 4)",
     "brackets": "int(contains(m.found, ')'))",
-    "plus": "int(endswith(rtrim('( ', m.before), '+') OR m.before rlike '[+][0-9]{1,3}[ (.-]*$')",
     "cue": "int(lower(m.before) rlike '(mail|phone|tel|call|fax|card|visa|contact|address)[^a-z]*$')",
     "glued": "int(m.before rlike '[A-Za-z0-9_=/\"]$')",
 }
-# Least share of selected proposals that must have been part of a checked span.
+# A proposal is selected if spans of valid format are at least this share as
+# frequent among its like as where its kind is purest.
 PRECISION = 0.9
+# Personal data of a kind is written in its valid format at least this often.
+LEAST_VALID = 0.2
+# Spans of valid format from which a kind's purest place is taken.
+ENOUGH = 5
 
 
 def _digits(text: Column) -> Column:
@@ -106,7 +112,7 @@ class Trees:
 
     start: float
     trees: list[tuple]
-    threshold: float
+    thresholds: dict[int, float]  # by kind, see _kind
 
     def log_odds(self, row: dict[str, int]) -> float:
         return self.start + sum(_leaf(t, row) for t in self.trees)
@@ -115,6 +121,12 @@ class Trees:
         return " + ".join([f"{self.start:.6f}D", *(_sql(t, item) for t in self.trees)])
 
 
+def _kind(row: dict[str, int]) -> int:
+    """Proposals with an @, and numbers by their count of digits, are kinds
+    that differ in how often they have a valid format."""
+    return -1 if row["at"] else row["digits"]
+
+
 def _leaf(tree: tuple, row: dict[str, int]) -> float:
     while len(tree) > 1:
         name, most, low, high = tree
@@ -155,8 +167,7 @@ def _grow(rows: list[tuple[dict[str, int], float, float]], depth: int, rate: flo
 
 def learn(found: DataFrame, rounds: int = 20) -> Trees:
     """Fit the trees on all proposals, counted by their features: a table whose
-    size depends on the features alone. The threshold is the lowest at which
-    PRECISION of the proposals above it belong to spans of valid format."""
+    size depends on the features alone."""
     names = list(FEATURES)
     counted = (
         found.select(F.explode_outer("more").alias("m"))
@@ -168,28 +179,30 @@ def learn(found: DataFrame, rounds: int = 20) -> Trees:
     rows = [({n: r[n] for n in names}, r["_n"], r["_valid"]) for r in counted]
     rows.sort(key=lambda r: tuple(r[0].values()))
     total, valid = sum(r[1] for r in rows), sum(r[2] for r in rows)
-    model = Trees(math.log((valid + 1) / (total - valid + 1)), [], math.inf)
+    model = Trees(math.log((valid + 1) / (total - valid + 1)), [], {})
     for _ in range(rounds if rows else 0):
         slopes = []
         for row, n, good in rows:
             p = 1 / (1 + math.exp(-model.log_odds(row)))
             slopes.append((row, good - n * p, n * p * (1 - p)))
         model.trees.append(_grow(slopes, 2))
-    above, right = 0, 0
-    for row, n, good in sorted(rows, key=lambda r: -model.log_odds(r[0])):
-        above, right = above + n, right + good
-        if right >= PRECISION * above:
-            model.threshold = model.log_odds(row) - 1e-4
+    chances = [(row, good, 1 / (1 + math.exp(-model.log_odds(row)))) for row, _, good in rows]
+    for kind in {_kind(row) for row in (r[0] for r in rows)}:
+        purest = max([LEAST_VALID, *(p for row, good, p in chances if good >= ENOUGH and _kind(row) == kind)])
+        least = PRECISION * purest
+        model.thresholds[kind] = math.log(least / (1 - least))
     return model
 
 
 def select(found: DataFrame, model: Trees) -> DataFrame:
     """Replace ``more`` by ``spans``: base spans, and the proposals that the
     model selects and that overlap no base span nor each other."""
-    if math.isinf(model.threshold):
+    if not model.thresholds:
         chosen = F.expr("filter(more, m -> false)")
     else:
-        chosen = F.expr(f"filter(more, m -> NOT m.valid AND {model.sql('m')} >= {model.threshold:.6f}D)")
+        least = " ".join(f"WHEN {kind} THEN {value:.6f}D" for kind, value in sorted(model.thresholds.items()))
+        least = f"CASE if(m.at = 1, -1, m.digits) {least} END"
+        chosen = F.expr(f"filter(more, m -> NOT m.valid AND {model.sql('m')} >= {least})")
 
     def apart(spans: Column) -> Column:
         return F.filter(spans, lambda s, i: ~F.exists(F.slice(spans, 1, i), lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
