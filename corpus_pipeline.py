@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return packing.packed_documents(docs, tokenizer_file())
+    """Tokenize the documents and place their ids in training sequences."""
+    return packing.packed_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
