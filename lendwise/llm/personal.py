@@ -50,6 +50,8 @@ PRECISION = 0.9
 LEAST_VALID = 0.2
 # Spans of valid format from which a kind's purest place is taken.
 ENOUGH = 5
+# Numbers of so many digits have a check digit: one that fails is no card.
+CHECKED_DIGITS = 16
 
 
 def _digits(text: Column) -> Column:
@@ -189,7 +191,7 @@ def learn(found: DataFrame, rounds: int = 20) -> Trees:
     chances = [(row, good, 1 / (1 + math.exp(-model.log_odds(row)))) for row, _, good in rows]
     for kind in {_kind(row) for row in (r[0] for r in rows)}:
         purest = max([LEAST_VALID, *(p for row, good, p in chances if good >= ENOUGH and _kind(row) == kind)])
-        least = PRECISION * purest
+        least = PRECISION * (1.0 if kind >= CHECKED_DIGITS else purest)
         model.thresholds[kind] = math.log(least / (1 - least))
     return model
 
