@@ -5,6 +5,10 @@ runs of m words. Equal windows have equal minimisers, so only windows whose
 minimiser occurs in two documents can be shared, and dealing them out by
 minimiser puts equal ones into the same task. Neighbouring windows mostly have
 the same minimiser and travel together.
+
+A phrase that very many texts have is the minimiser of very many windows. Those
+are dealt by the minimiser among longer runs of words instead, so that the words
+around the phrase decide where each goes.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from lendwise.llm.text import Words, runs_of_words, slices, words
 
 # Bytes of a word's hash that travel with a passage.
 TOKEN_BYTES = 5
+# A minimiser with more passages than this is split by longer runs of words.
+FREQUENT = 50_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -40,7 +46,8 @@ def minimisers(w: Words, k: int, m: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_minimisers(docs: DataFrame, k: int, m: int) -> DataFrame:
-    """doc_id and wanted: the document's minimisers that another one has too."""
+    """doc_id, wanted (the document's minimisers that another one has too) and
+    frequent (those of them that have very many passages)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -56,11 +63,15 @@ def shared_minimisers(docs: DataFrame, k: int, m: int) -> DataFrame:
     found = docs.mapInArrow(find, "minimiser long, doc_id long")
     shared = (
         found.groupBy("minimiser")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.count("*") > FREQUENT).alias("often"))
         .where("low < high")
-        .select("minimiser")
+        .select("minimiser", "often")
+    )
+    return (
+        found.join(shared, "minimiser")
+        .groupBy("doc_id")
+        .agg(F.collect_set("minimiser").alias("wanted"), F.collect_set(F.when(F.col("often"), F.col("minimiser"))).alias("frequent"))
     )
-    return found.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("wanted"))
 
 
 def pack_tokens(hashes: np.ndarray) -> np.ndarray:
@@ -75,37 +86,60 @@ def unpack_tokens(data: bytes) -> np.ndarray:
     return full.reshape(-1).view(np.uint64)
 
 
-def dealt_passages(docs: DataFrame, k: int, m: int, cut: Callable[[Words, np.ndarray, np.ndarray], tuple]) -> DataFrame:
+def _hashes(part: pa.RecordBatch, column: str) -> np.ndarray:
+    return part.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+
+def dealt_passages(docs: DataFrame, k: int, m: int, longer: int, cut: Callable[[Words, np.ndarray, np.ndarray, int], tuple]) -> DataFrame:
     """Passages of all documents whose minimiser several documents share, in
     tasks and order of minimiser, then doc_id.
 
-    ``cut(words, starts, minimisers)`` gets the wanted windows of a slice and
-    returns minimiser, begin, end (words, end exclusive) and mark of each
-    passage. Result: minimiser, doc_id, begin (in the document), mark, tokens.
-    """
+    Minimisers are runs of ``m`` words, or of ``longer`` words where the former
+    is frequent. ``cut(words, starts, minimisers, run)`` gets the wanted windows
+    of a slice and returns minimiser, begin, end (words, end exclusive) and mark
+    of each passage. Result: minimiser, doc_id, begin (in the document), mark,
+    tokens and again: other places where the document has the same passage."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             w = words(part.column("text"))
             at, least = minimisers(w, k, m)
-            wanted = part.column("wanted").flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            keep = np.isin(least, wanted)
-            key, begin, end, mark = cut(w, at[keep], least[keep])
+            often = np.isin(least, _hashes(part, "frequent"))
+            keep = np.isin(least, _hashes(part, "wanted")) & ~often
+            found = [cut(w, at[keep], least[keep], m)]
+            if often.any():
+                found.append(cut(w, at[often], minimisers(w, k, longer)[1][often], longer))
+            key, begin, end, mark = (np.concatenate(x) for x in zip(*found, strict=True))
             if not len(key):
                 continue
-            tokens, raw = pack_tokens(w.hash).tobytes(), []
-            for a, b in zip((begin * TOKEN_BYTES).tolist(), (end * TOKEN_BYTES).tolist(), strict=True):
-                raw.append(tokens[a:b])
-            doc = w.doc[begin]
+            doc, tokens = w.doc[begin], pack_tokens(w.hash).tobytes()
+            place = begin - w.first[doc]
+            row: dict[tuple, int] = {}
+            again: dict[int, list[int]] = {}
+            for i, (d, x, y, a, b) in enumerate(
+                zip(doc.tolist(), key.tolist(), mark.tolist(), (begin * TOKEN_BYTES).tolist(), (end * TOKEN_BYTES).tolist(), strict=True)
+            ):
+                first = row.setdefault((d, x, y, tokens[a:b]), i)
+                if first != i:
+                    again.setdefault(first, []).append(i)
+            one = np.fromiter(row.values(), np.int64, len(row))
+            others = [place[again[i]].tobytes() if i in again else None for i in one.tolist()] if again else [None] * len(one)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), part.column("doc_id").take(pa.array(doc)), pa.array(begin - w.first[doc]), pa.array(mark), pa.array(raw, pa.binary())],
-                ["minimiser", "doc_id", "begin", "mark", "tokens"],
+                [
+                    pa.array(key[one].view(np.int64)),
+                    part.column("doc_id").take(pa.array(doc[one])),
+                    pa.array(place[one]),
+                    pa.array(mark[one]),
+                    pa.array([x[3] for x in row], pa.binary()),
+                    pa.array(others, pa.binary()),
+                ],
+                ["minimiser", "doc_id", "begin", "mark", "tokens", "again"],
             )
 
     return (
         docs.join(shared_minimisers(docs, k, m), "doc_id")
-        .select("doc_id", "text", "wanted")
-        .mapInArrow(passages, "minimiser long, doc_id long, begin long, mark long, tokens binary")
+        .select("doc_id", "text", "wanted", "frequent")
+        .mapInArrow(passages, "minimiser long, doc_id long, begin long, mark long, tokens binary, again binary")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser", "doc_id", "begin")
     )
@@ -147,7 +181,7 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int, later: bool = False) ->
         return held, number, doc, begin
 
     for batch in batches:
-        for key, doc_id, begin, mark, tokens in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+        for key, doc_id, begin, mark, tokens, again in zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True):
             if key != last:
                 if read > most:
                     yield out()
@@ -155,7 +189,7 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int, later: bool = False) ->
                 last, first_of_last = key, len(held.low)
             # Passages that wait are compared again only once half as many are
             # new, so that the work does not grow with their square.
-            elif read > 2 * most and not (later and held.size > 3 * read):
+            elif read > 2 * most and held.size <= 3 * read:
                 waiting = []
                 if later:
                     single = [number >= first_of_last and held.low[number] == held.high[number] for number, _, _ in rows]
@@ -170,7 +204,11 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int, later: bool = False) ->
                         kept.add(words_, mark_, held.high[number])
                 held, read, first_of_last = kept, 0, 0
                 rows = [(moved[number], doc, at) for number, doc, at in waiting]
-            rows.append((held.add(tokens, mark, doc_id), doc_id, begin))
+            number = held.add(tokens, mark, doc_id)
+            rows.append((number, doc_id, begin))
             read += len(tokens)
+            if again:
+                rows.extend((number, doc_id, place) for place in np.frombuffer(again, np.int64).tolist())
+                read += len(again)
     if rows:
         yield out()

@@ -22,24 +22,25 @@ from lendwise.llm.passages import TOKEN_BYTES, chunks, dealt_passages, unpack_to
 from lendwise.llm.text import Words, runs_of_words
 
 PASSAGE = 50
-GRAM = 8
+# Words hashed for a minimiser, and for one in place of a frequent one.
+GRAM, LONGER = 8, 40
 REACH = PASSAGE - GRAM
 # Bytes of tokens sorted at once.
 SORTED = 8 << 20
 
 
-def _suffixes(w: Words, at: np.ndarray, least: np.ndarray) -> tuple:
-    """Positions of the windows' minimisers, with their surroundings."""
-    n = len(w.hash)
+def _suffixes(w: Words, at: np.ndarray, least: np.ndarray, run: int) -> tuple:
+    """Positions of the windows' minimisers of ``run`` words, with their surroundings."""
+    n, reach = len(w.hash), PASSAGE - run
     most, width = np.zeros(n, np.uint64), 1
     most[at] = least
     # Largest minimiser among the windows that contain a position.
-    while width < REACH + 1:
-        step = min(width, REACH + 1 - width)
+    while width < reach + 1:
+        step = min(width, reach + 1 - width)
         most = np.maximum(most, np.concatenate([np.zeros(min(step, n), np.uint64), most[: n - step]])[:n])
         width += step
-    spot = np.flatnonzero((most == runs_of_words(w, GRAM) >> np.uint64(16)) & (most > 0)) if n else np.zeros(0, np.int64)
-    begin = np.maximum(w.first[w.doc[spot]], spot - REACH)
+    spot = np.flatnonzero((most == runs_of_words(w, run) >> np.uint64(16)) & (most > 0)) if n else np.zeros(0, np.int64)
+    begin = np.maximum(w.first[w.doc[spot]], spot - reach)
     end = np.minimum(w.first[w.doc[spot] + 1], spot + PASSAGE)
     return most[spot], begin, end, spot - begin
 
@@ -115,7 +116,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     whether that is another, earlier document. Matches that touch are one
     passage. Null and short texts have none."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = dealt_passages(docs, PASSAGE, GRAM, _suffixes).mapInArrow(_compared, "doc_id long, begin long, end long, earliest long")
+    found = dealt_passages(docs, PASSAGE, GRAM, LONGER, _suffixes).mapInArrow(_compared, "doc_id long, begin long, end long, earliest long")
     own = Window.partitionBy("doc_id").orderBy("begin", "end")
     return (
         found.withColumn("reach", F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)))

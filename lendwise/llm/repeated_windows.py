@@ -27,8 +27,8 @@ GRAM = 5
 LONGEST, INDEXED = 64, 4 << 20
 
 
-def _runs(w: Words, at: np.ndarray, least: np.ndarray) -> tuple:
-    """Passages of consecutive windows with one minimiser."""
+def _runs(w: Words, at: np.ndarray, least: np.ndarray, run: int) -> tuple:
+    """Passages of consecutive windows with one minimiser, whatever its ``run``."""
     if not len(at):
         return least, at, at, at
     new = np.ones(len(at), bool)
@@ -100,7 +100,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     result does not depend on any order of removal. Returns doc_id, n_words,
     n_removed, kept_sha256 and kept, the remaining words joined by one space."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    repeats = dealt_passages(docs, WINDOW, GRAM, _runs).mapInArrow(_searched, "doc_id long, begin long, end long")
+    repeats = dealt_passages(docs, WINDOW, GRAM, WINDOW, _runs).mapInArrow(_searched, "doc_id long, begin long, end long")
     removed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_r")).selectExpr("doc_id", "_r.begin AS begins", "_r.end AS ends")
     return docs.join(removed, "doc_id", "left").mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
