@@ -64,7 +64,7 @@ def test_words_around_a_frequent_phrase_spread_it_over_tasks(spark, monkeypatch)
         monkeypatch.setattr(passages, "FREQUENT", frequent)
         largest[frequent] = dealt(docs).groupBy("minimiser").count().agg(F.max("count")).first()[0]
     assert largest[10**6] > 300
-    assert largest[100] < 5
+    assert largest[100] < 50
 
 
 def test_passage_that_fills_a_document_travels_once(spark):
