@@ -8,19 +8,24 @@ rewrites what Java reads differently:
   ``\\Z`` is the very end of the text;
 * inside ``[...]``, ``[`` and ``&&`` are plain characters;
 * named groups are ``(?P<name>...)``, with underscores allowed;
-* a ``{`` that starts no quantifier is a plain character, ``{,n}`` is ``{0,n}``.
+* a ``{`` that starts no quantifier is a plain character, ``{,n}`` is ``{0,n}``;
+* ``(?#...)`` is a comment, and ``\\N{...}`` a character by its Unicode name.
+
+Java has nothing like ``(?(1)a|b)``, a choice by whether a group took part.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 
 # The project's default text pattern: letters, digits, underscores, spaces.
 DEFAULT_TEXT_PATTERN = r"^[A-Za-z0-9_\s]*$"
 
 _SPACE = r"\s\x1c-\x1f"
-_ESCAPE = re.compile(r"\\(0[0-7]{0,2}|U[0-9A-Fa-f]{8}|.)", re.DOTALL)
+_ESCAPE = re.compile(r"\\(0[0-7]{0,2}|U[0-9A-Fa-f]{8}|N\{[^}]*\}|.)", re.DOTALL)
 _GROUP = re.compile(r"\(\?P(?:<(\w+)>|=(\w+)\))")
+_COMMENT = re.compile(r"\(\?#[^)]*\)")
 _REPEAT = re.compile(r"\{(\d*)(,?)(\d*)\}")
 
 
@@ -36,13 +41,16 @@ def _escape(text: str, in_class: bool) -> str:
         return rf"\x{{{int(text, 8):x}}}"
     if text[0] == "U" and len(text) > 1:
         return rf"\x{{{text[1:]}}}"
+    if text[0] == "N":
+        return rf"\x{{{ord(unicodedata.lookup(text[2:-1])):x}}}"
     return "\\" + text
 
 
 def to_java_regex(pattern: str) -> str:
     """Translate a Python ``re`` pattern for ``rlike`` (search semantics).
 
-    Raises ``re.error`` if Python would not accept the pattern.
+    Raises ``re.error`` if Python would not accept the pattern, or if it
+    chooses by whether a group took part.
     """
     names = {name: f"g{number}" for name, number in re.compile(pattern).groupindex.items()}
     out = []
@@ -66,6 +74,10 @@ def to_java_regex(pattern: str) -> str:
             ch, taken = "[" + opening[1] + (r"\]" if opening[2] else ""), len(opening[0])
         elif ch == "(" and (found := _GROUP.match(pattern, i)):
             ch, taken = f"(?<{names[found[1]]}>" if found[1] else rf"\k<{names[found[2]]}>", len(found[0])
+        elif ch == "(" and (found := _COMMENT.match(pattern, i)):
+            ch, taken = "", len(found[0])
+        elif pattern.startswith("(?(", i):
+            raise re.error("choices by group, (?(...)...), are not supported", pattern, i)
         elif ch == "{":
             found = _REPEAT.match(pattern, i)
             if found and (found[1] or found[2]):

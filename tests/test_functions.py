@@ -145,8 +145,12 @@ def test_python_patterns_match_the_same_texts(spark):
         "^a{,2}$": ["aa", "aaa"],
         "^a{x}$": ["a{x}", "ax"],
         r"^\0?$": ["\x00", "0"],
+        "^a(?#one [or more)+$": ["aa", "a(?#"],
+        r"^\N{LATIN SMALL LETTER E WITH ACUTE}[\N{DIGIT ONE}]$": ["é1", "e1"],
     }
     for pattern, values in patterns.items():
         df = spark.createDataFrame([(v,) for v in values], "v string")
         got = [r[0] for r in df.select(F.col("v").rlike(to_java_regex(pattern))).collect()]
         assert got == [re.search(pattern, v) is not None for v in values], pattern
+    with pytest.raises(re.error, match="not supported"):
+        to_java_regex("^(a)?(?(1)b|c)$")
