@@ -72,7 +72,7 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
     candidates = candidates.where("hits >= needed").select("doc_id", "item_id")
     held = shingled(docs.select("doc_id", "text").join(candidates, "doc_id"), "doc_id", "item_id")
     return (
-        held.join(small(sets.select("item_id", "all", "n")), "item_id")
+        held.join(small(sets.select("item_id", "all", "n"), "n"), "item_id")
         .select("doc_id", "item_id", (F.size(F.array_intersect("all", "shingles")) / F.col("n")).alias("containment"))
         .where(F.col("containment") >= containment)
         .distinct()

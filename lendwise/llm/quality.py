@@ -3,8 +3,10 @@
 A linear model over text statistics minimises the non-negative unbiased risk
 of positive-unlabelled learning: unlabelled documents count as negatives, less
 the share that the class prior says is positive, and that difference is never
-allowed below zero. Only texts of good quality need a label; the prior is the
-share of good ones among the labelled documents.
+allowed below zero. Only texts of good quality need a label. Where bad ones are
+labelled too, the prior is the share of good ones among them; otherwise it comes
+from the scores: at the top, unlabelled documents are good ones alone, so how
+much rarer such scores are among them than among the positives tells their share.
 """
 
 from __future__ import annotations
@@ -90,17 +92,32 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return np.append(weights, bias - mean @ weights)
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """Share of positives among the unlabelled rows.
+
+    A model of one half of the rows scores the other. Of all score limits the
+    one with the lowest upper bound (at ``doubt``) on the share decides."""
+    model = fit(positive[::2], unlabelled[::2], 0.5)
+    p, u = (np.sort(x[1::2] @ model[:-1]) for x in (positive, unlabelled))
+    if not len(p) or not len(u):
+        return 0.5
+    above_p = 1 - np.arange(len(p)) / len(p)
+    above_u = 1 - np.searchsorted(u, p) / len(u)
+    error = np.sqrt(np.log(4 / doubt) / 2 / len(p)) + np.sqrt(np.log(4 / doubt) / 2 / len(u))
+    best = np.argmin((above_u + error) / above_p)
+    return float(above_u[best] / above_p[best])
+
+
 def learn(docs: DataFrame, labels: DataFrame, most: int = FITTED) -> np.ndarray:
     """Fit the model.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and good (1, 0 or null:
     no label). Without a good label every document scores 0.5; without a bad
-    one the prior is taken as at most 0.99."""
+    one the prior is estimated from the good and the unlabelled documents."""
     counted = labels.agg(F.count("good"), F.sum("good")).first()
     labelled, good = counted[0], int(counted[1] or 0)
     if not good:
         return np.zeros(FEATURES + 1)
-    prior = min(max(good / labelled, 0.01), 0.99)
 
     def drawn(df: DataFrame, n: int) -> DataFrame:
         share = min(1.0, most / max(n, 1))
@@ -119,7 +136,8 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = FITTED) -> np.ndarray:
     if not (rows["good"] == 1).any() or not (rows["good"] == 0).any():
         return np.zeros(FEATURES + 1)
     found = {k: np.frombuffer(b"".join(rows.loc[rows["good"] == k, "found"]), np.float32).reshape(-1, FEATURES) for k in (0, 1)}
-    return fit(found[1], found[0], prior)
+    prior = good / labelled if good < labelled else class_prior(found[1], found[0])
+    return fit(found[1], found[0], min(max(prior, 0.01), 0.99))
 
 
 def _chance(column: pa.Array, model: np.ndarray) -> np.ndarray:

@@ -27,7 +27,8 @@ LONG = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}
 
 DIGITS, LOWER = "0123456789", "etaoinsrhldcumfpgwybvkxjqz"
 UPPER = LOWER.upper()
-# Narrowest first: pattern of the whole string, and its alphabet in order.
+# Narrowest first: pattern of the whole string, and its alphabet in order. Small
+# and capital letters are at opposite ends, so that names in one case stand out.
 ENCODINGS = (
     ("^[0-9a-f]+(-[0-9a-f]+)*$", DIGITS + "abcdef"),
     ("^[0-9A-F]+(-[0-9A-F]+)*$", DIGITS + "ABCDEF"),
@@ -37,9 +38,9 @@ ENCODINGS = (
     ("^[A-Z2-7]+=*$", UPPER + "234567"),
     ("^[0-9a-z]+$", LOWER + DIGITS),
     ("^[0-9A-Z]+$", UPPER + DIGITS),
-    ("^[A-Za-z]+$", LOWER + UPPER),
-    ("^[0-9A-Za-z]+$", LOWER + UPPER + DIGITS),
-    ("", LOWER + UPPER + DIGITS + "+/"),
+    ("^[A-Za-z]+$", LOWER + UPPER[::-1]),
+    ("^[0-9A-Za-z]+$", LOWER + DIGITS + UPPER[::-1]),
+    ("", LOWER + DIGITS + "+/" + UPPER[::-1]),
 )
 # Share of discoveries that may be false.
 FALSE_DISCOVERIES = 0.05

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lendwise.session import new_folder
 
-# Rows of a few numbers each that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# Rows of a few numbers each that may be sent to every executor, and numbers
+# in all where rows hold arrays.
+BROADCAST_ROWS, BROADCAST_NUMBERS = 1_000_000, 4_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Offer a table for broadcast only if it is known to be small."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def small(df: DataFrame, numbers: str = "1") -> DataFrame:
+    """Offer a table for broadcast only if it is known to be small. ``numbers``
+    says how many numbers a row's arrays hold."""
+    rows, held = df.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(F.expr(numbers))).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and (held or 0) <= BROADCAST_NUMBERS else df
 
 
 def components(links: DataFrame) -> DataFrame:
