@@ -3,6 +3,7 @@
 import ast
 import warnings
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
