@@ -99,6 +99,20 @@ def test_clean_and_marts_equal_batch(spark, scratch, landing_rows, customers):
         _same(arrivals.read_mart(spark, out, name), mart)
 
 
+def test_customers_are_read_once_a_run(spark, scratch, landing_rows, customers):
+    """However many batches a run has, it joins all customers to the loans once."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    _run(spark, scratch, landing_rows, customers.mapInArrow(counted, customers.schema), ("marts",))
+    # Two runs had files, and two marts group customers by different columns.
+    assert read.value == 2 * 2 * customers.count()
+
+
 def test_quarantine_and_kept_rows_cover_input(spark, scratch, landing_rows, customers):
     out, everything = _run(spark, scratch, landing_rows, customers, ("clean", "quarantine"))
     quarantined = arrivals.read_quarantine(spark, out)
