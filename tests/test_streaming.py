@@ -133,6 +133,11 @@ def test_current_table_equals_latest_versions(spark, scratch, landing_rows, cust
     assert current[1] == "Late (16-30 days)"
 
 
+def test_small_batches_write_one_part_of_the_current_table(spark, scratch, landing_rows, customers):
+    out, _ = _run(spark, scratch, landing_rows, customers, ("current",))
+    assert len(spark.read.parquet(f"{out}/current").inputFiles()) == len(landing_rows)
+
+
 def test_validation_per_file(spark, scratch, landing_rows, customers):
     rules = [Rule("loan_data", "loan_id", UNIQUE), Rule("loan_data", "loan_id", NOT_NULL),
              Rule("loan_data", "loan_amount", BETWEEN, min=100.0, max=5000.0)]
