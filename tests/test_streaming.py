@@ -126,6 +126,12 @@ def test_accumulated_uniqueness(spark, scratch, landing_rows, customers):
     assert got == [(1, 2, 2), (2, 3, 2)]
 
 
+def test_small_batches_write_one_part_of_the_counts(spark, scratch, landing_rows, customers):
+    """The tasks of a batch follow its rows, not the number of shuffle partitions."""
+    out, _ = _run(spark, scratch, landing_rows, customers, ("counts",))
+    assert len(spark.read.parquet(f"{out}/loan_counts").inputFiles()) == len(landing_rows)
+
+
 def test_current_table_equals_latest_versions(spark, scratch, landing_rows, customers):
     out, everything = _run(spark, scratch, landing_rows, customers, ("current",))
     _same(arrivals.read_current(spark, out), latest_versions(clean_loans(everything)))
