@@ -54,10 +54,8 @@ def null_token_cells(df: DataFrame, columns: list[str] | None = None) -> DataFra
     Only string columns are touched; all other cells, and the column order,
     stay as they are.
     """
+    from lendwise.functions import sqltext  # that module lists the tokens of this one
+
     targets = set(string_columns(df) if columns is None else columns)
-    return df.select(
-        *[
-            without_token(F.col(f"`{name}`")).alias(name) if name in targets else F.col(f"`{name}`")
-            for name in df.columns
-        ]
-    )
+    names = {name: sqltext.quote_name(name) for name in df.columns}
+    return df.selectExpr(*(f"{sqltext.without_token(q)} AS {q}" if name in targets else q for name, q in names.items()))

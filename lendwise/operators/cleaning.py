@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from lendwise.functions.ids import is_bytes_literal, literal_letters_and_digits
 from lendwise.functions.numbers import first_number, parse_decimal
-from lendwise.functions.tokens import is_missing, null_token_cells
+from lendwise.functions.tokens import null_token_cells
 
 UNKNOWN = "Unknown"
 
@@ -83,9 +83,9 @@ def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
 
 
 def usable_customer_id(c) -> "F.Column":
-    """True when a raw borrower id can be repaired: present, not a null
-    token, and a bytes literal."""
-    return ~is_missing(c) & is_bytes_literal(c)
+    """True when a raw borrower id can be repaired: a bytes literal, which
+    neither null nor a null token is."""
+    return is_bytes_literal(c)
 
 
 def _repaired(c):

@@ -75,15 +75,21 @@ def collect_rules(rules: DataFrame, dataset_names=None) -> list[Rule]:
     return sorted(out, key=lambda x: (x.dataset_name, x.column_name, RULE_ORDER.get(x.rule, 9), x.rule))
 
 
+# Spark's form of patterns that ran before: a stream checks the same ones in every batch.
+_TRIED: dict[str, str] = {}
+
+
 def _java_patterns(spark: SparkSession, rules: list[Rule]) -> tuple[dict[str, str], dict[str, str]]:
     """Spark's form of each distinct pattern, and an error for each pattern
     that cannot run, found by trying it on one row."""
     usable, broken = {}, {}
     for regex in sorted({r.regex for r in rules if r.rule == MATCH and r.regex is not None}):
         try:
-            java = to_java_regex(regex)
-            spark.sql("SELECT '' RLIKE :java", {"java": java}).collect()
-            usable[regex] = java
+            if regex not in _TRIED:
+                java = to_java_regex(regex)
+                spark.sql("SELECT '' RLIKE :java", {"java": java}).collect()
+                _TRIED[regex] = java
+            usable[regex] = _TRIED[regex]
         except (re.error, PySparkException, Py4JJavaError) as problem:
             broken[regex] = f"invalid pattern {regex}"
             if isinstance(problem, re.error):

@@ -152,3 +152,15 @@ def test_validation_per_file(spark, scratch, landing_rows, customers):
     assert got[("f1", "loan_id", UNIQUE)] == 2 and got[("f3", "loan_id", UNIQUE)] == 0
     assert got[("f1", "loan_id", NOT_NULL)] == 1 and got[("f1", "loan_amount", BETWEEN)] == 1
     assert len(got) == 9
+
+
+def test_cleaning_is_planned_in_few_calls(spark, landing_rows, monkeypatch):
+    """Every batch plans the cleaning of its rows anew, which for small files
+    takes longer than the cleaning itself."""
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    loans = spark.createDataFrame(landing_rows[0], LOAN_DDL)
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *a, **k: (sent.append(command), send(command, *a, **k))[1])
+    clean_loans(loans)
+    calls = sum(command.startswith("c\n") for command in sent)
+    assert 0 < calls < 500
