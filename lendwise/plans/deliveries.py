@@ -68,11 +68,12 @@ def load_delivered_datasets(spark: SparkSession, folder: str, out: str | None =
     store_files(read_table(spark, folder, "delivered_files"), f"{out}/files")
     dataset = F.regexp_extract("file", "/dataset_name=([^/]*)/", 1).alias("dataset_name")
     records = _kept(csv_records(spark, f"{out}/files").select("*", dataset), f"{out}/records")
-    datasets = [row[0] for row in records.select("dataset_name").distinct().orderBy("dataset_name").collect()]
+    headers = _kept(records.where("header"), f"{out}/headers")
+    datasets = [row[0] for row in headers.select("dataset_name").distinct().orderBy("dataset_name").collect()]
     parts, columns = {}, {}
     for name in datasets:
-        parts[name], columns[name] = named_cells(records.where(F.col("dataset_name") == name))
-    rows, _ = named_cells(records)
+        parts[name], columns[name] = named_cells(*(some.where(F.col("dataset_name") == name) for some in (records, headers)))
+    rows, _ = named_cells(records, headers)
     profiles = _kept(deliveries.dataset_profiles(rows.select(dataset, "names", "cells"), columns), f"{out}/profiles")
     types: dict[str, dict[str, str]] = {name: {} for name in datasets}
     for row in profiles.select("dataset_name", "column_name", "inferred_type").collect():

@@ -124,14 +124,15 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return records.drop("start")
 
 
-def named_cells(records: DataFrame) -> tuple[DataFrame, list[str]]:
+def named_cells(records: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Records with their file's header: file, names (its column names), cells;
-    and all column names, in order of their first place.
+    and all column names, in order of their first place. ``headers`` may give
+    the header records, if they are stored apart.
 
     A header stands for the column it equals once trimmed, lower-cased and
     with spaces turned into underscores."""
     names = F.transform("cells", lambda c: F.translate(F.lower(F.trim(c)), " ", "_"))
-    headers = records.where("header").select("file", names.alias("names"))
+    headers = (records if headers is None else headers).where("header").select("file", names.alias("names"))
     placed = headers.select(F.posexplode("names").alias("place", "name")).groupBy("name").agg(F.min("place").alias("place"))
     columns = [row["name"] for row in placed.orderBy("place", "name").collect()]
     return records.where("NOT header").select("file", "cells").join(headers, "file"), columns

@@ -8,7 +8,7 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.numbers import parse_decimal
@@ -30,13 +30,34 @@ LOAN_FILE_COLUMNS = (
     "channel",
 )
 _RECORDS_A_BATCH = 10_000
+# Blank lines, then the first record without its line break.
+_HEADER = r'^[\r\n]*+((?:[^"\n]++|"[^"]*+")*+)'
 
 
 def store_files(files: DataFrame, folder: str) -> None:
-    """Put the files (dataset_name, path, content) into storage as CSV, in one
-    folder per dataset and file, replacing those of an earlier run."""
-    content = F.coalesce("content", F.lit("")).alias("value")
-    files.select("dataset_name", F.col("path").alias("delivery"), content).write.mode("overwrite").partitionBy("dataset_name", "delivery").text(folder)
+    """Put the files (dataset_name, path, content) into storage as CSV,
+    replacing those of an earlier run.
+
+    Deliveries are many and small: those of a dataset that have the same header
+    are stored behind each other in one file. A file whose quotes do not pair up
+    stays alone, so that it cannot spoil others."""
+    content = F.coalesce("content", F.lit(""))
+    unpaired = (F.length(content) - F.length(F.replace(content, F.lit('"'), F.lit("")))) % 2 == 1
+    kind = F.md5(F.concat_ws("\n", F.regexp_extract(content, _HEADER, 1), F.when(unpaired, F.col("path"))))
+    place = ["dataset_name", "header", "part"]
+    parts = files.select(
+        F.coalesce("dataset_name", F.lit("")).alias("dataset_name"), F.coalesce(kind, F.lit("")).alias("header"), F.spark_partition_id().alias("part"), "path", content.alias("value")
+    )
+    first = F.row_number().over(Window.partitionBy(*place).orderBy("path")) == 1
+    records = F.substr("value", F.length(F.regexp_extract("value", _HEADER, 0)) + 2)
+    (
+        parts.withColumn("first", first)
+        .sortWithinPartitions(*place, F.desc("first"))
+        .select(*place, F.when(F.col("first"), F.col("value")).otherwise(records).alias("value"))
+        .write.mode("overwrite")
+        .partitionBy(*place)
+        .text(folder)
+    )
 
 
 def file_records(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:

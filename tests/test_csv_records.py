@@ -9,6 +9,7 @@ import pytest
 
 from lendwise.plans import deliveries
 from lendwise.sources.csv_records import csv_records, scan_csv
+from lendwise.sources.deliveries import store_files
 
 
 @pytest.fixture
@@ -68,3 +69,18 @@ def test_delivered_datasets_are_loaded_together(spark, tmp_path):
     }
     table = spark.read.parquet(f"{tmp_path}/out/tables/things.parquet")
     assert sorted(r.id for r in table.collect()) == [7.0, 7.0, 36.0, 36.0]
+
+
+def test_deliveries_with_one_header_are_stored_together(spark, tmp_path):
+    """Files made up for the test: 60 deliveries with two headers, some with
+    blank lines, quoted line breaks or no records, and one with an open quote, which must not
+    spoil the others."""
+    headers = ['id,"no te"', 'id,"no\nte"']
+    contents = [f'{headers[i % 2]}\n{i},"a\n""{i}"""\n' for i in range(57)] + [f"\n{headers[0]}\n\n57,x", f"{headers[0]}\n", 'id,broken\n59,"x\n']
+    files = spark.createDataFrame([("things", f"in/{i}.csv", c) for i, c in enumerate(contents)], "dataset_name string, path string, content string")
+    store_files(files.repartition(3), f"{tmp_path}/files")
+    assert len(spark.read.text(f"{tmp_path}/files").inputFiles()) <= 3 * 2 + 1
+    found = csv_records(spark, f"{tmp_path}/files").collect()
+    assert {r.cells[1] for r in found if r.header} == {"no te", "no\nte", "broken"}
+    assert {r.cells[0]: r.cells[1].strip() for r in found if not r.header} == {**{str(i): f'a\n"{i}"' for i in range(57)}, "57": "x"}
+    assert sum(not r.header for r in found) == 58
