@@ -28,7 +28,7 @@ def learn_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def discover_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that join the cleaned tables, and how completely."""
     tables = {CLEANED_NAMES[name]: df for name, df in clean_all(raw_tables(spark, folder)).items()}
-    return join_keys.join_keys(_stored(join_keys.column_values(tables), "column-values"))
+    return join_keys.join_keys(_stored(join_keys.column_values(tables), "column-values"), join_keys.comparable_columns(tables))
 
 
 def link_borrower_records(spark: SparkSession, folder: str) -> DataFrame:

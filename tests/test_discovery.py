@@ -175,3 +175,14 @@ def test_both_zeros_are_one_value(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (1.0,)], "x double")
     assert profile_table(df, "t").first()["distinct_count"] == 2
     assert validate_table(df, "t", [Rule("t", "x", UNIQUE)], {}).first()["unexpected_count"] == 2
+
+
+def test_values_carry_no_column_names(spark):
+    """Names would make up most of the memory that a task needs for its values."""
+    from lendwise.operators.join_keys import column_values, comparable_columns
+
+    tables = {"a": spark.createDataFrame([(1, True, "x")], "id int, flag boolean, name string"), "b": spark.createDataFrame([(1.0,)], "ref double")}
+    values = column_values(tables)
+    assert [kind for _, kind in values.dtypes] == ["int", "string", "bigint"]
+    assert comparable_columns(tables) == [("a", "id", False), ("a", "name", True), ("b", "ref", False)]
+    assert sorted(tuple(r) for r in values.collect()) == [(0, "1", 1), (1, "x", 1), (2, "1", 1)]
