@@ -56,11 +56,11 @@ def check_pattern(spark: SparkSession, folder: str) -> DataFrame:
     return check_column(read_table(spark, folder, "loan_data"), "loan_data", rule)
 
 
-def suite_results(spark: SparkSession, folder: str, rules_folder: str | None = None) -> DataFrame:
+def suite_results(spark: SparkSession, folder: str, rules_folder: str | None = None, profile: DataFrame | None = None) -> DataFrame:
     """Results of the stored suite on the whole raw datasets."""
     tables = raw_tables(spark, folder)
     rules = collect_rules(read_table(spark, rules_folder or folder, "quality_rules"), RAW_DATASETS)
-    return validate_tables(tables, rules, types_for_rules(tables, rules))
+    return validate_tables(tables, rules, types_for_rules(tables, rules, profile))
 
 
 def validate_raw_datasets(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     write_parquet(cat.store_rules(columns, datasets, rules_as_json(learned), profile), table_path(out, "catalog_columns"))
 
     history, run_id = f"{shared_root(spark)}/lendwise/validation/results", f"run_{uuid.uuid4().hex[:12]}"
-    append_history(suite_results(spark, folder, out), history, run_id)
+    append_history(suite_results(spark, folder, out, profile), history, run_id)
 
     cleaned = clean_raw_datasets(spark, folder).selectExpr("'clean' AS stage", "dataset_name AS table_name", "row_count")
     tables = {raw: spark.table(f"cleaned_{name}") for raw, name in CLEANED_NAMES.items()}

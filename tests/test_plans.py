@@ -75,3 +75,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 def test_cleaning_shuffles_nothing(spark, data_dir):
     plan = cleaning.clean_loans(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_types_that_a_profile_has_are_not_inferred_again(spark, data_dir, monkeypatch):
+    from lendwise.operators.profiling import profile_tables
+    from lendwise.operators.validation import collect_rules
+    from lendwise.plans import common
+    from lendwise.sources.tables import read_table
+
+    tables = common.raw_tables(spark, f"{data_dir}/sf0.001")
+    rules = collect_rules(read_table(spark, f"{data_dir}/sf0.001", "quality_rules"), tables)
+    want = common.types_for_rules(tables, rules)
+    monkeypatch.delattr(common, "inferred_types")
+    assert any(want.values()) and common.types_for_rules(tables, rules, profile_tables(tables)) == want
