@@ -77,14 +77,14 @@ def test_cleaning_shuffles_nothing(spark, data_dir):
     assert "Exchange" not in plan
 
 
-def test_types_that_a_profile_has_are_not_inferred_again(spark, data_dir, monkeypatch):
+def test_types_that_a_profile_has_are_not_inferred_again(spark, monkeypatch):
     from lendwise.operators.profiling import profile_tables
-    from lendwise.operators.validation import collect_rules
+    from lendwise.operators.validation import BETWEEN, NOT_NULL, Rule
     from lendwise.plans import common
-    from lendwise.sources.tables import read_table
 
-    tables = common.raw_tables(spark, f"{data_dir}/sf0.001")
-    rules = collect_rules(read_table(spark, f"{data_dir}/sf0.001", "quality_rules"), tables)
-    want = common.types_for_rules(tables, rules)
+    tables = {"t": spark.createDataFrame([("1", "x", "2"), ("2.5", "y", "3")], "rate string, name string, other string")}
+    rules = [Rule("t", "rate", BETWEEN, min=1.0), Rule("t", "name", BETWEEN, min=1.0), Rule("t", "other", NOT_NULL)]
+    want = {"t": {"rate": "double", "name": "string"}}
+    assert common.types_for_rules(tables, rules) == want
     monkeypatch.delattr(common, "inferred_types")
-    assert any(want.values()) and common.types_for_rules(tables, rules, profile_tables(tables)) == want
+    assert common.types_for_rules(tables, rules, profile_tables(tables)) == want
