@@ -218,20 +218,16 @@ def _value_stats(df: DataFrame, fields) -> DataFrame:
     )
 
 
-def profile_table(
-    df: DataFrame, dataset_name: str, distinct: str | None = "exact", rsd: float = 0.01, group_col: str | None = None
-) -> DataFrame:
+def profile_table(df: DataFrame, dataset_name: str, distinct: str | None = "exact", rsd: float = 0.01) -> DataFrame:
     """One row per column of ``df`` (see ``PROFILE_COLUMNS``).
 
     ``distinct`` is ``"exact"`` (count of distinct non-null values, text
     compared exactly; computed from the table's cells grouped by value),
     ``"approx"`` (HyperLogLog++ estimate with relative standard deviation
     ``rsd``) or ``None`` (skipped; one plain aggregate over the rows).
-    Null tokens in text columns count as null. With ``group_col`` (no
-    distinct counts), each group of rows is profiled as a table of its own
-    and the group value leads each row.
+    Null tokens in text columns count as null.
     """
-    fields = [f for f in df.schema.fields if f.name != group_col]
+    fields = df.schema.fields
     if distinct == "exact":
         stats = _metadata(df, fields, dataset_name).join(_value_stats(df, fields), "ordinal", "left")
         # An empty table has no cells: its counts are 0.
@@ -258,18 +254,10 @@ def profile_table(
         aggs = ["count(1) AS rows"]
         for i, field in enumerate(fields):
             aggs.extend(_column_aggregates(i, field))
-        lead_cols = [quote_name(group_col) + " AS __group"] if group_col is not None else []
-        cells = df.selectExpr(*lead_cols, *_cells_projection(fields))
-        if group_col is not None:
-            if distinct is not None:
-                raise ValueError("grouped profiles do not count distinct values")
-            one_row = cells.groupBy("__group").agg(*[F.expr(a) for a in aggs])
-        else:
-            one_row = cells.selectExpr(*aggs)
+        one_row = df.selectExpr(*_cells_projection(fields)).selectExpr(*aggs)
         cols = set(one_row.columns)
-        lead = [f"__group AS {quote_name(group_col)}"] if group_col is not None else []
         structs = ", ".join(_column_stats(i, f, dataset_name, cols) for i, f in enumerate(fields))
-        stats = one_row.selectExpr(*lead, f"inline(array({structs}))")
+        stats = one_row.selectExpr(f"inline(array({structs}))")
         if distinct == "approx":
             counts = distinct_counts(df, exact=False, rsd=rsd)
             stats = stats.join(counts, "ordinal", "left").withColumn(
@@ -294,7 +282,6 @@ def profile_table(
     hi = F.when(numeric_text | numeric_stored, F.col("num_max")).when(bool_text, F.col("bool_max"))
     nulls = F.col("null_count")
     return typed.select(
-        *([group_col] if group_col is not None else []),
         "dataset_name",
         "column_name",
         "ordinal",
@@ -333,18 +320,6 @@ def infer_types_on_driver(df: DataFrame) -> dict[str, str]:
     return {r["column_name"]: r["inferred_type"] for r in rows}
 
 
-def infer_types_by_group(df: DataFrame, group_col: str) -> dict:
-    """Inferred type name per column for each group of rows, each group
-    typed as a table of its own (one small row per group and column)."""
-    rows = profile_table(df, "_", distinct=None, group_col=group_col).select(
-        group_col, "column_name", "inferred_type"
-    ).collect()
-    out: dict = {}
-    for r in rows:
-        out.setdefault(r[group_col], {})[r["column_name"]] = r["inferred_type"]
-    return out
-
-
 def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to their inferred types (null tokens become null).
 

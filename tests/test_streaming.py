@@ -154,6 +154,22 @@ def test_validation_per_file(spark, scratch, landing_rows, customers):
     assert len(got) == 9
 
 
+def test_files_are_validated_in_one_query(spark, landing_rows):
+    """Types are not read in jobs of their own, which for small files take longer
+    than the checks."""
+    rules = [Rule("loan_data", "loan_id", UNIQUE), Rule("loan_data", "term", BETWEEN, min=1.0)]
+    job = arrivals.ArrivalJob(out="", checkpoint="", steps=("validate",), rules=rules)
+    loans = spark.createDataFrame([r for rows in landing_rows for r in rows], LOAN_DDL)
+    spark.sparkContext.setJobGroup("planning", "validation of a batch")
+    try:
+        results = job._validate(loans)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+        assert results.count() == len(landing_rows) * len(rules)
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_cleaning_is_planned_in_few_calls(spark, landing_rows, monkeypatch):
     """Every batch plans the cleaning of its rows anew, which for small files
     takes longer than the cleaning itself."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import catalog as cat
 from lendwise.operators.profiling import infer_types_on_driver, profile_table
 from lendwise.operators.rules import learn_rules, merge_rules, rules_as_json
-from lendwise.operators.validation import BETWEEN, MATCH, NOT_NULL, UNIQUE, Rule, collect_rules, summarize, validate_table
+from lendwise.operators.validation import BETWEEN, MATCH, NOT_NULL, UNIQUE, Rule, collect_rules, summarize, validate_groups, validate_table
 
 
 def _check(spark, values, ddl, rule):
@@ -124,6 +124,36 @@ def test_grouped_validation(spark):
     assert {r["f"]: r["unexpected_count"] for r in rows} == {"f1": 2, "f2": 0}
 
 
+def test_each_group_is_checked_as_a_table_of_its_own(spark):
+    """Column v holds numbers, truth values, mixed texts or nothing, by group."""
+    texts = {
+        "numbers": ["10", "9", "9", "10", "n/a", "1e3"],
+        "truths": ["True", "false", "True", None],
+        "mixed": ["10", "9", "9", "10", "True", "x"],
+        "tokens": ["n/a", None],
+        None: ["7", "7"],
+        "many": [str(n // 2) for n in range(100)],
+    }
+    rows = [(group, text, float(k % 3), "a b") for group, held in texts.items() for k, text in enumerate(held)]
+    df = spark.createDataFrame(rows, "f string, v string, x double, w string")
+    rules = [
+        Rule("t", "v", NOT_NULL), Rule("t", "v", UNIQUE), Rule("t", "v", BETWEEN, min=1.0, max=9.5), Rule("t", "v", MATCH, regex="^[0-9]{1,2}$"),
+        Rule("t", "x", UNIQUE), Rule("t", "x", BETWEEN, max=1.0), Rule("t", "x", MATCH, regex="1"), Rule("t", "x", BETWEEN),
+        Rule("t", "w", BETWEEN, min=0.0), Rule("t", "f", UNIQUE), Rule("t", "f", BETWEEN, min=0.0), Rule("t", "gone", NOT_NULL),
+        Rule("t", "w", MATCH, regex="("), Rule("other", "v", NOT_NULL),
+    ]
+    expected = []
+    for group in texts:
+        part = df.where(F.col("f").eqNullSafe(F.lit(group)))
+        types = {column: kind for column, kind in infer_types_on_driver(part).items() if column != "f"}
+        expected += [str((group, *r)) for r in validate_table(part, "t", rules, types).collect()]
+    results = validate_groups(df, "t", rules, "f")
+    assert results.columns == ["f", *validate_table(df, "t", rules, {}).columns]
+    assert sorted(str(tuple(r)) for r in results.collect()) == sorted(expected)
+    assert len(expected) == len(texts) * 13
+    assert validate_groups(df, "t", [], "f").count() == 0
+
+
 def test_profile_types_and_flags(spark):
     df = spark.createDataFrame(
         [("1", "1", "1", "True", None, "x"), ("n/a", "2f", "2.5", "false", None, "x"), ("3", "3", None, None, None, None)],
